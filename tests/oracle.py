@@ -30,13 +30,13 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return ("f", round(v, 6) if abs(v) < 1e9 else float(f"{v:.9e}"))
+        return ("f", v)
     if isinstance(v, dict):
         return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
     if hasattr(v, "asDict"):
         return ("m", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
     if v is None:
         return ("null",)
     if isinstance(v, bool):
@@ -46,8 +46,25 @@ def _norm(v):
     return ("s", str(v))
 
 
+def _sort_key(v):
+    if isinstance(v, tuple) and v and v[0] == "f":
+        x = v[1]
+        return ("f", x if math.isinf(x) or x == int(x) else float(f"{x:.5g}"))
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(_sort_key(r)))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        if a and b and a[0] == "f" and b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-6)
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_matches_sql(df, base_dir: str, sql: str) -> int:
@@ -60,5 +77,5 @@ def assert_matches_sql(df, base_dir: str, sql: str) -> int:
     got = _rows(df.collect())
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert _same(g, e), (g, e)
     return len(got)
