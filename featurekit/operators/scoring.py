@@ -123,3 +123,74 @@ def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "pre
     return agg.selectExpr(
         "stack(4, 0, 0, n_0_0, 0, 1, n_0_1, 1, 0, n_1_0, 1, 1, n_1_1) AS (label, prediction, n)"
     ).select(F.col("label").cast("int"), F.col("prediction").cast("int"), F.col("n").cast("bigint"))
+
+
+def multiclass_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Accuracy, and precision, recall and F1 weighted by class support.
+
+    Everything is derived from the (label, prediction) count table, whose size
+    is bounded by the square of the number of classes.
+    """
+    y, p = F.col(label), F.col(prediction)
+    counts = df.where(y.isNotNull() & p.isNotNull()).groupBy(y.alias("y"), p.alias("p")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    actual = counts.groupBy(F.col("y").alias("c")).agg(F.sum("cnt").alias("ap"))
+    predicted = counts.groupBy(F.col("p").alias("c")).agg(F.sum("cnt").alias("pp"))
+    hits = counts.where(F.col("y") == F.col("p")).select(F.col("y").alias("c"), F.col("cnt").alias("tp"))
+    per_class = (
+        actual.join(predicted, "c", "full")
+        .join(hits, "c", "left")
+        .select(
+            "c",
+            F.coalesce("ap", F.lit(0)).alias("ap"),
+            F.coalesce("pp", F.lit(0)).alias("pp"),
+            F.coalesce("tp", F.lit(0)).alias("tp"),
+        )
+        .withColumn("prec", F.when(F.col("pp") != 0, F.col("tp") / F.col("pp")).otherwise(F.lit(0.0)))
+        .withColumn("rec", F.when(F.col("ap") != 0, F.col("tp") / F.col("ap")).otherwise(F.lit(0.0)))
+        .withColumn(
+            "f1",
+            F.when(
+                (F.col("prec") + F.col("rec")) != 0,
+                2 * F.col("prec") * F.col("rec") / (F.col("prec") + F.col("rec")),
+            ).otherwise(F.lit(0.0)),
+        )
+    )
+    agg = per_class.agg(
+        F.sum("ap").alias("n"),
+        F.sum("tp").alias("correct"),
+        F.sum(F.col("prec") * F.col("ap")).alias("wp"),
+        F.sum(F.col("rec") * F.col("ap")).alias("wr"),
+        F.sum(F.col("f1") * F.col("ap")).alias("wf"),
+    )
+
+    def weighted(c: str) -> F.Column:
+        return F.when(F.col("n") != 0, F.col(c) / F.col("n"))
+
+    return _metric_rows(
+        {
+            "accuracy": weighted("correct"),
+            "precision": weighted("wp"),
+            "recall": weighted("wr"),
+            "f1": weighted("wf"),
+        },
+        agg,
+    )
+
+
+def evaluate(df: DataFrame, *, label: str, prediction: str, task: str) -> DataFrame:
+    """Named metrics as (metric, value) rows sorted by name.
+
+    ``task`` is 'binary' (class 1), 'multiclass' (weighted by support) or
+    'regression'. Rows with a null on either side are left out.
+    """
+    if task == "binary":
+        out = classification_metrics(df, label, prediction)
+    elif task == "multiclass":
+        out = multiclass_metrics(df, label, prediction)
+    elif task == "regression":
+        out = regression_metrics(df, label, prediction)
+    else:
+        raise ValueError(f"unknown task {task!r}")
+    return out.orderBy("metric")

@@ -53,12 +53,17 @@ def curated_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- operators
 
 
-def latest_snapshot(curated: DataFrame) -> DataFrame:
+def latest_snapshot(curated: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each non-null location's row from its latest epoch.
 
     Within an epoch the row with the greatest record_id is chosen, so the pick
     is the greatest (epoch_id, record_id) pair: one aggregation by location_id.
+    With ``columns``, only those attributes are carried through the
+    aggregation, so the scan reads nothing else.
     """
+    if columns is not None:
+        keep = ["location_id", "epoch_id", "record_id", *[c for c in columns if c not in ("location_id", "epoch_id", "record_id")]]
+        curated = curated.select(*keep)
     return latest_by_key(
         curated.where(F.col("location_id").isNotNull()),
         ["location_id"],
@@ -243,7 +248,10 @@ def location_code_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def location_counts_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
-    return counts_by_market(latest_location_snapshot(spark, base_dir), markets(spark, base_dir))
+    snapshot = latest_snapshot(
+        curated_locations(spark, base_dir), ["enterprise_market_number", "enterprise_channel_code"]
+    )
+    return counts_by_market(snapshot, markets(spark, base_dir))
 
 
 # ------------------------------------------------------------- DuckDB oracles

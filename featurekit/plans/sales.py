@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from featurekit.functions.dates import utc_date, utc_month
 from featurekit.functions.text import trim_upper
+from featurekit.operators.aggregates import entity_features
 from featurekit.operators.dedup import latest_by_key
 from featurekit.operators.lookup import broadcast_if_small
 from featurekit.plans.locations import curated_locations, latest_snapshot, markets, raw_locations
@@ -58,30 +59,38 @@ def customer_features(raw: DataFrame) -> DataFrame:
     lines = counted_lines(
         raw, ["customer_id", "location_id", "order_ts", "quantity", "net_amount"]
     ).where(F.col("customer_id").isNotNull())
-    return lines.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("net_amount").alias("net_total"),
-        F.min("order_ts").alias("first_order_ts"),
-        F.max("order_ts").alias("last_order_ts"),
-        F.count_distinct("location_id").alias("n_locations"),
-        F.count_if(F.col("quantity") < 0).alias("return_lines"),
+    return entity_features(
+        lines,
+        "customer_id",
+        {
+            "n_orders": F.count_distinct("order_id"),
+            "n_lines": F.count(F.lit(1)),
+            "net_total": F.sum("net_amount"),
+            "first_order_ts": F.min("order_ts"),
+            "last_order_ts": F.max("order_ts"),
+            "n_locations": F.count_distinct("location_id"),
+            "return_lines": F.count_if(F.col("quantity") < 0),
+        },
     )
 
 
 def location_features(raw: DataFrame) -> DataFrame:
     """One row of sales features per selling location."""
     lines = counted_lines(raw, ["customer_id", "location_id", "order_ts", "net_amount"])
-    return lines.groupBy("location_id").agg(
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        F.count_if(F.col("customer_id").isNull()).alias("guest_lines"),
-        F.sum("net_amount").alias("net_total"),
-        F.avg("net_amount").alias("avg_line_net"),
-        F.min("order_ts").alias("first_order_ts"),
-        F.max("order_ts").alias("last_order_ts"),
-        F.count_distinct(utc_date("order_ts")).alias("active_days"),
+    return entity_features(
+        lines,
+        "location_id",
+        {
+            "n_orders": F.count_distinct("order_id"),
+            "n_lines": F.count(F.lit(1)),
+            "n_customers": F.count_distinct("customer_id"),
+            "guest_lines": F.count_if(F.col("customer_id").isNull()),
+            "net_total": F.sum("net_amount"),
+            "avg_line_net": F.avg("net_amount"),
+            "first_order_ts": F.min("order_ts"),
+            "last_order_ts": F.max("order_ts"),
+            "active_days": F.count_distinct(utc_date("order_ts")),
+        },
     )
 
 
@@ -313,7 +322,7 @@ def daily_location_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def brand_market_sales_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    snapshot = latest_snapshot(curated_locations(spark, base_dir))
+    snapshot = latest_snapshot(curated_locations(spark, base_dir), ["brand_code", "enterprise_market_number"])
     return brand_market_rollup(raw_order_sales(spark, base_dir), snapshot, markets(spark, base_dir))
 
 
@@ -346,7 +355,7 @@ def payment_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def currency_mismatch_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    snapshot = latest_snapshot(curated_locations(spark, base_dir))
+    snapshot = latest_snapshot(curated_locations(spark, base_dir), ["enterprise_market_number"])
     return currency_mismatches(raw_order_sales(spark, base_dir), snapshot, markets(spark, base_dir))
 
 

@@ -90,3 +90,21 @@ def test_spend_regressor_held_out_quality(spark):
     assert len(out) >= 1000
     y, p = out.spend_next_90d, out.predicted_spend
     assert 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum() >= 0.25
+
+
+def test_multiclass_metrics_weighted_by_support(spark):
+    from featurekit.operators.scoring import evaluate
+
+    rows = [(0, 0), (0, 0), (0, 1), (1, 1), (1, 1), (2, 1), (2, 2), (2, 2), (None, 1)]
+    df = spark.createDataFrame(rows, "label int, prediction int")
+    got = {r.metric: r.value for r in evaluate(df, label="label", prediction="prediction", task="multiclass").collect()}
+    # Per class (precision, recall, support): 0 -> (1, 2/3, 3), 1 -> (1/2, 1, 2), 2 -> (1, 2/3, 3).
+    p = (1 * 3 + 0.5 * 2 + 1 * 3) / 8
+    r = (2 / 3 * 3 + 1 * 2 + 2 / 3 * 3) / 8
+    f = (0.8 * 3 + (2 / 3) * 2 + 0.8 * 3) / 8
+    assert got["accuracy"] == pytest.approx(6 / 8)
+    assert got["precision"] == pytest.approx(p)
+    assert got["recall"] == pytest.approx(r)
+    assert got["f1"] == pytest.approx(f)
+    binary = evaluate(df.where("label < 2 AND prediction < 2"), label="label", prediction="prediction", task="binary")
+    assert [r.metric for r in binary.collect()] == ["accuracy", "f1", "precision", "recall"]
