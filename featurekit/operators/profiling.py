@@ -139,8 +139,9 @@ def exact_quantiles(
     No task ever holds a whole column. A fixed-size quantile sketch splits each
     column into about ``buckets`` value ranges; exact counts per range locate
     the ranges holding the needed order statistics; only those few ranges are
-    then sorted. The driver sees only per-column counts, sketch boundaries
-    and the chosen order statistics. Returns (column, n, q0, q1, ...).
+    then ranked, after equal values are collapsed with their counts (so a hot
+    value costs one row). The driver sees only per-column counts, sketch
+    boundaries and the chosen order statistics. Returns (column, n, q0, q1, ...).
     """
     spark = df.sparkSession
     columns = list(columns)
@@ -193,11 +194,17 @@ def exact_quantiles(
             .select("column", "bucket", "k", (F.col("k") - F.col("start")).alias("local"))
         )
         chosen = located.select("column", "bucket").distinct()
-        rw = Window.partitionBy("column", "bucket").orderBy("x")
+        # Equal values are counted together first, so a value held by a third
+        # of all rows is one row here; the running count then gives each
+        # distinct value the rank interval it covers.
+        rw = Window.partitionBy("column", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
         ranked = (
             long_b.join(F.broadcast(chosen), ["column", "bucket"])
-            .withColumn("local", F.row_number().over(rw) - 1)
-            .join(F.broadcast(located), ["column", "bucket", "local"])
+            .groupBy("column", "bucket", "x")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .withColumn("upto", F.sum("cnt").over(rw))
+            .join(F.broadcast(located), ["column", "bucket"])
+            .where((F.col("local") >= F.col("upto") - F.col("cnt")) & (F.col("local") < F.col("upto")))
             .select("column", "k", "x")
         )
         order_stats = {(r["column"], r["k"]): r["x"] for r in ranked.collect()}

@@ -92,7 +92,8 @@ def load_order_lines(
     mark = committed_mark(spark, curated_table)
     batch = source
     if mark is not None:
-        batch = batch.where(F.unix_micros("loaded_at") > F.lit(mark))
+        # A plain comparison with a constant, so Parquet skips row groups below the mark.
+        batch = batch.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
     if up_to is not None:
         batch = batch.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp"))
     newest = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]

@@ -96,3 +96,12 @@ def test_report_files_written(spark, tmp_path):
     assert out is df
     for name in ["table_summary", "column_summary", "numeric_stats", "top_values", "histogram", "correlations"]:
         assert glob.glob(str(tmp_path / "report" / name / "part-*.json"))
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    import numpy as np
+
+    values = [1.0] * 700 + [float(v) for v in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    got = exact_quantiles(df, ["a"], [0.05, 0.25, 0.5, 0.75, 0.95], buckets=10).first()
+    assert [got[f"q{i}"] for i in range(5)] == pytest.approx(list(np.quantile(values, [0.05, 0.25, 0.5, 0.75, 0.95])))
