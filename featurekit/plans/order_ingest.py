@@ -27,9 +27,10 @@ from pyspark.sql.types import StructType
 from featurekit.functions.dates import utc_date
 from featurekit.functions.text import trim_upper
 from featurekit.plans.sales import LINE_KEY, current_lines, raw_order_sales
-from featurekit.sources.io import ensure_database, quote_ident, quote_literal
+from featurekit.sources.io import ensure_database
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
+from featurekit.sources.versioned import point_table, table_location
 
 NORMALISED_CODES = ["currency", "sales_channel", "order_status"]
 CURATED_SCHEMA = ORDER_SALES_SCHEMA + ", order_date date"
@@ -51,28 +52,13 @@ def classify_lines(current: DataFrame) -> DataFrame:
     )
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").collect()
-    return next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
-
-
 def committed_mark(spark: SparkSession, curated_table: str) -> int | None:
     """The committed high-water mark (epoch microseconds of loaded_at), if any."""
-    location = _location(spark, curated_table)
+    location = table_location(spark, curated_table)
     match = _MARK.search(location or "")
     return int(match.group(1)) if match else None
 
 
-def _publish(spark: SparkSession, name: str, path: str, schema: str) -> None:
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {quote_literal(path)}")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=path, source="parquet", schema=StructType.fromDDL(schema))
-
-
 def load_order_lines(
     spark: SparkSession,
     source: DataFrame,
@@ -102,13 +88,15 @@ def load_order_lines(
     staged = classify_lines(current_lines(batch))
     if mark is not None:
         # Rows above the mark supersede every stored version of their line.
-        previous = spark.read.schema(_STAGED_SCHEMA).parquet(_location(spark, curated_table).rsplit("/outcome=", 1)[0])
+        previous = spark.read.schema(_STAGED_SCHEMA).parquet(table_location(spark, curated_table).rsplit("/outcome=", 1)[0])
         kept = previous.join(staged.select(*LINE_KEY), LINE_KEY, "left_anti")
         staged = kept.unionByName(staged.select(*previous.columns))
     version = f"{folder.rstrip('/')}/mark={newest}-{uuid.uuid4().hex}"
     staged.write.mode("errorifexists").partitionBy("outcome").parquet(version)
-    _publish(spark, quarantine_table, f"{version}/outcome=quarantine", QUARANTINE_SCHEMA)
-    _publish(spark, curated_table, f"{version}/outcome=curated", CURATED_SCHEMA)
+    # The curated table carries the mark, so it is repointed last: that
+    # statement commits the run.
+    point_table(spark, quarantine_table, f"{version}/outcome=quarantine", StructType.fromDDL(QUARANTINE_SCHEMA))
+    point_table(spark, curated_table, f"{version}/outcome=curated", StructType.fromDDL(CURATED_SCHEMA))
     return spark.table(curated_table)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.sources.io import ensure_database, quote_ident, quote_literal
+from featurekit.sources.versioned import point_table
 
 KEYS_PROPERTY = "featurekit.primary_keys"
 BASE_PROPERTY = "featurekit.base_path"
@@ -172,8 +173,7 @@ def merge_features(df: DataFrame, name: str) -> DataFrame:
     if added:
         cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in added)
         spark.sql(f"ALTER TABLE {quote_ident(name)} ADD COLUMNS ({cols})")
-    spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {quote_literal(version)}")
-    spark.catalog.refreshTable(name)
+    point_table(spark, name, version)
     return spark.table(name)
 
 

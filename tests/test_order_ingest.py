@@ -28,17 +28,17 @@ def test_incremental_load_resumes_after_a_stop(spark):
         pass
 
     # A run that stops after writing its data but before publishing it.
-    original = O._publish
+    original = O.point_table
 
     def stop(*args, **kwargs):
         raise Stop()
 
-    O._publish = stop
+    O.point_table = stop
     try:
         with pytest.raises(Stop):
             O.load_order_lines(spark, source, curated, quarantine, folder, cuts[1])
     finally:
-        O._publish = original
+        O.point_table = original
     assert O.committed_mark(spark, curated) == mark_1
     O.load_order_lines(spark, source, curated, quarantine, folder, cuts[1])
     O.load_order_lines(spark, source, curated, quarantine, folder)
