@@ -371,3 +371,39 @@ SELECT s.enterprise_market_number AS market_number, m.market_name, s.enterprise_
        count(*) AS n_locations
 FROM snapshot s LEFT JOIN markets m ON s.enterprise_market_number = m.market_number
 GROUP BY ALL"""
+
+
+# ------------------------------------------------------------ freshness job
+
+
+def feature_freshness(curated: DataFrame) -> DataFrame:
+    """How far each location's current row lags behind the newest delivery.
+
+    For every location of the latest snapshot: the epoch and processing date
+    of its current row, the newest epoch delivered for any location, and how
+    many epochs and days its row lags behind that. A location whose master
+    record stopped being re-sent shows up with a growing lag.
+    """
+    newest = curated.agg(F.max("epoch_id").alias("e"), F.max("processed_timestamp").alias("d")).first()
+    snapshot = latest_snapshot(curated, ["processed_timestamp"])
+    return snapshot.select(
+        "location_id",
+        "epoch_id",
+        "processed_timestamp",
+        F.lit(newest["e"]).cast("bigint").alias("newest_epoch"),
+        (F.lit(newest["e"]) - F.col("epoch_id")).cast("bigint").alias("epochs_behind"),
+        F.datediff(F.lit(newest["d"]).cast("date"), F.col("processed_timestamp")).alias("days_behind"),
+    )
+
+
+def location_feature_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feature_freshness(curated_locations(spark, base_dir))
+
+
+LOCATION_FEATURE_FRESHNESS_SQL = f"""
+WITH curated AS ({CURATED_LOCATIONS_SQL}),
+newest AS (SELECT max(epoch_id) AS e, max(processed_timestamp) AS d FROM curated),
+snapshot AS ({LATEST_LOCATION_SNAPSHOT_SQL})
+SELECT s.location_id, s.epoch_id, s.processed_timestamp, n.e AS newest_epoch,
+       n.e - s.epoch_id AS epochs_behind, CAST(n.d - s.processed_timestamp AS INTEGER) AS days_behind
+FROM snapshot s, newest n"""

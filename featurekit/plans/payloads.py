@@ -137,3 +137,39 @@ PAYLOAD_ERROR_SUMMARY_SQL = f"""
 SELECT error, count(DISTINCT request_id) AS n_requests
 FROM (SELECT request_id, unnest(errors) AS error FROM ({VALIDATE_PAYLOADS_SQL}))
 GROUP BY error"""
+
+
+# --------------------------------------------------------- scoring mix job
+
+
+def scores_by_model(scored: DataFrame) -> DataFrame:
+    """Per model and UTC day of receipt: requests, scored positions, mean churn
+    probability and the share of positions predicted to churn."""
+    from featurekit.functions.dates import utc_date
+
+    return scored.groupBy("model_name", utc_date("received_at").alias("received_date")).agg(
+        F.count_distinct("request_id").alias("n_requests"),
+        F.count(F.lit(1)).alias("n_positions"),
+        F.avg("probability").alias("avg_probability"),
+        F.avg(F.col("prediction").cast("double")).alias("churn_share"),
+    )
+
+
+def payload_scores_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scores_by_model(score_payload_rows(spark, base_dir))
+
+
+def _contract_sql() -> str:
+    from featurekit.plans.locations import CURATED_LOCATIONS_SQL
+
+    return f"""
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS feature,
+       CASE WHEN column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT') THEN 'integer'
+            WHEN column_type IN ('FLOAT', 'DOUBLE') OR column_type LIKE 'DECIMAL%' THEN 'number'
+            WHEN column_type = 'BOOLEAN' THEN 'boolean'
+            ELSE 'string' END AS item_type,
+       true AS required, true AS nullable_items
+FROM (DESCRIBE ({CURATED_LOCATIONS_SQL}))"""
+
+
+PAYLOAD_CONTRACT_CHECK_SQL = _contract_sql()

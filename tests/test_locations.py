@@ -33,3 +33,9 @@ def test_approx_count_distinct_within_tolerance(spark):
     exact = L.count_distinct_locations(spark, base).first()[0]
     approx = L.approx_count_distinct_locations(spark, base).first()[0]
     assert abs(approx - exact) <= max(0.05 * exact, 2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feature_freshness_matches_oracle(spark, scale):
+    base = data_dir(scale)
+    assert_matches_sql(L.location_feature_freshness(spark, base), base, L.LOCATION_FEATURE_FRESHNESS_SQL)

@@ -53,6 +53,11 @@ def test_payload_rules_on_small_cases(spark):
     assert got == {10: [], 11: ["bad_item:c"]}
 
 
+def test_contract_matches_oracle(spark):
+    base = data_dir("sf0.01")
+    assert_matches_sql(P.payload_contract_check(spark, base), base, P.PAYLOAD_CONTRACT_CHECK_SQL)
+
+
 def test_contract_from_curated_schema(spark):
     rows = P.payload_contract_check(spark, data_dir("sf0.001")).orderBy("position").collect()
     assert len(rows) == 17
@@ -68,3 +73,11 @@ def test_payload_positions_cover_every_item(spark):
     per_request = scored.groupBy("request_id", "received_at").count().count()
     assert per_request <= valid
     assert scored.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_scores_by_model_totals(spark):
+    base = data_dir("sf0.01")
+    mix = P.payload_scores_by_model(spark, base)
+    positions = P.score_payload_rows(spark, base).count()
+    assert mix.agg({"n_positions": "sum"}).first()[0] == positions
+    assert mix.where("churn_share < 0 OR churn_share > 1").count() == 0
