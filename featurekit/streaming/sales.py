@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from featurekit.functions.dates import utc_date
 from featurekit.operators.dedup import latest_by_key
 from featurekit.plans.sales import LINE_KEY, is_counted
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
-from featurekit.sources.versioned import point_table, read_or_empty, write_version
+from featurekit.sources.versioned import point_table, publish_partitions, read_or_empty, write_version
 from featurekit.streaming.common import read_stream, run_available
 
 LINE_STATE_SCHEMA = (
@@ -21,6 +31,7 @@ DAILY_SCHEMA = (
     "location_id bigint, sales_date date, n_orders bigint, n_lines bigint, units bigint, net_total double"
 )
 GROUP = ["location_id", "sales_date"]
+DAILY_SCHEMA_COLUMNS = ["location_id", "sales_date", "n_orders", "n_lines", "units", "net_total"]
 
 
 def _line_versions(batch: DataFrame) -> DataFrame:
@@ -48,13 +59,15 @@ def _daily(lines: DataFrame) -> DataFrame:
 class DailyTotalsMaintainer:
     """Folds each micro-batch of order lines into daily location totals.
 
-    The state is the current version of every line seen so far. A batch's
-    lines replace older versions of the same line (the latest loaded_at wins,
-    so late and out-of-order deliveries are both handled and exact re-sends
-    change nothing). Only the (location, day) groups that a changed line
-    leaves or enters are recomputed. The new state is written first, the
-    totals are then published, the state last: replaying a batch after a stop
-    at any point gives the same tables.
+    The state is the current version of every line seen so far, partitioned
+    by sales month like the totals. A batch's lines replace older versions of
+    the same line (the latest loaded_at wins, so late and out-of-order
+    deliveries are both handled and exact re-sends change nothing). Earlier
+    versions are found by scanning only the key columns of the state; then
+    only the sales months that a changed line leaves or enters are
+    rewritten, in both the state and the totals. The totals are published before the
+    state, so replaying a batch after a stop at any point gives the same
+    tables.
     """
 
     def __init__(self, spark: SparkSession, state_name: str, totals_name: str, folder: str):
@@ -65,21 +78,71 @@ class DailyTotalsMaintainer:
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        state = read_or_empty(spark, self.state_name, LINE_STATE_SCHEMA)
-        totals = read_or_empty(spark, self.totals_name, DAILY_SCHEMA)
-        incoming = _line_versions(batch)
+        state = read_or_empty(spark, self.state_name, LINE_STATE_SCHEMA).select(*_STATE_COLUMNS)
+        incoming = _line_versions(batch).persist()
         keys = incoming.select(*LINE_KEY)
-        touched = state.join(keys, LINE_KEY, "left_semi")
-        winners = latest_by_key(touched.unionByName(incoming), LINE_KEY, "loaded_at")
-        new_state = state.join(keys, LINE_KEY, "left_anti").unionByName(winners)
-        state_version = write_version(new_state, f"{self.folder}/state")
-        written = spark.read.schema(LINE_STATE_SCHEMA).parquet(state_version)
-        affected = touched.unionByName(winners).select(*GROUP).distinct()
-        recomputed = _daily(written.join(affected, GROUP, "left_semi"))
-        new_totals = totals.join(affected, GROUP, "left_anti").unionByName(recomputed)
-        totals_version = write_version(new_totals, f"{self.folder}/totals")
-        point_table(spark, self.totals_name, totals_version, new_totals.schema)
-        point_table(spark, self.state_name, state_version, written.schema)
+        previous = state.select(*LINE_KEY, "sales_date").join(keys, LINE_KEY, "left_semi")
+        months = sorted(
+            {
+                r[0]
+                for r in previous.select(_month("sales_date"))
+                .union(incoming.select(_month("sales_date")))
+                .distinct()
+                .collect()
+            }
+        )
+        touched_state = state.where(_month("sales_date").isin(months))
+        winners = latest_by_key(
+            touched_state.join(keys, LINE_KEY, "left_semi").unionByName(incoming), LINE_KEY, "loaded_at"
+        )
+        new_state = touched_state.join(keys, LINE_KEY, "left_anti").unionByName(winners)
+        staged = write_version(new_state, f"{self.folder}/staged")
+        new_lines = spark.read.schema(LINE_STATE_SCHEMA).parquet(staged).select(*_STATE_COLUMNS)
+        totals = _daily(new_lines).withColumn(PART, _month("sales_date")).select(*_TOTALS_TABLE.fieldNames())
+        publish_partitions(
+            totals, self.totals_name, f"{self.folder}/totals", PART, months, _TOTALS_TABLE
+        )
+        lines = new_lines.withColumn(PART, _month("sales_date")).select(*_STATE_TABLE.fieldNames())
+        publish_partitions(
+            lines, self.state_name, f"{self.folder}/state", PART, months, _STATE_TABLE
+        )
+        incoming.unpersist()
+
+
+# State and totals are partitioned by sales month: a micro-batch rewrites only
+# the months its lines (and their earlier versions) fall in.
+PART = "sales_month"
+
+
+def _month(c: str) -> F.Column:
+    return F.trunc(F.col(c), "month")
+
+
+_STATE_COLUMNS = ["order_id", "line_number", "loaded_at", "location_id", "sales_date", "quantity", "net_amount", "counted"]
+_STATE_TABLE = StructType(
+    [
+        StructField("order_id", LongType()),
+        StructField("line_number", IntegerType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("location_id", LongType()),
+        StructField("quantity", IntegerType()),
+        StructField("net_amount", DoubleType()),
+        StructField("counted", BooleanType()),
+        StructField("sales_date", DateType()),
+        StructField("sales_month", DateType()),
+    ]
+)
+_TOTALS_TABLE = StructType(
+    [
+        StructField("location_id", LongType()),
+        StructField("n_orders", LongType()),
+        StructField("n_lines", LongType()),
+        StructField("units", LongType()),
+        StructField("net_total", DoubleType()),
+        StructField("sales_date", DateType()),
+        StructField("sales_month", DateType()),
+    ]
+)
 
 
 def maintain_daily_totals(
@@ -95,7 +158,7 @@ def maintain_daily_totals(
     maintainer = DailyTotalsMaintainer(spark, f"{database}.line_state", f"{database}.daily_location_sales", folder)
     stream = read_stream(spark, source_dir, ORDER_SALES_SCHEMA, file_glob, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(maintainer.fold), checkpoint)
-    return read_or_empty(spark, maintainer.totals_name, DAILY_SCHEMA)
+    return read_or_empty(spark, maintainer.totals_name, DAILY_SCHEMA).select(*DAILY_SCHEMA_COLUMNS)
 
 
 HOURLY_SCHEMA = (
