@@ -2,45 +2,42 @@
 
 A load keeps the current version of every line (latest ``loaded_at``), trims
 and upper-cases the code columns, adds the UTC order date, and routes lines
-without a unit price or status to a quarantine table with a reason. Curated
-and quarantined lines are written in one pass, as the two partitions of a new
-version folder; both catalog tables are then repointed to the new version.
-
-The incremental load reads only rows above the committed high-water mark of
-``loaded_at`` (a filter that reaches the Parquet scan) and upserts their
-current versions into the previous version. The mark is part of the version
-folder name, so it is committed by the same catalog statement that publishes
-the curated rows: a stopped run leaves the previous version and mark in place,
-and the next run resumes from there. Exact re-sent rows and reruns without new
-rows change nothing.
+without a unit price or status to a quarantine table with a reason.
+
+Both tables are partitioned by order month. The incremental load reads only
+rows above the committed high-water mark of ``loaded_at`` (a filter that
+reaches the Parquet scan), finds the months holding earlier versions of the
+incoming lines by scanning only key columns, and rewrites just those months
+and the months of the incoming lines. The mark is committed last, as a table
+property: a stopped run is simply redone from the previous mark, and since
+the newest version of a line always wins, redoing it gives the same tables.
+Exact re-sent rows and reruns without new rows change nothing.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from featurekit.functions.dates import utc_date
 from featurekit.functions.text import trim_upper
 from featurekit.plans.sales import LINE_KEY, current_lines, raw_order_sales
-from featurekit.sources.io import ensure_database
+from featurekit.sources.io import ensure_database, quote_ident, quote_literal
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
-from featurekit.sources.versioned import point_table, table_location
+from featurekit.sources.versioned import publish_partitions, write_version
 
 NORMALISED_CODES = ["currency", "sales_channel", "order_status"]
 CURATED_SCHEMA = ORDER_SALES_SCHEMA + ", order_date date"
 QUARANTINE_SCHEMA = CURATED_SCHEMA + ", reason string"
-_STAGED_SCHEMA = QUARANTINE_SCHEMA + ", outcome string"
-_MARK = re.compile(r"/mark=(\d+)-[0-9a-f]+/outcome=curated/?$")
+MARK_PROPERTY = "featurekit.loaded_at_mark"
+# Partition column of both tables: the first day of the order's UTC month.
+PART = "order_month"
 
 
 def classify_lines(current: DataFrame) -> DataFrame:
-    """Normalise current lines and tag each as curated or quarantined (with a reason)."""
+    """Normalise current lines and add the quarantine reason (null when valid)."""
     reason = F.when(F.col("unit_price").isNull(), F.lit("null_unit_price")).when(
         F.col("order_status").isNull(), F.lit("null_order_status")
     )
@@ -48,15 +45,22 @@ def classify_lines(current: DataFrame) -> DataFrame:
         current.withColumns({c: trim_upper(c) for c in NORMALISED_CODES})
         .withColumn("order_date", utc_date("order_ts"))
         .withColumn("reason", reason)
-        .withColumn("outcome", F.when(reason.isNull(), F.lit("curated")).otherwise(F.lit("quarantine")))
+        .withColumn(PART, F.trunc("order_date", "month"))
     )
 
 
+def _table_schema(ddl: str) -> StructType:
+    base = StructType.fromDDL(ddl)
+    return StructType([*base.fields, StructField(PART, DateType())])
+
+
 def committed_mark(spark: SparkSession, curated_table: str) -> int | None:
     """The committed high-water mark (epoch microseconds of loaded_at), if any."""
-    location = table_location(spark, curated_table)
-    match = _MARK.search(location or "")
-    return int(match.group(1)) if match else None
+    if not spark.catalog.tableExists(curated_table):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(curated_table)}").collect()
+    value = {r["key"]: r["value"] for r in rows}.get(MARK_PROPERTY)
+    return int(value) if value else None
 
 
 def load_order_lines(
@@ -69,9 +73,8 @@ def load_order_lines(
     database_location: str | None = None,
 ) -> DataFrame:
     """One incremental run: rows above the committed mark, up to ``up_to``
-    (default: the newest present), merged into the curated table.
-
-    Returns the curated table. With no new rows nothing is written.
+    (default: the newest present), merged into the curated and quarantine
+    tables. Returns the curated table. With no new rows nothing is written.
     """
     if "." in curated_table:
         ensure_database(spark, curated_table.split(".")[-2], database_location)
@@ -84,20 +87,43 @@ def load_order_lines(
         batch = batch.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp"))
     newest = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     if newest is None:
-        return spark.table(curated_table)
-    staged = classify_lines(current_lines(batch))
-    if mark is not None:
+        return _curated(spark, curated_table)
+    curated_schema = _table_schema(CURATED_SCHEMA)
+    quarantine_schema = _table_schema(QUARANTINE_SCHEMA)
+    incoming = classify_lines(current_lines(batch))
+    staged = incoming
+    if spark.catalog.tableExists(curated_table):
+        stored = spark.table(curated_table).withColumn("reason", F.lit(None).cast("string")).unionByName(
+            spark.table(quarantine_table)
+        )
+        keys = incoming.select(*LINE_KEY)
         # Rows above the mark supersede every stored version of their line.
-        previous = spark.read.schema(_STAGED_SCHEMA).parquet(table_location(spark, curated_table).rsplit("/outcome=", 1)[0])
-        kept = previous.join(staged.select(*LINE_KEY), LINE_KEY, "left_anti")
-        staged = kept.unionByName(staged.select(*previous.columns))
-    version = f"{folder.rstrip('/')}/mark={newest}-{uuid.uuid4().hex}"
-    staged.write.mode("errorifexists").partitionBy("outcome").parquet(version)
-    # The curated table carries the mark, so it is repointed last: that
-    # statement commits the run.
-    point_table(spark, quarantine_table, f"{version}/outcome=quarantine", StructType.fromDDL(QUARANTINE_SCHEMA))
-    point_table(spark, curated_table, f"{version}/outcome=curated", StructType.fromDDL(CURATED_SCHEMA))
-    return spark.table(curated_table)
+        earlier = stored.select(*LINE_KEY, PART).join(keys, LINE_KEY, "left_semi").select(PART)
+        months = [r[0] for r in earlier.union(incoming.select(PART)).distinct().collect()]
+        kept = stored.where(F.col(PART).isin(months)).join(keys, LINE_KEY, "left_anti")
+        staged = kept.unionByName(incoming.select(*kept.columns))
+    else:
+        months = [r[0] for r in incoming.select(PART).distinct().collect()]
+    version = write_version(staged.select(*quarantine_schema.fieldNames()), f"{folder.rstrip('/')}/staged")
+    written = spark.read.schema(quarantine_schema).parquet(version)
+    publish_partitions(
+        written.where(F.col("reason").isNull()).select(*curated_schema.fieldNames()),
+        curated_table, f"{folder.rstrip('/')}/curated", PART, months, curated_schema,
+    )
+    publish_partitions(
+        written.where(F.col("reason").isNotNull()), quarantine_table, f"{folder.rstrip('/')}/quarantine",
+        PART, months, quarantine_schema,
+    )
+    spark.sql(
+        f"ALTER TABLE {quote_ident(curated_table)} SET TBLPROPERTIES "
+        f"({quote_literal(MARK_PROPERTY)} = {quote_literal(str(newest))})"
+    )
+    return _curated(spark, curated_table)
+
+
+def _curated(spark: SparkSession, curated_table: str) -> DataFrame:
+    columns = StructType.fromDDL(CURATED_SCHEMA).fieldNames()
+    return spark.table(curated_table).select(*columns)
 
 
 def _tables(spark: SparkSession) -> tuple[str, str, str, str]:

@@ -28,17 +28,22 @@ def test_incremental_load_resumes_after_a_stop(spark):
         pass
 
     # A run that stops after writing its data but before publishing it.
-    original = O.point_table
+    original = O.publish_partitions
+    calls = []
 
-    def stop(*args, **kwargs):
-        raise Stop()
+    def stop_after_first(*args, **kwargs):
+        # Publish the curated months, then stop before the quarantine and the mark.
+        if calls:
+            raise Stop()
+        calls.append(1)
+        return original(*args, **kwargs)
 
-    O.point_table = stop
+    O.publish_partitions = stop_after_first
     try:
         with pytest.raises(Stop):
             O.load_order_lines(spark, source, curated, quarantine, folder, cuts[1])
     finally:
-        O.point_table = original
+        O.publish_partitions = original
     assert O.committed_mark(spark, curated) == mark_1
     O.load_order_lines(spark, source, curated, quarantine, folder, cuts[1])
     O.load_order_lines(spark, source, curated, quarantine, folder)
