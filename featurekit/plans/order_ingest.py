@@ -16,6 +16,8 @@ Exact re-sent rows and reruns without new rows change nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -26,7 +28,7 @@ from featurekit.plans.sales import LINE_KEY, current_lines, raw_order_sales
 from featurekit.sources.io import ensure_database, quote_ident, quote_literal
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
-from featurekit.sources.versioned import publish_partitions, write_version
+from featurekit.sources.versioned import point_partitions
 
 NORMALISED_CODES = ["currency", "sales_channel", "order_status"]
 CURATED_SCHEMA = ORDER_SALES_SCHEMA + ", order_date date"
@@ -104,15 +106,19 @@ def load_order_lines(
         staged = kept.unionByName(incoming.select(*kept.columns))
     else:
         months = [r[0] for r in incoming.select(PART).distinct().collect()]
-    version = write_version(staged.select(*quarantine_schema.fieldNames()), f"{folder.rstrip('/')}/staged")
-    written = spark.read.schema(quarantine_schema).parquet(version)
-    publish_partitions(
-        written.where(F.col("reason").isNull()).select(*curated_schema.fieldNames()),
-        curated_table, f"{folder.rstrip('/')}/curated", PART, months, curated_schema,
+    # One write holds both outcomes; each table's partitions point into it.
+    version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex}"
+    outcome = F.when(F.col("reason").isNull(), F.lit("curated")).otherwise(F.lit("quarantine"))
+    staged.select(*quarantine_schema.fieldNames()).withColumn("outcome", outcome).write.mode(
+        "errorifexists"
+    ).partitionBy("outcome", PART).parquet(version)
+    base = folder.rstrip("/")
+    point_partitions(
+        spark, curated_table, f"{version}/outcome=curated", PART, months, curated_schema, f"{base}/curated"
     )
-    publish_partitions(
-        written.where(F.col("reason").isNotNull()), quarantine_table, f"{folder.rstrip('/')}/quarantine",
-        PART, months, quarantine_schema,
+    point_partitions(
+        spark, quarantine_table, f"{version}/outcome=quarantine", PART, months, quarantine_schema,
+        f"{base}/quarantine",
     )
     spark.sql(
         f"ALTER TABLE {quote_ident(curated_table)} SET TBLPROPERTIES "

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -62,48 +63,64 @@ def _partition_spec(column: str, value) -> str:
     return f"{quote_ident(column)} = {quote_literal(str(value))}"
 
 
-def publish_partitions(
-    df: DataFrame,
+def point_partitions(
+    spark: SparkSession,
     name: str,
-    base: str,
+    root: str,
     column: str,
     touched: list,
     schema: StructType,
+    base: str,
 ) -> None:
-    """Replace the ``touched`` partitions of table ``name`` with the rows of ``df``.
-
-    ``df`` holds the complete new contents of exactly the touched partitions.
-    They are written to a fresh version folder, then each touched partition is
-    pointed there (or added, or dropped when it became empty); untouched
-    partitions keep their folders, so the work is proportional to what
-    changed. The switch is two catalog statements (drop the old partitions,
-    add the new ones), so it is not atomic: a job that replays its input after
-    a stop converges on the same table.
+    """Point the ``touched`` partitions of table ``name`` at ``root/column=value``.
+
+    ``root`` holds the complete new contents of exactly the touched partitions,
+    one ``column=value`` folder each. Each touched partition is pointed there,
+    or dropped when it has no folder; untouched partitions keep theirs, so the
+    work is proportional to what changed. The table is created (partitioned
+    by ``column``, over an empty folder below ``base``) when absent. The
+    switch is two catalog statements (drop the old partitions, add the new
+    ones), so it is not atomic: jobs that use it redo a stopped run from its
+    input and converge on the same table.
     """
-    spark = df.sparkSession
+    table = quote_ident(name)
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
-            f"CREATE TABLE {quote_ident(name)} ({cols}) USING parquet PARTITIONED BY ({quote_ident(column)}) "
+            f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY ({quote_ident(column)}) "
             f"LOCATION {quote_literal(base.rstrip('/') + '/root')}"
         )
-    version = f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(version)
-    written = {str(r[0]) for r in spark.read.schema(schema).parquet(version).select(column).distinct().collect()}
-    existing = {
-        row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {quote_ident(name)}").collect()
-    }
+    try:
+        present = spark.read.schema(schema).parquet(root).select(column).distinct().collect()
+        written = {str(r[0]) for r in present}
+    except AnalysisException:  # no partition folder was written
+        written = set()
+    existing = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     values = sorted({str(v) for v in touched})
     dropped = [v for v in values if v in existing]
     added = [v for v in values if v in written]
-    table = quote_ident(name)
     if dropped:
         specs = ", ".join(f"PARTITION ({_partition_spec(column, v)})" for v in dropped)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     if added:
         specs = " ".join(
-            f"PARTITION ({_partition_spec(column, v)}) LOCATION {quote_literal(f'{version}/{column}={v}')}"
+            f"PARTITION ({_partition_spec(column, v)}) LOCATION {quote_literal(f'{root}/{column}={v}')}"
             for v in added
         )
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
     spark.catalog.refreshTable(name)
+
+
+def publish_partitions(
+    df: DataFrame,
+    name: str,
+    base: str,
+    column: str,
+    touched: list,
+    schema: StructType,
+) -> None:
+    """Replace the ``touched`` partitions of table ``name`` with the rows of ``df``,
+    which hold their complete new contents (see ``point_partitions``)."""
+    version = f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(version)
+    point_partitions(df.sparkSession, name, version, column, touched, schema, base)

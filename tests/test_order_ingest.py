@@ -28,7 +28,7 @@ def test_incremental_load_resumes_after_a_stop(spark):
         pass
 
     # A run that stops after writing its data but before publishing it.
-    original = O.publish_partitions
+    original = O.point_partitions
     calls = []
 
     def stop_after_first(*args, **kwargs):
@@ -38,12 +38,12 @@ def test_incremental_load_resumes_after_a_stop(spark):
         calls.append(1)
         return original(*args, **kwargs)
 
-    O.publish_partitions = stop_after_first
+    O.point_partitions = stop_after_first
     try:
         with pytest.raises(Stop):
             O.load_order_lines(spark, source, curated, quarantine, folder, cuts[1])
     finally:
-        O.publish_partitions = original
+        O.point_partitions = original
     assert O.committed_mark(spark, curated) == mark_1
     O.load_order_lines(spark, source, curated, quarantine, folder, cuts[1])
     O.load_order_lines(spark, source, curated, quarantine, folder)
