@@ -15,11 +15,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     FloatType,
     MapType,
     NumericType,
     StringType,
+    StructType,
     TimestampNTZType,
     TimestampType,
 )
@@ -85,18 +87,48 @@ def table_summary(df: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- columns
 
 
+def _distinct_key(df: DataFrame, column: str) -> Column:
+    """A text form of a present value that is equal exactly when the values are.
+
+    Floating-point values get +0.0 added so that -0.0 and 0.0 are one value, as
+    in Spark's own grouping; nested values are written as JSON.
+    """
+    t = df.schema[column].dataType
+    value = present(df, column)
+    if isinstance(t, (DoubleType, FloatType)):
+        return (value + F.lit(0.0)).cast("string")
+    if isinstance(t, (ArrayType, StructType, MapType)):
+        return F.to_json(value)
+    return value.cast("string")
+
+
+def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact number of distinct present values per column, as (column, n_distinct).
+
+    Every row becomes one narrow (column, value) pair per column; pairs are
+    de-duplicated with map-side combining and counted per column. This moves
+    far less data than one distinct aggregate per column over full-width rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), _distinct_key(df, c).alias("value")) for c in columns])
+    return (
+        df.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column")
+        .agg(F.count(F.lit(1)).alias("n_distinct"))
+    )
+
+
 def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: type, missing and exact distinct counts, text length and time range."""
     columns = list(columns or df.columns)
     aggs = []
     for c in columns:
         t = df.schema[c].dataType
-        value = present(df, c)
         length = F.char_length(c) if isinstance(t, StringType) else None
         is_time = isinstance(t, (TimestampType, TimestampNTZType))
         aggs += [
             F.count_if(is_missing(df, c)).alias(f"{c}__missing"),
-            F.count_distinct(value).alias(f"{c}__distinct"),
             (F.min(length) if length is not None else F.lit(None).cast("int")).alias(f"{c}__minlen"),
             (F.max(length) if length is not None else F.lit(None).cast("int")).alias(f"{c}__maxlen"),
             (F.min(c) if is_time else F.lit(None)).cast("timestamp").alias(f"{c}__mintime"),
@@ -110,7 +142,6 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
                 F.lit(c).alias("column"),
                 F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
                 F.col(f"{c}__missing").cast("bigint").alias("n_missing"),
-                F.col(f"{c}__distinct").cast("bigint").alias("n_distinct"),
                 F.col(f"{c}__minlen").cast("int").alias("min_length"),
                 F.col(f"{c}__maxlen").cast("int").alias("max_length"),
                 F.col(f"{c}__mintime").alias("min_time"),
@@ -119,7 +150,22 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
             for i, c in enumerate(columns)
         ]
     )
-    return wide.select(F.inline(rows))
+    # Both sides hold one row per column.
+    return (
+        wide.select(F.inline(rows))
+        .join(F.broadcast(distinct_counts(df, columns)), "column", "left")
+        .select(
+            "position",
+            "column",
+            "data_type",
+            "n_missing",
+            F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+            "min_length",
+            "max_length",
+            "min_time",
+            "max_time",
+        )
+    )
 
 
 # ----------------------------------------------------------- numeric stats
