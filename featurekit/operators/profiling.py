@@ -176,6 +176,7 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float] = QUANTILE_PROBS,
     buckets: int | None = None,
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Exact quantiles of each column's present values, interpolated linearly
     between order statistics at position p(n-1), counted from 0.
@@ -184,15 +185,17 @@ def exact_quantiles(
     column into about ``buckets`` value ranges; exact counts per range locate
     the ranges holding the needed order statistics; only those few ranges are
     then ranked, after equal values are collapsed with their counts (so a hot
-    value costs one row). The driver sees only per-column counts, sketch
+    value costs one row). ``counts`` (present values per column) saves a pass
+    when the caller already has them. The driver sees only per-column counts, sketch
     boundaries and the chosen order statistics. Returns (column, n, q0, q1, ...).
     """
     spark = df.sparkSession
     columns = list(columns)
     schema = "column string, n bigint, " + ", ".join(f"q{i} double" for i in range(len(probs)))
     wide = df.select(*[present(df, c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
-    n_row = wide.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))]).first()
-    counts = {c: n_row[f"n{i}"] for i, c in enumerate(columns)}
+    if counts is None:
+        n_row = wide.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))]).first()
+        counts = {c: n_row[f"n{i}"] for i, c in enumerate(columns)}
     largest = max(counts.values(), default=0)
     if buckets is None:
         # Ranges of about a million values each, within the sketch's limits.
@@ -291,7 +294,10 @@ def numeric_stats(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
             F.skewness(x).alias(f"{c}__g1"),
             F.kurtosis(x).alias(f"{c}__g2"),
         ]
-    wide = df.agg(*aggs)
+    # One row per profiled column: collect it once so that the quantile passes
+    # below do not recompute the moments.
+    wide_agg = df.agg(*aggs)
+    wide = spark.createDataFrame([wide_agg.first()], wide_agg.schema)
     stats = wide.select(
         F.inline(
             F.array(
@@ -310,7 +316,8 @@ def numeric_stats(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
     skew = F.when(ok_m2 & (n >= 3), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(ok_m2 & (n >= 4), ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
     if exact:
-        q = exact_quantiles(df, columns, QUANTILE_PROBS).select(
+        counts = {c: wide.first()[f"{c}__n"] for c in columns}
+        q = exact_quantiles(df, columns, QUANTILE_PROBS, counts=counts).select(
             "column", *[F.col(f"q{i}").alias(name) for i, name in enumerate(QUANTILE_NAMES)]
         )
     else:
