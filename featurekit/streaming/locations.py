@@ -43,7 +43,8 @@ class EpochUpserter:
     applied in ascending order with the quarantine and upsert rules of the
     batch refresh. Applied epochs are recorded in a ledger after their upsert
     is published; re-applying an epoch after a stop in between is harmless,
-    because an upsert of the same rows changes nothing.
+    because an upsert of the same rows changes nothing. Rows that arrive for
+    an epoch after it was applied are quarantined with reason 'late_epoch'.
     """
 
     def __init__(self, spark: SparkSession, feature_name: str, folder: str):
@@ -56,26 +57,32 @@ class EpochUpserter:
         batch.write.mode("overwrite").partitionBy("epoch_id").parquet(f"{self.folder}/pending/batch={batch_id}")
         self.apply_ready(final=False)
 
-    def _pending(self) -> DataFrame:
+    def _staged(self) -> DataFrame:
         curated = curate_locations(self.spark.createDataFrame([], LOCATIONS_SCHEMA)).schema
         schema = StructType([*curated.fields, StructField("batch", LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/pending").select(*CURATED_COLUMNS)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/pending")
 
-    def _applied(self) -> set[int]:
+    def _ledger(self) -> dict[int, int]:
+        """Applied epochs with the last micro-batch they included."""
         try:
-            ledger = self.spark.read.schema("epoch_id bigint, at bigint").parquet(f"{self.folder}/ledger")
-            return {r[0] for r in ledger.select("epoch_id").collect()}
+            ledger = self.spark.read.schema("epoch_id bigint, last_batch bigint, at bigint").parquet(
+                f"{self.folder}/ledger"
+            )
+            return {r[0]: r[1] for r in ledger.select("epoch_id", "last_batch").collect()}
         except AnalysisException:  # no epoch applied yet
-            return set()
+            return {}
 
     def apply_ready(self, final: bool) -> None:
         try:
-            pending = self._pending()
-            epochs = sorted(r[0] for r in pending.select("epoch_id").distinct().collect())
+            staged = self._staged()
+            batches = {r[0]: r[1] for r in staged.groupBy("epoch_id").agg(F.max("batch")).collect()}
         except AnalysisException:  # nothing staged yet
             return
-        applied = self._applied()
+        applied = self._ledger()
+        self._quarantine_late(staged, applied)
+        epochs = sorted(batches)
         last = max(epochs, default=None)
+        pending = staged.select(*CURATED_COLUMNS)
         for epoch in epochs:
             if epoch in applied or (not final and epoch == last):
                 continue
@@ -87,9 +94,22 @@ class EpochUpserter:
                 create_feature_table(
                     good, self.feature_name, LOCATION_KEY, f"{self.folder}/features", LOCATION_DESCRIPTION
                 )
-            self.spark.createDataFrame([(epoch,)], "epoch_id bigint").write.mode("overwrite").parquet(
-                f"{self.folder}/ledger/at={epoch}"
-            )
+            self.spark.createDataFrame([(epoch, batches[epoch])], "epoch_id bigint, last_batch bigint").write.mode(
+                "overwrite"
+            ).parquet(f"{self.folder}/ledger/at={epoch}")
+
+    def _quarantine_late(self, staged: DataFrame, applied: dict[int, int]) -> None:
+        if not applied:
+            return
+        marks = self.spark.createDataFrame(list(applied.items()), "epoch_id bigint, last_batch bigint")
+        late = (
+            staged.join(F.broadcast(marks), "epoch_id")
+            .where(F.col("batch") > F.col("last_batch"))
+            .select(*CURATED_COLUMNS)
+            .withColumn("reason", F.lit("late_epoch"))
+        )
+        # Rewritten whole each time from the staged rows, so replays are harmless.
+        late.write.mode("overwrite").parquet(f"{self.folder}/quarantine_late")
 
 
 def upsert_location_stream(

@@ -129,3 +129,22 @@ def test_hourly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
         )
     got = {(str(r["window_start"]), r["n_lines"]) for r in out.collect()}
     assert got == {("2025-01-01 10:00:00", 1), ("2025-01-03 10:00:00", 1)}
+
+
+def test_rows_for_an_applied_epoch_are_quarantined_as_late(spark, tmp_path):
+    paths = _split(spark, "locations", "epoch_id", 3, str(tmp_path))
+    inbox, folder, ck = str(tmp_path / "in"), str(tmp_path / "work"), str(tmp_path / "ck")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS fk_late_test LOCATION '{tmp_path}/wh'")
+    _arrive(paths, inbox, 3)
+    before = SL.upsert_location_stream(spark, inbox, "fk_late_test.locs", folder, ck).collect()
+    # Re-deliver the first file's rows under a new name: every one of them is late now.
+    first = spark.read.parquet(paths[0])
+    first.coalesce(1).write.parquet(str(tmp_path / "again"))
+    _arrive([str(tmp_path / "again")], str(tmp_path / "in2"), 1)
+    for name in os.listdir(str(tmp_path / "in2")):
+        os.link(os.path.join(str(tmp_path / "in2"), name), os.path.join(inbox, "late-" + name))
+    after = SL.upsert_location_stream(spark, inbox, "fk_late_test.locs", folder, ck)
+    assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, before), key=repr)
+    late = spark.read.parquet(os.path.join(folder, "quarantine_late"))
+    assert late.count() == first.count()
+    assert {r[0] for r in late.select("reason").distinct().collect()} == {"late_epoch"}
