@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.plans.curation import clean_epoch_rows
-from featurekit.plans.locations import curated_locations, raw_locations
+from featurekit.plans.curation import clean_epoch_rows, curate_locations
+from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations, raw_locations
 from featurekit.plans.sales import customer_features, raw_order_sales
 from featurekit.sources.feature_tables import create_feature_table, merge_features
 from featurekit.sources.io import overwrite_table
@@ -72,8 +72,6 @@ def refresh_locations(
     epoch changes nothing. The epoch list is the distinct epoch_id values, a
     handful of rows.
     """
-    from featurekit.plans.curation import curate_locations
-
     epochs = sorted(r[0] for r in raw.select("epoch_id").distinct().collect())
     for epoch in epochs:
         curated_run = curate_locations(raw.where(F.col("epoch_id") == epoch))
@@ -141,18 +139,12 @@ def refresh_customers(features: DataFrame, name: str, path: str, database_locati
 # ------------------------------------------------------------- DuckDB oracles
 
 
-def _clean_rows_sql() -> str:
-    from featurekit.plans.locations import CURATED_LOCATIONS_SQL
-
-    return f"""
+CLEAN_LOCATION_ROWS_SQL = f"""
 WITH curated AS ({CURATED_LOCATIONS_SQL}),
 d AS (SELECT DISTINCT * FROM curated),
 clean AS (SELECT * FROM d WHERE location_id IS NOT NULL
           QUALIFY count(*) OVER (PARTITION BY epoch_id, location_id) = 1)"""
 
-
-CLEAN_LOCATION_ROWS_SQL = _clean_rows_sql()
-
 CREATE_LOCATION_FEATURE_TABLE_SQL = f"{CLEAN_LOCATION_ROWS_SQL}\nSELECT * FROM clean WHERE epoch_id = 1"
 
 MERGE_LOCATION_FEATURES_SQL = f"""{CLEAN_LOCATION_ROWS_SQL}

@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from featurekit.functions.dates import utc_date
 from featurekit.functions.text import trim_upper
-from featurekit.plans.sales import LINE_KEY, current_lines, raw_order_sales
+from featurekit.plans.sales import CURRENT_LINES_SQL, LINE_KEY, current_lines, raw_order_sales
 from featurekit.sources.io import ensure_database, quote_ident, quote_literal
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
@@ -174,14 +174,8 @@ def incremental_order_sales_load(spark: SparkSession, base_dir: str, runs: int =
 # ------------------------------------------------------------- DuckDB oracles
 
 
-def _ingest_sql() -> str:
-    from featurekit.plans.sales import CURRENT_LINES_SQL
-
-    return f"""
+INGEST_ORDER_SALES_SQL = f"""
 SELECT * REPLACE (upper(trim(currency)) AS currency, upper(trim(sales_channel)) AS sales_channel,
                   upper(trim(order_status)) AS order_status),
        CAST(timezone('UTC', order_ts) AS DATE) AS order_date
 FROM ({CURRENT_LINES_SQL}) WHERE unit_price IS NOT NULL AND order_status IS NOT NULL"""
-
-
-INGEST_ORDER_SALES_SQL = _ingest_sql()

@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from featurekit.operators.payloads import contract_frame, validate_payloads
 from featurekit.operators.scoring import linear_churn_model, score
-from featurekit.plans.locations import curated_locations
+from featurekit.functions.dates import utc_date
+from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations
 from featurekit.sources.storage import new_folder
 from featurekit.sources.tables import FEATURE_PAYLOADS_SCHEMA, read_named
 
@@ -145,8 +146,6 @@ GROUP BY error"""
 def scores_by_model(scored: DataFrame) -> DataFrame:
     """Per model and UTC day of receipt: requests, scored positions, mean churn
     probability and the share of positions predicted to churn."""
-    from featurekit.functions.dates import utc_date
-
     return scored.groupBy("model_name", utc_date("received_at").alias("received_date")).agg(
         F.count_distinct("request_id").alias("n_requests"),
         F.count(F.lit(1)).alias("n_positions"),
@@ -159,10 +158,7 @@ def payload_scores_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores_by_model(score_payload_rows(spark, base_dir))
 
 
-def _contract_sql() -> str:
-    from featurekit.plans.locations import CURATED_LOCATIONS_SQL
-
-    return f"""
+PAYLOAD_CONTRACT_CHECK_SQL = f"""
 SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS feature,
        CASE WHEN column_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT') THEN 'integer'
             WHEN column_type IN ('FLOAT', 'DOUBLE') OR column_type LIKE 'DECIMAL%' THEN 'number'
@@ -170,6 +166,3 @@ SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS feature
             ELSE 'string' END AS item_type,
        true AS required, true AS nullable_items
 FROM (DESCRIBE ({CURATED_LOCATIONS_SQL}))"""
-
-
-PAYLOAD_CONTRACT_CHECK_SQL = _contract_sql()

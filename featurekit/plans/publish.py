@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.plans.locations import curated_locations
+from featurekit.plans.curation import curate_locations
+from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations
 from featurekit.sources.io import overwrite_table, read_path, read_table, register_table, write_path
 from featurekit.sources.storage import new_folder, new_name
 
@@ -22,8 +23,6 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, database_location: s
     ``database_location`` when absent. A rerun over the same input yields the
     same table.
     """
-    from featurekit.plans.curation import curate_locations
-
     overwrite_table(curate_locations(raw), table, database_location)
     return spark.table(table)
 
@@ -76,11 +75,5 @@ def register_curated_files(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------- DuckDB oracles
 
 
-def _curated_sql() -> str:
-    from featurekit.plans.locations import CURATED_LOCATIONS_SQL
-
-    return CURATED_LOCATIONS_SQL
-
-
-CURATED_ROWS_SQL = _curated_sql()
+CURATED_ROWS_SQL = CURATED_LOCATIONS_SQL
 CURATED_EPOCH_6_SQL = f"SELECT * FROM ({CURATED_ROWS_SQL}) WHERE epoch_id = 6"
