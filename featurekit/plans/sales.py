@@ -28,6 +28,8 @@ from featurekit.sources.tables import ORDER_SALES_SCHEMA, read_named
 LINE_KEY = ["order_id", "line_number"]
 COUNTED_STATUSES = ["COMPLETED", "RETURNED"]
 _HOUR_MICROS = 3_600_000_000
+# Location mappings (location_id and one value) up to this many rows are broadcast.
+MAPPING_BROADCAST_ROWS = 2_000_000
 
 
 def raw_order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,9 +228,12 @@ def payment_mix(raw: DataFrame) -> DataFrame:
 def currency_mismatches(raw: DataFrame, snapshot: DataFrame, market_lookup: DataFrame) -> DataFrame:
     """Current lines whose currency disagrees with their location's market currency.
 
-    The location-to-currency mapping has one row per location; adaptive
-    execution broadcasts it when its measured size is small and otherwise keeps
-    a shuffled join, splitting a hot location's partition if it is skewed.
+    The location-to-currency mapping has one narrow row per location. When it
+    proves to hold at most ``MAPPING_BROADCAST_ROWS`` rows it is broadcast, so
+    the lines (already shuffled once by line key) are not shuffled again by
+    location and a location holding a large share of lines costs nothing
+    extra. A larger mapping keeps a shuffled join, where adaptive execution
+    splits a skewed location's partition.
     """
     lines = current_lines(raw, ["location_id", "currency"])
     currencies = broadcast_if_small(
@@ -243,9 +248,10 @@ def currency_mismatches(raw: DataFrame, snapshot: DataFrame, market_lookup: Data
     reason = F.when(F.col("market_currency").isNull(), F.lit("no_market")).when(
         F.col("currency").isNull() | (F.col("currency") != F.col("market_currency")), F.lit("mismatch")
     )
+    mapping = broadcast_if_small(mapping.select("location_id", "market_currency"), MAPPING_BROADCAST_ROWS)
     return (
         lines.withColumn("currency", trim_upper("currency"))
-        .join(mapping.select("location_id", "market_currency"), "location_id", "left")
+        .join(mapping, "location_id", "left")
         .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("order_id", "line_number", "location_id", "currency", "market_currency", "reason")
