@@ -1,4 +1,4 @@
-"""The curated location rows: the reference shape of a cleaned location feed."""
+"""The curated location rows: the standard 17-column shape of a cleaned location feed."""
 
 from __future__ import annotations
 
