@@ -77,11 +77,14 @@ def refresh_locations(
         curated_run = curate_locations(raw.where(F.col("epoch_id") == epoch))
         overwrite_table(curated_run, curated_name, database_location)
         good, bad = clean_epoch_rows(spark.table(curated_name))
+        # The clean rows feed the key check and the write; keep them once.
+        good = good.persist()
         bad.write.mode("append").parquet(quarantine_path)
         if spark.catalog.tableExists(feature_name):
             merge_features(good, feature_name)
         else:
             create_feature_table(good, feature_name, LOCATION_KEY, feature_path, LOCATION_DESCRIPTION)
+        good.unpersist()
     return spark.table(feature_name)
 
 

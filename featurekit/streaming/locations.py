@@ -87,6 +87,7 @@ class EpochUpserter:
             if epoch in applied or (not final and epoch == last):
                 continue
             good, bad = clean_epoch_rows(pending.where(F.col("epoch_id") == epoch))
+            good = good.persist()
             bad.write.mode("overwrite").parquet(f"{self.folder}/quarantine/epoch_id={epoch}")
             if self.spark.catalog.tableExists(self.feature_name):
                 merge_features(good, self.feature_name)
@@ -94,6 +95,7 @@ class EpochUpserter:
                 create_feature_table(
                     good, self.feature_name, LOCATION_KEY, f"{self.folder}/features", LOCATION_DESCRIPTION
                 )
+            good.unpersist()
             self.spark.createDataFrame([(epoch, batches[epoch])], "epoch_id bigint, last_batch bigint").write.mode(
                 "overwrite"
             ).parquet(f"{self.folder}/ledger/at={epoch}")
