@@ -62,3 +62,16 @@ def utc_date(c: Column | str) -> Column:
 def utc_month(c: Column | str) -> Column:
     """``yyyy-MM`` text of the UTC calendar month of a timestamp."""
     return F.date_format(utc_date(c), "yyyy-MM")
+
+
+# Partition grains for tables maintained by period.
+GRAINS = ("day", "month")
+
+
+def period_start(c: Column | str, grain: str = "month") -> Column:
+    """First day of the ``grain`` ('day' or 'month') holding a date."""
+    if grain == "day":
+        return _col(c)
+    if grain == "month":
+        return F.trunc(_col(c), "month")
+    raise ValueError(f"unknown grain {grain!r}; use one of {GRAINS}")

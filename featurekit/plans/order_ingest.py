@@ -4,14 +4,15 @@ A load keeps the current version of every line (latest ``loaded_at``), trims
 and upper-cases the code columns, adds the UTC order date, and routes lines
 without a unit price or status to a quarantine table with a reason.
 
-Both tables are partitioned by order month. The incremental load reads only
-rows above the committed high-water mark of ``loaded_at`` (a filter that
-reaches the Parquet scan), finds the months holding earlier versions of the
-incoming lines by scanning only key columns, and rewrites just those months
-and the months of the incoming lines. The mark is committed last, as a table
-property: a stopped run is simply redone from the previous mark, and since
-the newest version of a line always wins, redoing it gives the same tables.
-Exact re-sent rows and reruns without new rows change nothing.
+Both tables are partitioned by order period (a month by default). The
+incremental load reads only rows above the committed high-water mark of
+``loaded_at`` (a filter that reaches the Parquet scan), finds the periods
+holding earlier versions of the incoming lines by scanning only key columns,
+and rewrites just those periods and the periods of the incoming lines. The
+mark is committed last, as a table property: a stopped run is simply redone
+from the previous mark, and since the newest version of a line always wins,
+redoing it gives the same tables. Exact re-sent rows and reruns without new
+rows change nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from featurekit.functions.dates import utc_date
+from featurekit.functions.dates import period_start, utc_date
 from featurekit.functions.text import trim_upper
 from featurekit.plans.sales import CURRENT_LINES_SQL, LINE_KEY, current_lines, raw_order_sales
 from featurekit.sources.io import ensure_database, quote_ident, quote_literal
@@ -34,11 +35,12 @@ NORMALISED_CODES = ["currency", "sales_channel", "order_status"]
 CURATED_SCHEMA = ORDER_SALES_SCHEMA + ", order_date date"
 QUARANTINE_SCHEMA = CURATED_SCHEMA + ", reason string"
 MARK_PROPERTY = "featurekit.loaded_at_mark"
-# Partition column of both tables: the first day of the order's UTC month.
-PART = "order_month"
+# Partition column of both tables: the first day of the order's UTC period
+# (a month by default, a day for very large tables). Keep one grain per table.
+PART = "order_period"
 
 
-def classify_lines(current: DataFrame) -> DataFrame:
+def classify_lines(current: DataFrame, grain: str = "month") -> DataFrame:
     """Normalise current lines and add the quarantine reason (null when valid)."""
     reason = F.when(F.col("unit_price").isNull(), F.lit("null_unit_price")).when(
         F.col("order_status").isNull(), F.lit("null_order_status")
@@ -47,7 +49,7 @@ def classify_lines(current: DataFrame) -> DataFrame:
         current.withColumns({c: trim_upper(c) for c in NORMALISED_CODES})
         .withColumn("order_date", utc_date("order_ts"))
         .withColumn("reason", reason)
-        .withColumn(PART, F.trunc("order_date", "month"))
+        .withColumn(PART, period_start("order_date", grain))
     )
 
 
@@ -73,10 +75,12 @@ def load_order_lines(
     folder: str,
     up_to=None,
     database_location: str | None = None,
+    grain: str = "month",
 ) -> DataFrame:
     """One incremental run: rows above the committed mark, up to ``up_to``
     (default: the newest present), merged into the curated and quarantine
-    tables. Returns the curated table. With no new rows nothing is written.
+    tables, which are partitioned by order period of ``grain``. Returns the
+    curated table. With no new rows nothing is written.
     """
     if "." in curated_table:
         ensure_database(spark, curated_table.split(".")[-2], database_location)
@@ -92,7 +96,7 @@ def load_order_lines(
         return _curated(spark, curated_table)
     curated_schema = _table_schema(CURATED_SCHEMA)
     quarantine_schema = _table_schema(QUARANTINE_SCHEMA)
-    incoming = classify_lines(current_lines(batch))
+    incoming = classify_lines(current_lines(batch), grain)
     staged = incoming
     if spark.catalog.tableExists(curated_table):
         stored = spark.table(curated_table).withColumn("reason", F.lit(None).cast("string")).unionByName(
@@ -101,11 +105,11 @@ def load_order_lines(
         keys = incoming.select(*LINE_KEY)
         # Rows above the mark supersede every stored version of their line.
         earlier = stored.select(*LINE_KEY, PART).join(keys, LINE_KEY, "left_semi").select(PART)
-        months = [r[0] for r in earlier.union(incoming.select(PART)).distinct().collect()]
-        kept = stored.where(F.col(PART).isin(months)).join(keys, LINE_KEY, "left_anti")
+        periods = [r[0] for r in earlier.union(incoming.select(PART)).distinct().collect()]
+        kept = stored.where(F.col(PART).isin(periods)).join(keys, LINE_KEY, "left_anti")
         staged = kept.unionByName(incoming.select(*kept.columns))
     else:
-        months = [r[0] for r in incoming.select(PART).distinct().collect()]
+        periods = [r[0] for r in incoming.select(PART).distinct().collect()]
     # One write holds both outcomes; each table's partitions point into it.
     version = f"{folder.rstrip('/')}/v-{uuid.uuid4().hex}"
     outcome = F.when(F.col("reason").isNull(), F.lit("curated")).otherwise(F.lit("quarantine"))
@@ -114,10 +118,10 @@ def load_order_lines(
     ).partitionBy("outcome", PART).parquet(version)
     base = folder.rstrip("/")
     point_partitions(
-        spark, curated_table, f"{version}/outcome=curated", PART, months, curated_schema, f"{base}/curated"
+        spark, curated_table, f"{version}/outcome=curated", PART, periods, curated_schema, f"{base}/curated"
     )
     point_partitions(
-        spark, quarantine_table, f"{version}/outcome=quarantine", PART, months, quarantine_schema,
+        spark, quarantine_table, f"{version}/outcome=quarantine", PART, periods, quarantine_schema,
         f"{base}/quarantine",
     )
     spark.sql(

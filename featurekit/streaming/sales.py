@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from featurekit.functions.dates import utc_date
+from featurekit.functions.dates import period_start, utc_date
 from featurekit.operators.dedup import latest_by_key
 from featurekit.plans.sales import LINE_KEY, is_counted
 from featurekit.sources.storage import new_folder, new_name
@@ -60,21 +60,25 @@ class DailyTotalsMaintainer:
     """Folds each micro-batch of order lines into daily location totals.
 
     The state is the current version of every line seen so far, partitioned
-    by sales month like the totals. A batch's lines replace older versions of
+    by sales period (a month by default) like the totals. A batch's lines replace older versions of
     the same line (the latest loaded_at wins, so late and out-of-order
     deliveries are both handled and exact re-sends change nothing). Earlier
     versions are found by scanning only the key columns of the state; then
-    only the sales months that a changed line leaves or enters are
+    only the sales periods that a changed line leaves or enters are
     rewritten, in both the state and the totals. The totals are published before the
     state, so replaying a batch after a stop at any point gives the same
     tables.
     """
 
-    def __init__(self, spark: SparkSession, state_name: str, totals_name: str, folder: str):
+    def __init__(self, spark: SparkSession, state_name: str, totals_name: str, folder: str, grain: str = "month"):
         self.spark = spark
         self.state_name = state_name
         self.totals_name = totals_name
         self.folder = folder.rstrip("/")
+        self.grain = grain
+
+    def _period(self, c: str) -> F.Column:
+        return period_start(c, self.grain)
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -82,40 +86,37 @@ class DailyTotalsMaintainer:
         incoming = _line_versions(batch).persist()
         keys = incoming.select(*LINE_KEY)
         previous = state.select(*LINE_KEY, "sales_date").join(keys, LINE_KEY, "left_semi")
-        months = sorted(
+        periods = sorted(
             {
                 r[0]
-                for r in previous.select(_month("sales_date"))
-                .union(incoming.select(_month("sales_date")))
+                for r in previous.select(self._period("sales_date"))
+                .union(incoming.select(self._period("sales_date")))
                 .distinct()
                 .collect()
             }
         )
-        touched_state = state.where(_month("sales_date").isin(months))
+        touched_state = state.where(self._period("sales_date").isin(periods))
         winners = latest_by_key(
             touched_state.join(keys, LINE_KEY, "left_semi").unionByName(incoming), LINE_KEY, "loaded_at"
         )
         new_state = touched_state.join(keys, LINE_KEY, "left_anti").unionByName(winners)
         staged = write_version(new_state, f"{self.folder}/staged")
         new_lines = spark.read.schema(LINE_STATE_SCHEMA).parquet(staged).select(*_STATE_COLUMNS)
-        totals = _daily(new_lines).withColumn(PART, _month("sales_date")).select(*_TOTALS_TABLE.fieldNames())
+        totals = _daily(new_lines).withColumn(PART, self._period("sales_date")).select(*_TOTALS_TABLE.fieldNames())
         publish_partitions(
-            totals, self.totals_name, f"{self.folder}/totals", PART, months, _TOTALS_TABLE
+            totals, self.totals_name, f"{self.folder}/totals", PART, periods, _TOTALS_TABLE
         )
-        lines = new_lines.withColumn(PART, _month("sales_date")).select(*_STATE_TABLE.fieldNames())
+        lines = new_lines.withColumn(PART, self._period("sales_date")).select(*_STATE_TABLE.fieldNames())
         publish_partitions(
-            lines, self.state_name, f"{self.folder}/state", PART, months, _STATE_TABLE
+            lines, self.state_name, f"{self.folder}/state", PART, periods, _STATE_TABLE
         )
         incoming.unpersist()
 
 
-# State and totals are partitioned by sales month: a micro-batch rewrites only
-# the months its lines (and their earlier versions) fall in.
-PART = "sales_month"
-
-
-def _month(c: str) -> F.Column:
-    return F.trunc(F.col(c), "month")
+# State and totals are partitioned by sales period (a month by default, a day
+# for very large tables): a micro-batch rewrites only the periods its lines
+# (and their earlier versions) fall in. Keep one grain per table.
+PART = "sales_period"
 
 
 _STATE_COLUMNS = ["order_id", "line_number", "loaded_at", "location_id", "sales_date", "quantity", "net_amount", "counted"]
@@ -129,7 +130,7 @@ _STATE_TABLE = StructType(
         StructField("net_amount", DoubleType()),
         StructField("counted", BooleanType()),
         StructField("sales_date", DateType()),
-        StructField("sales_month", DateType()),
+        StructField("sales_period", DateType()),
     ]
 )
 _TOTALS_TABLE = StructType(
@@ -140,7 +141,7 @@ _TOTALS_TABLE = StructType(
         StructField("units", LongType()),
         StructField("net_total", DoubleType()),
         StructField("sales_date", DateType()),
-        StructField("sales_month", DateType()),
+        StructField("sales_period", DateType()),
     ]
 )
 
@@ -153,9 +154,13 @@ def maintain_daily_totals(
     checkpoint: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    grain: str = "month",
 ) -> DataFrame:
-    """Run the order-line stream into ``<database>.daily_location_sales``."""
-    maintainer = DailyTotalsMaintainer(spark, f"{database}.line_state", f"{database}.daily_location_sales", folder)
+    """Run the order-line stream into ``<database>.daily_location_sales``,
+    partitioned by ``grain`` ('month', or 'day' for very large tables)."""
+    maintainer = DailyTotalsMaintainer(
+        spark, f"{database}.line_state", f"{database}.daily_location_sales", folder, grain
+    )
     stream = read_stream(spark, source_dir, ORDER_SALES_SCHEMA, file_glob, max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(maintainer.fold), checkpoint)
     return read_or_empty(spark, maintainer.totals_name, DAILY_SCHEMA).select(*DAILY_SCHEMA_COLUMNS)

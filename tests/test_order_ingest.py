@@ -60,3 +60,14 @@ def test_declared_schema_mismatch_fails(spark, tmp_path):
     spark.createDataFrame([("x", 1)], "order_id string, line_number int").write.parquet(path + "/order_sales.parquet")
     with pytest.raises(Exception):
         raw_order_sales(spark, path).collect()
+
+
+def test_incremental_load_with_daily_partitions(spark):
+    base = data_dir("odd")
+    source = raw_order_sales(spark, base)
+    db = new_name("orders_daily")
+    folder = new_folder(spark, "orders-daily")
+    cut = source.select(F.percentile_approx("loaded_at", 0.5, 100)).first()[0]
+    O.load_order_lines(spark, source, f"{db}.lines", f"{db}.quarantine", folder, cut, grain="day")
+    out = O.load_order_lines(spark, source, f"{db}.lines", f"{db}.quarantine", folder, grain="day")
+    assert_matches_sql(out, base, O.INGEST_ORDER_SALES_SQL)

@@ -148,3 +148,12 @@ def test_rows_for_an_applied_epoch_are_quarantined_as_late(spark, tmp_path):
     late = spark.read.parquet(os.path.join(folder, "quarantine_late"))
     assert late.count() == first.count()
     assert {r[0] for r in late.select("reason").distinct().collect()} == {"late_epoch"}
+
+
+def test_daily_totals_stream_with_daily_partitions(spark, tmp_path):
+    paths = _split(spark, "order_sales", "loaded_at", 2, str(tmp_path))
+    inbox, folder, ck = str(tmp_path / "in"), str(tmp_path / "work"), str(tmp_path / "ck")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS fk_daily_grain LOCATION '{tmp_path}/wh'")
+    _arrive(paths, inbox, 2)
+    out = SS.maintain_daily_totals(spark, inbox, "fk_daily_grain", folder, ck, max_files_per_trigger=1, grain="day")
+    assert_matches_sql(out, data_dir("odd"), S.DAILY_LOCATION_SALES_SQL)
