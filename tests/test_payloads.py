@@ -81,3 +81,29 @@ def test_scores_by_model_totals(spark):
     positions = P.score_payload_rows(spark, base).count()
     assert mix.agg({"n_positions": "sum"}).first()[0] == positions
     assert mix.where("churn_share < 0 OR churn_share > 1").count() == 0
+
+
+def test_payload_positions_match_a_python_recount(spark):
+    import json
+    import math
+
+    base = data_dir("sf0.001")
+    checked = {r["request_id"]: r["is_valid"] for r in P.validate_payloads_job(spark, base).collect()}
+    raw = spark.read.parquet(f"{base}/feature_payloads.parquet").dropDuplicates(["request_id"]).collect()
+    expected = {}
+    for r in raw:
+        if not checked[r["request_id"]]:
+            continue
+        obj = json.loads(r["payload"])
+        arrays = [obj[f] for f in ("location_id", "order_count", "avg_ticket", "channel")]
+        for i in range(max(len(a) for a in arrays)):
+            count = arrays[1][i] if i < len(arrays[1]) else None
+            z = None if count is None else -1.0 - 0.3 * math.log(1 + count)
+            expected[(r["request_id"], i + 1)] = None if z is None else 1 / (1 + math.exp(-z))
+    got = {
+        (r["request_id"], r["position"]): r["probability"]
+        for r in P.score_payload_rows(spark, base).dropDuplicates(["request_id", "position"]).collect()
+    }
+    assert got.keys() == expected.keys()
+    for k, p in expected.items():
+        assert (got[k] is None and p is None) or got[k] == pytest.approx(p)

@@ -157,3 +157,20 @@ def test_daily_totals_stream_with_daily_partitions(spark, tmp_path):
     _arrive(paths, inbox, 2)
     out = SS.maintain_daily_totals(spark, inbox, "fk_daily_grain", folder, ck, max_files_per_trigger=1, grain="day")
     assert_matches_sql(out, data_dir("odd"), S.DAILY_LOCATION_SALES_SQL)
+
+
+def test_hourly_stream_in_one_batch_counts_every_distinct_delivery(spark):
+    from tests.oracle import duck
+
+    base = data_dir("odd")
+    got = {
+        (r["window_start"], r["location_id"]): (r["n_lines"], r["units"])
+        for r in SS.stream_order_sales_hourly_watermarked(spark, base).collect()
+    }
+    rows = duck(base).sql(
+        "SELECT timezone('UTC', date_trunc('hour', order_ts)) AS h, location_id, count(*), sum(quantity) "
+        "FROM (SELECT DISTINCT order_id, line_number, loaded_at, order_ts, location_id, quantity FROM order_sales) "
+        "GROUP BY ALL"
+    ).fetchall()
+    expected = {(h, loc): (n, units) for h, loc, n, units in rows}
+    assert got == expected
