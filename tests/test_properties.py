@@ -1,6 +1,8 @@
 """Properties that must hold whatever the data layout."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from featurekit.operators.profiling import histogram
@@ -56,3 +58,18 @@ def test_merged_keys_are_the_union_and_source_rows_win(spark):
     assert updated.select(*source.columns).exceptAll(source).count() == 0
     again = upsert(merged, source, "location_id")
     assert _rows(again) == _rows(merged)
+
+
+rows_strategy = st.lists(
+    st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(-3, 3))), max_size=8, unique_by=lambda r: r[0]
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(target=rows_strategy, source=rows_strategy)
+def test_upsert_matches_a_python_merge(spark, target, source):
+    t = spark.createDataFrame(target, "id int, v int")
+    s = spark.createDataFrame(source, "id int, v int")
+    merged = {**dict(target), **dict(source)}
+    got = {r["id"]: r["v"] for r in upsert(t, s, "id").collect()}
+    assert got == merged
