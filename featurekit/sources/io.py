@@ -36,10 +36,15 @@ def read_path(
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a catalog table by (qualified) name; a missing table is an error."""
-    if not spark.catalog.tableExists(name):
-        raise LookupError(f"table {name} does not exist")
-    return spark.table(name)
+    """Read a catalog table by (qualified) name; a missing table is an error.
+
+    Name parts match without regard to case, also in a session that resolves
+    identifiers case-sensitively (catalog names are stored in lower case).
+    """
+    for candidate in dict.fromkeys([name, name.lower()]):
+        if spark.catalog.tableExists(candidate):
+            return spark.table(candidate)
+    raise LookupError(f"table {name} does not exist")
 
 
 def write_path(
