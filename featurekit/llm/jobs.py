@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.llm import exact_dedup, mixing, sharding
+from featurekit.llm.jaccard_join import JaccardJoin
 from featurekit.llm.tables import materialize
 from featurekit.sources.tables import read_named
 
@@ -42,3 +43,8 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return queued.orderBy("finish", "doc_id").select(
         "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken"), "source", "finish"
     )
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to."""
+    return JaccardJoin().label(read_named(spark, base_dir, "documents"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from featurekit.sources.storage import new_folder
@@ -21,3 +25,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns that an operator is about to add under these names."""
     return df.drop(*names)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``column`` so that no key is split between two tables."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        keys = batch.column(column).to_numpy(zero_copy_only=False)
+        if held and keys[0] != last:
+            yield pa.Table.from_batches(held)
+            held = []
+        last = keys[-1]
+        cut = int(np.argmax(keys == last))
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
