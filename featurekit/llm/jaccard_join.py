@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -144,22 +145,34 @@ def _across(sketches: np.ndarray, sizes: np.ndarray, spread: float, labels: np.n
             yield at, other
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows ``key, node`` in that order, the distinct ones whose key has other nodes too."""
-    key, node, tied = np.zeros(0, np.int64), np.zeros(0, np.int64), False
-    for batch in batches:
-        key = np.r_[key, batch.column(0).to_numpy()]
-        node = np.r_[node, batch.column(1).to_numpy()]
-        fresh = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])]
-        key, node = key[fresh], node[fresh]
-        same = np.r_[tied, key[1:] == key[:-1]]
-        keep = same.copy()
-        keep[:-1] |= same[1:]
-        keep[-1:] = False
-        yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(node[keep])], names=["key", "node"])
-        key, node, tied = key[-1:], node[-1:], bool(same[-1:].any())
-    if tied:
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(node)], names=["key", "node"])
+def _shared_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ``key, node`` in that order, the distinct ones whose key has other nodes too.
+
+    Two similar sets share most of their keys. A group's key is therefore replaced
+    by a name of its members, and groups with the same members become one. A group
+    of more than GROUP_ROWS members keeps its key and is passed on as it comes.
+    """
+    key, node, passing = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            key = np.r_[key, batch.column(0).to_numpy()]
+            node = np.r_[node, batch.column(1).to_numpy()]
+            fresh = np.r_[True, (key[1:] != key[:-1]) | (node[1:] != node[:-1])][: len(key)]
+            key, node = key[fresh], node[fresh]
+        cut = len(key) if batch is None else int(np.searchsorted(key, key[-1])) if len(key) else 0
+        if cut:
+            heads = np.flatnonzero(np.r_[True, key[1:cut] != key[: cut - 1]])
+            counts = np.diff(np.r_[heads, cut])
+            names = mix(np.add.reduceat(mix(node[:cut].view(np.uint64)), heads) ^ counts.astype(np.uint64)).view(np.int64)
+            if passing:
+                names[0], counts[0], passing = key[0], counts[0] + 1, False
+            several = np.repeat(counts > 1, np.diff(np.r_[heads, cut]))
+            names = np.repeat(names, np.diff(np.r_[heads, cut]))
+            yield pa.RecordBatch.from_arrays([pa.array(names[several]), pa.array(node[:cut][several])], names=["key", "node"])
+            key, node = key[cut:], node[cut:]
+        if len(key) > GROUP_ROWS:
+            yield pa.RecordBatch.from_arrays([pa.array(key[:-1]), pa.array(node[:-1])], names=["key", "node"])
+            key, node, passing = key[-1:], node[-1:], True
 
 
 def _set_name(hashes: np.ndarray) -> int:
@@ -190,7 +203,8 @@ class JaccardJoin:
         nodes = nodes.agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.max("sketch").alias("sketch"))
 
         keys = texts.select("text").mapInArrow(self._keys, "key long, node long")
-        shared = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared_keys, keys.schema)
+        shared = keys.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_shared_groups, keys.schema)
+        shared = shared.distinct()
         members = materialize(self._in_blocks(materialize(shared, "keys")).join(nodes.drop("doc_id"), "node"), "members")
 
         pairs = materialize(self._pairs(members), "pairs")
@@ -199,9 +213,13 @@ class JaccardJoin:
         found = connected_components(links)
 
         # A pair that spans a group may have failed where another one holds. Test all others across such cuts.
-        labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        cut = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("l"), F.max("component").alias("h"))
-        rest = self._pairs(labelled.join(cut.where("n > 2 and l < h").select("key"), "key")).join(pairs, ["a", "b"], "left_anti")
+        labels = found.withColumnRenamed("node", "member")
+        labelled = members.select("key", "node").join(labels, F.col("node") == F.col("member"), "left")
+        component = F.coalesce("component", "node")
+        cut = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min(component).alias("l"), F.max(component).alias("h"))
+        open_groups = materialize(members.join(cut.where("n > 2 and l < h").select("key"), "key"), "members")
+        open_groups = open_groups.join(found, "node", "left").withColumn("component", component)
+        rest = self._pairs(open_groups).join(pairs, ["a", "b"], "left_anti")
         rest = materialize(rest, "pairs")
         if not rest.isEmpty():
             more = self._similar(rest, self._sets(texts, rest, nodes))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featurekit.llm import exact_dedup, mixing, sharding
 from featurekit.llm.jaccard_join import JaccardJoin
+from featurekit.llm.substring_dedup import SubstringDedup
 from featurekit.llm.tables import materialize
 from featurekit.sources.tables import read_named
 
@@ -48,3 +49,9 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the group of near copies it belongs to."""
     return JaccardJoin().label(read_named(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, how many words repeat earlier passages, and a digest of the rest."""
+    cleaned = SubstringDedup().clean(read_named(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
