@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import exact_dedup, mixing, sharding
+from featurekit.llm import exact_dedup, language_id, mixing, sharding, topk_search
 from featurekit.llm.jaccard_join import JaccardJoin
 from featurekit.llm.substring_dedup import SubstringDedup
 from featurekit.llm.tables import materialize
@@ -55,3 +55,18 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, how many words repeat earlier passages, and a digest of the rest."""
     cleaned = SubstringDedup().clean(read_named(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def detect_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_named(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.score(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    vectors = read_named(spark, base_dir, "embeddings")
+    return topk_search.top_k(vectors, F.col("vec_id") % 100 == 0)
