@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import exact_dedup, language_id, mixing, sharding, topk_search
+from featurekit.llm import exact_dedup, language_id, mixing, pieces, sharding, topk_search, toxicity
 from featurekit.llm.jaccard_join import JaccardJoin
 from featurekit.llm.substring_dedup import SubstringDedup
 from featurekit.llm.tables import materialize
@@ -70,3 +72,30 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth vector with all others."""
     vectors = read_named(spark, base_dir, "embeddings")
     return topk_search.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    docs = read_named(spark, base_dir, "documents").select("doc_id", "text")
+    labels = read_named(spark, base_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(docs.join(labels.where(~held_out), "doc_id"))
+    found = toxicity.score(docs, model)
+    toxic = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), toxic.alias("predicted"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three best segmentations of every document, and whether the best one spells its text again."""
+    model = piece_model()
+    docs = read_named(spark, base_dir, "documents").select("doc_id", "text")
+    crc = F.crc32(F.col("text").cast("binary"))
+    encoded = pieces.encode(docs.withColumn("text_crc32", crc), model, keep=("text_crc32",))
+    spelled = pieces.decode(encoded, model)
+    return spelled.select("doc_id", "ids", "score", "alternatives", crc.eqNullSafe(F.col("text_crc32")).alias("lossless"))

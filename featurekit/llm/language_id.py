@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurekit.llm.tables import materialize
 from featurekit.llm.words import slices
 
 #: Characters of an n-gram. Four 16-bit characters fill the 64-bit code that names it.
@@ -125,7 +126,7 @@ def train(docs: DataFrame, max_grams: int = 1_000_000, calibration_rows: int = 2
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     grams = docs.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
-    grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = materialize(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     table = grams.join(F.broadcast(totals), "lang").where(F.col("n") * max_grams >= F.col("total")).select("lang", "gram", "n").toArrow()
     models = {}

@@ -40,6 +40,8 @@ _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
 class _Powers:
@@ -80,14 +82,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of every text; a null text has none."""
+def words_of(texts: pa.Array, letters_only: bool = False) -> Words:
+    """The words of every text; a null text has none.
+
+    With ``letters_only`` a word is a run of ASCII letters and non-ASCII characters.
+    """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.zeros(0, dtype=np.uint8)
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
-    inside = _IS_WORD[data]
+    inside = (_IS_LETTER if letters_only else _IS_WORD)[data]
     # A word also begins where a text begins, and ends where a text ends.
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
