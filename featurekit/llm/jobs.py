@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from featurekit.llm import exact_dedup, language_id, mixing, pieces, sharding, topk_search, toxicity
 from featurekit.llm.jaccard_join import JaccardJoin
+from featurekit.llm.line_dedup import LineDedup
 from featurekit.llm.substring_dedup import SubstringDedup
 from featurekit.llm.tables import materialize
 from featurekit.sources.tables import read_named
@@ -99,3 +100,8 @@ def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     encoded = pieces.encode(docs.withColumn("text_crc32", crc), model, keep=("text_crc32",))
     spelled = pieces.decode(encoded, model)
     return spelled.select("doc_id", "ids", "score", "alternatives", crc.eqNullSafe(F.col("text_crc32")).alias("lossless"))
+
+
+def near_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier one."""
+    return LineDedup().clean(read_named(spark, base_dir, "documents"))
