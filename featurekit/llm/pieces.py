@@ -5,7 +5,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -16,10 +17,24 @@ from pyspark.sql import DataFrame
 from featurekit.llm.words import slices
 
 _MARK = "▁"  # stands for a blank inside pieces
-#: Pieces hold blanks only at their start and no line breaks, so a lattice falls apart at these bounds.
-_CHUNK = re.compile(r"\n| *[^ \n]+| +")
-#: Chunks whose segmentation a task remembers.
-_REMEMBERED = 200_000
+#: Chunks whose segmentation a task remembers at least, those used last.
+_REMEMBERED = 300_000
+
+
+def _chunks(pieces: Iterable[str]) -> re.Pattern[str]:
+    """A pattern that cuts texts where no piece reaches across, so each part can be segmented alone.
+
+    Pieces have blanks only at their start and no line breaks. In most vocabularies
+    no ASCII digit or mark follows a Latin letter either, which sets words apart
+    from the marks behind them.
+    """
+    letter, mark = r"[A-Za-zÀ-ÖØ-öø-ɏ]", r"[!-@\[-`{-~]"
+    mixed = re.compile(letter + mark)
+    if any(mixed.search(piece) for piece in pieces):
+        return re.compile(r"\n| *[^ \n]+| +")
+    word = rf" *{letter}+(?={mark}|[ \n]|\Z)"
+    other = rf" *[^ \n]+?(?:(?<={letter})(?={mark})|(?=[ \n])|\Z)"
+    return re.compile(rf"{word}|{other}|\n| +")
 
 
 class PieceLattice:
@@ -39,7 +54,9 @@ class PieceLattice:
         if all(s == int(s) for s in scores.values()):
             scores = {i: -math.log(rank + 2) for rank, i in enumerate(normal)}
         self.pieces = {processor.id_to_piece(i).replace(_MARK, " "): (scores[i], i) for i in normal}
-        self.starts = {piece[:k] for piece in self.pieces for k in range(1, len(piece) + 1)}
+        # Each beginning of a piece; those that are pieces themselves with score and id.
+        self.known = {piece[:k]: None for piece in self.pieces for k in range(1, len(piece) + 1)} | self.pieces
+        self.chunk = _chunks(self.pieces)
         self.bytes = {int(processor.id_to_piece(i)[3:5], 16): i for i in range(size) if processor.is_byte(i)}
         self.byte_score = min(s for s, _ in self.pieces.values()) - 1.0
         self.spelling = [b""] * size
@@ -48,51 +65,75 @@ class PieceLattice:
         for value, i in self.bytes.items():
             self.spelling[i] = bytes([value])
         self._best: dict[str, tuple[bytes, float, float]] = {}
+        self._older: dict[str, tuple[bytes, float, float]] = {}
 
     def _edges(self, chunk: str, start: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """``(end, score, ids)`` of all pieces that begin at ``start``."""
         single = False
         for end in range(start + 1, len(chunk) + 1):
-            part = chunk[start:end]
-            if part not in self.starts:
+            found = self.known.get(chunk[start:end], False)
+            if found is False:
                 break
-            if part in self.pieces:
-                score, number = self.pieces[part]
+            if found:
                 single |= end == start + 1
-                yield end, score, (number,)
+                yield end, found[0], (found[1],)
         if not single:
             spelled = chunk[start].encode("utf-8", "surrogatepass")
             yield start + 1, self.byte_score * len(spelled), tuple(self.bytes[b] for b in spelled)
 
-    def _forward(self, chunk: str) -> tuple[list[float], list[float], list[tuple[int, tuple[int, ...]] | None]]:
-        """Viterbi: the best score up to each place, the next best one into it, and the best one's last edge."""
-        best, second = [-math.inf] * (len(chunk) + 1), [-math.inf] * (len(chunk) + 1)
-        last: list[tuple[int, tuple[int, ...]] | None] = [None] * (len(chunk) + 1)
+    def _forward(self, chunk: str) -> tuple[list[float], list[float], list[tuple[int, int | None]]]:
+        """Viterbi: the best score up to each place, the next best one into it, and the best one's last edge.
+
+        An edge is its start and its piece's id, or None for a character spelled as bytes.
+        """
+        size, known = len(chunk), self.known
+        best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
+        last: list[tuple[int, int | None]] = [(0, None)] * (size + 1)
         best[0] = 0.0
-        for start in range(len(chunk)):
-            for end, score, ids in self._edges(chunk, start):
-                total = best[start] + score
+        for start in range(size):
+            behind, end = best[start], start + 1
+            found = known.get(chunk[start], False)
+            if not found:
+                total = behind + self.byte_score * len(chunk[start].encode("utf-8", "surrogatepass"))
                 if total > best[end]:
-                    best[end], second[end], last[end] = total, best[end], (start, ids)
+                    best[end], second[end], last[end] = total, best[end], (start, None)
                 elif total > second[end]:
                     second[end] = total
+            while found is not False:
+                if found:
+                    total = behind + found[0]
+                    if total > best[end]:
+                        best[end], second[end], last[end] = total, best[end], (start, found[1])
+                    elif total > second[end]:
+                        second[end] = total
+                end += 1
+                if end > size:
+                    break
+                found = known.get(chunk[start:end], False)
         return best, second, last
 
     def best(self, chunk: str) -> tuple[bytes, float, float]:
         """The best segmentation's ids (32-bit), its score, and how much the next one loses against it."""
         found = self._best.get(chunk)
+        if found is not None:
+            return found
+        found = self._older.get(chunk)
         if found is None:
             best, second, last = self._forward(chunk)
             at, parts, gap = len(chunk), [], math.inf
             while at:
                 gap = min(gap, best[at] - second[at])
-                at, ids = last[at]
-                parts.append(ids)
-            flat = [i for ids in reversed(parts) for i in ids]
-            found = (np.array(flat, dtype=np.int32).tobytes(), best[-1], gap)
-            if len(self._best) >= _REMEMBERED:
-                self._best.clear()
-            self._best[chunk] = found
+                start, piece = last[at]
+                if piece is None:
+                    parts += [self.bytes[b] for b in reversed(chunk[start].encode("utf-8", "surrogatepass"))]
+                else:
+                    parts.append(piece)
+                at = start
+            parts.reverse()
+            found = (array("i", parts).tobytes(), best[-1], gap)
+        if len(self._best) >= _REMEMBERED:
+            self._older, self._best = self._best, {}
+        self._best[chunk] = found
         return found
 
     def n_best(self, chunk: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
@@ -127,7 +168,7 @@ class PieceLattice:
         ``start`` to ``stop`` of the best one. Only the chunks that lose least by a
         change can differ in the n best, so only they are searched.
         """
-        chunks = _CHUNK.findall(" " + text) if text else []
+        chunks = self.chunk.findall(" " + text) if text else []
         parts = [self.best(chunk) for chunk in chunks]
         ids, score = b"".join([p[0] for p in parts]), math.fsum(p[1] for p in parts)
         if n < 2 or not parts:
