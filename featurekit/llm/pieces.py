@@ -66,6 +66,7 @@ class PieceLattice:
             self.spelling[i] = bytes([value])
         self._best: dict[str, tuple[bytes, float, float]] = {}
         self._older: dict[str, tuple[bytes, float, float]] = {}
+        self._lists: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
 
     def _edges(self, chunk: str, start: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
         """``(end, score, ids)`` of all pieces that begin at ``start``."""
@@ -143,6 +144,8 @@ class PieceLattice:
         of a place is exactly what the rest of a path can still gain there, so
         complete paths leave the queue in order of their scores.
         """
+        if (chunk, n) in self._lists:
+            return self._lists[chunk, n]
         best, _, _ = self._forward(chunk)
         into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(chunk) + 1)]
         for start in range(len(chunk)):
@@ -159,6 +162,9 @@ class PieceLattice:
             for start, score, ids in into[at]:
                 gained = behind + score
                 heapq.heappush(queue, (-(best[start] + gained), next(order), start, gained, (ids, *path)))
+        if len(self._lists) >= _REMEMBERED // 10:
+            self._lists.clear()
+        self._lists[chunk, n] = found
         return found
 
     def encode(self, text: str, n: int = 1) -> tuple[bytes, float, list[tuple[float, int, int, list[int]]]]:

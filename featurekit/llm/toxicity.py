@@ -172,10 +172,10 @@ def train(labelled: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
         (np.frombuffer(words, dtype=np.int32).reshape(-1, len(_PREFIXES)), toxic)
         for words, toxic in zip(table.column("words").to_pylist(), table.column("toxic").to_pylist(), strict=True)
     ]
-    model.fit([row for i, row in enumerate(rows) if i % 5])
+    held = np.random.default_rng(11).permutation(len(rows)) % 5 == 0
+    model.fit([row for row, out in zip(rows, held.tolist(), strict=True) if not out])
     levels = np.array([model.logits(numbers, np.array([0, len(numbers)]))[0] for numbers, _ in rows])
     toxic, group = np.array([label for _, label in rows]) == 1, table.column("lang_group").to_numpy()
-    held = np.arange(len(rows)) % 5 == 0
     common = _cut(levels[held], toxic[held]) if toxic[held].sum() >= 5 else _cut(levels, toxic)
     for number in range(len(model.cuts)):
         own = group == number
