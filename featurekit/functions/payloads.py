@@ -72,12 +72,16 @@ def _bad_item(item_type: str):
 def payload_errors(payload: Column, contract: list[tuple[str, str]]) -> Column:
     """Errors of a JSON payload text against ``[(feature, item_type), ...]``.
 
-    ``['malformed']`` when the text is not a JSON object; otherwise, in
-    contract order, ``missing:f``, ``not_array:f`` (null included) or
+    ``['malformed']`` when the text is not exactly one JSON object (an object
+    with a repeated key is not one); otherwise, in contract order, ``missing:f``, ``not_array:f`` (null included) or
     ``bad_item:f``. Extra keys and unequal lengths pass.
     """
     v = F.try_parse_json(payload)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    # The parser stops after the first value. Text behind it breaks one of these frames.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
+    alone = (F.size(listed) == 1) & named.isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<") & alone, F.lit(False))
     per_feature = []
     for name, item_type in contract:
         path = "$." + name

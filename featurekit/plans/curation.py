@@ -56,8 +56,9 @@ def clean_epoch_rows(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split curated rows into rows fit for a feature table and quarantined rows.
 
     Exact repeated rows count once. Rows with a null location_id, and all rows
-    of a location_id that has two or more distinct rows, are quarantined with a
-    reason ('null_key' or 'repeated_key').
+    of a location_id that has two or more distinct rows in one epoch, are
+    quarantined with a reason ('null_key' or 'repeated_key'). Each epoch is
+    judged on its own, so the rows may span several.
 
     The clean rows need no join: after de-duplication, one aggregation per key
     keeps the key's only row when it has exactly one. Both steps combine rows
@@ -65,7 +66,7 @@ def clean_epoch_rows(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine joins back, and only the few repeated keys.
     """
     distinct_rows = curated.dropDuplicates()
-    per_key = distinct_rows.groupBy("location_id").agg(
+    per_key = distinct_rows.groupBy("epoch_id", "location_id").agg(
         F.count(F.lit(1)).alias("__n"),
         F.max(F.struct(*curated.columns)).alias("__row"),
     )
@@ -73,13 +74,13 @@ def clean_epoch_rows(curated: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.col("__row")[c].alias(c) for c in curated.columns]
     )
     repeated = per_key.where(F.col("location_id").isNotNull() & (F.col("__n") > 1)).select(
-        "location_id"
+        "epoch_id", "location_id"
     )
     bad = (
         distinct_rows.where(F.col("location_id").isNull())
         .withColumn("reason", F.lit("null_key"))
         .unionByName(
-            distinct_rows.join(repeated, "location_id", "left_semi").withColumn(
+            distinct_rows.join(repeated, ["epoch_id", "location_id"], "left_semi").select(*curated.columns).withColumn(
                 "reason", F.lit("repeated_key")
             )
         )

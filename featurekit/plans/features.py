@@ -9,11 +9,12 @@ from featurekit.plans.curation import clean_epoch_rows, curate_locations
 from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations, raw_locations
 from featurekit.plans.sales import customer_features, raw_order_sales
 from featurekit.sources.feature_tables import create_feature_table, merge_features
-from featurekit.sources.io import overwrite_table
+from featurekit.sources.io import overwrite_table, quote_ident
 from featurekit.sources.storage import new_folder, new_name
 
 LOCATION_KEY = "location_id"
 LOCATION_DESCRIPTION = "Curated location attributes, one row per location_id"
+EPOCH_PROPERTY = "featurekit.applied_epoch"
 CUSTOMER_KEY = "customer_id"
 CUSTOMER_DESCRIPTION = "Order features per loyalty customer, one row per customer_id"
 
@@ -65,29 +66,43 @@ def refresh_locations(
 ) -> DataFrame:
     """Run ingestion per delivery epoch, ascending, and keep the feature table current.
 
-    Every run replaces the curated table with that epoch's curated rows,
-    appends its null and repeated keys to the quarantine folder with a reason,
-    then creates the feature table (first run) or upserts into it. A run that
-    fails leaves the published feature table as it was; rerunning the last
-    epoch changes nothing. The epoch list is the distinct epoch_id values, a
-    handful of rows.
+    Every run replaces the curated table with that epoch's curated rows, writes
+    its null and repeated keys with a reason to the epoch's own folder of the
+    quarantine, then creates the feature table (first run) or upserts into it.
+    The table records the epochs it includes, and a rerun starts after the last
+    of them: readers never see older values return. A run that fails leaves the
+    published feature table as it was. The epoch list is the distinct epoch_id
+    values, a handful of rows.
     """
-    epochs = sorted(r[0] for r in raw.select("epoch_id").distinct().collect())
-    for epoch in epochs:
+    done = applied_epoch(spark, feature_name)
+    pending = raw if done is None else raw.where(F.col("epoch_id") > done)
+    for epoch in sorted(r[0] for r in pending.select("epoch_id").distinct().collect()):
         curated_run = curate_locations(raw.where(F.col("epoch_id") == epoch))
         overwrite_table(curated_run, curated_name, database_location)
         good, bad = clean_epoch_rows(spark.table(curated_name))
+        bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
         # The clean rows feed the key check and the write; keep them once.
         good = good.persist()
-        bad.write.mode("append").parquet(quarantine_path)
-        if spark.catalog.tableExists(feature_name):
-            merge_features(good, feature_name)
-        else:
-            create_feature_table(good, feature_name, LOCATION_KEY, feature_path, LOCATION_DESCRIPTION)
-        good.unpersist()
+        try:
+            if spark.catalog.tableExists(feature_name):
+                merge_features(good, feature_name)
+            else:
+                create_feature_table(good, feature_name, LOCATION_KEY, feature_path, LOCATION_DESCRIPTION)
+        finally:
+            good.unpersist()
+        spark.sql(f"ALTER TABLE {quote_ident(feature_name)} SET TBLPROPERTIES ('{EPOCH_PROPERTY}' = '{epoch}')")
     return spark.table(feature_name)
 
 
+def applied_epoch(spark: SparkSession, feature_name: str) -> int | None:
+    """The newest delivery epoch that a feature table includes, if any."""
+    if not spark.catalog.tableExists(feature_name):
+        return None
+    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(feature_name)}").collect()
+    value = {r["key"]: r["value"] for r in rows}.get(EPOCH_PROPERTY)
+    return int(value) if value else None
+
+
 # --------------------------------------------------------------------- jobs
 
 

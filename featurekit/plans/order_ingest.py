@@ -28,7 +28,7 @@ from featurekit.functions.text import trim_upper
 from featurekit.plans.sales import CURRENT_LINES_SQL, LINE_KEY, current_lines, raw_order_sales
 from featurekit.sources.io import ensure_database, quote_ident, quote_literal
 from featurekit.sources.storage import new_folder, new_name
-from featurekit.sources.tables import ORDER_SALES_SCHEMA
+from featurekit.sources.tables import ORDER_SALES_SCHEMA, check_stored_schema
 from featurekit.sources.versioned import point_partitions
 
 NORMALISED_CODES = ["currency", "sales_channel", "order_status"]
@@ -76,15 +76,17 @@ def load_order_lines(
     up_to=None,
     database_location: str | None = None,
     grain: str = "month",
+    replace: bool = False,
 ) -> DataFrame:
     """One incremental run: rows above the committed mark, up to ``up_to``
     (default: the newest present), merged into the curated and quarantine
     tables, which are partitioned by order period of ``grain``. Returns the
-    curated table. With no new rows nothing is written.
+    curated table. With no new rows nothing is written. With ``replace`` the
+    run takes all rows of ``source``, and they replace both tables' contents.
     """
     if "." in curated_table:
         ensure_database(spark, curated_table.split(".")[-2], database_location)
-    mark = committed_mark(spark, curated_table)
+    mark = None if replace else committed_mark(spark, curated_table)
     batch = source
     if mark is not None:
         # A plain comparison with a constant, so Parquet skips row groups below the mark.
@@ -92,13 +94,16 @@ def load_order_lines(
     if up_to is not None:
         batch = batch.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp"))
     newest = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    if newest is None:
+    if newest is None and not replace:
         return _curated(spark, curated_table)
     curated_schema = _table_schema(CURATED_SCHEMA)
     quarantine_schema = _table_schema(QUARANTINE_SCHEMA)
     incoming = classify_lines(current_lines(batch), grain)
     staged = incoming
-    if spark.catalog.tableExists(curated_table):
+    if replace and spark.catalog.tableExists(curated_table):
+        stored = spark.table(curated_table).select(PART).union(spark.table(quarantine_table).select(PART))
+        periods = [r[0] for r in stored.union(incoming.select(PART)).distinct().collect()]
+    elif spark.catalog.tableExists(curated_table):
         stored = spark.table(curated_table).withColumn("reason", F.lit(None).cast("string")).unionByName(
             spark.table(quarantine_table)
         )
@@ -126,7 +131,7 @@ def load_order_lines(
     )
     spark.sql(
         f"ALTER TABLE {quote_ident(curated_table)} SET TBLPROPERTIES "
-        f"({quote_literal(MARK_PROPERTY)} = {quote_literal(str(newest))})"
+        f"({quote_literal(MARK_PROPERTY)} = {quote_literal(str(newest or 0))})"
     )
     return _curated(spark, curated_table)
 
@@ -150,12 +155,15 @@ def _tables(spark: SparkSession) -> tuple[str, str, str, str]:
 
 
 def ingest_order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read order lines with the declared schema and publish the curated table.
+    """Read order lines with the declared schema and replace the curated table.
 
-    A file whose column types disagree with the declared schema fails the read.
+    A file with a missing, renamed or retyped column fails the job before
+    anything is written.
     """
+    check_stored_schema(spark, base_dir, "order_sales", ORDER_SALES_SCHEMA)
     curated, quarantine, folder, db_path = _tables(spark)
-    return load_order_lines(spark, raw_order_sales(spark, base_dir), curated, quarantine, folder, None, db_path)
+    source = raw_order_sales(spark, base_dir)
+    return load_order_lines(spark, source, curated, quarantine, folder, None, db_path, replace=True)
 
 
 def incremental_order_sales_load(spark: SparkSession, base_dir: str, runs: int = 4) -> DataFrame:

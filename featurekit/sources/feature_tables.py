@@ -177,6 +177,22 @@ def merge_features(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def replace_keys(touched: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Give the keys in ``touched`` exactly the given ``rows`` in feature table ``name``.
+
+    Touched keys without a row leave the table; all others keep theirs. The new
+    version is published like that of ``merge_features``.
+    """
+    spark = rows.sparkSession
+    keys = table_keys(spark, name)
+    target = spark.table(name)
+    merged = target.join(touched.select(*keys), keys, "left_anti").select(*target.columns).unionByName(rows)
+    version = _new_version(_properties(spark, name)[BASE_PROPERTY])
+    merged.write.mode("errorifexists").parquet(version)
+    point_table(spark, name, version)
+    return spark.table(name)
+
+
 def table_description(spark: SparkSession, name: str) -> str | None:
     """The description stored with a table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").collect()

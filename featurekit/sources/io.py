@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from featurekit.sources.storage import new_folder
+
 
 def quote_ident(name: str) -> str:
     """Quote a possibly qualified identifier for use in SQL DDL."""
@@ -72,14 +74,21 @@ def overwrite_table(
     """Replace the contents of table ``name`` with ``df``.
 
     The table's database is created at ``database_location`` when absent. The
-    frame must not read the table it replaces; publish such results with a
-    new folder instead (see the feature-table module).
+    rows are written to a new folder, and the table is pointed there once they
+    are complete: a failed write leaves the old contents in place.
     """
     spark = df.sparkSession
     parts = name.split(".")
     if len(parts) >= 2:
         ensure_database(spark, parts[-2], database_location)
-    df.write.format(format).mode("overwrite").saveAsTable(name)
+    path = new_folder(spark, f"tables/{parts[-1]}")
+    df.write.format(format).save(path)
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {quote_literal(path)}")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
+        spark.catalog.createTable(name, path=path, source=format, schema=df.schema)
     return name
 
 

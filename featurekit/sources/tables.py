@@ -21,6 +21,19 @@ def read_named(
     return reader.parquet(table_path(base_dir, name))
 
 
+def check_stored_schema(spark: SparkSession, base_dir: str, name: str, schema: StructType | str) -> None:
+    """Fail unless the stored table has every declared column with its declared type."""
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    stored = {f.name: f.dataType.simpleString() for f in read_named(spark, base_dir, name).schema}
+    wrong = {
+        f.name: (f.dataType.simpleString(), stored.get(f.name, "missing"))
+        for f in declared
+        if stored.get(f.name) != f.dataType.simpleString()
+    }
+    if wrong:
+        raise ValueError(f"{name} differs from its declared schema (declared, stored): {wrong}")
+
+
 # Declared schemas of the raw feeds, in stored column order.
 LOCATIONS_SCHEMA = (
     "record_id string, gdp_processed_timestamp string, gdp_last_processed_by string, "

@@ -78,10 +78,12 @@ def point_partitions(
     one ``column=value`` folder each. Each touched partition is pointed there,
     or dropped when it has no folder; untouched partitions keep theirs, so the
     work is proportional to what changed. The table is created (partitioned
-    by ``column``, over an empty folder below ``base``) when absent. The
-    switch is two catalog statements (drop the old partitions, add the new
-    ones), so it is not atomic: jobs that use it redo a stopped run from its
-    input and converge on the same table.
+    by ``column``, over an empty folder below ``base``) when absent.
+
+    Partitions switch one by one: existing ones are repointed, new ones added,
+    emptied ones dropped last. At no moment is a row missing from the table that
+    the old and the new contents both hold, so a job that is stopped in between
+    can redo its work from the table and its input.
     """
     table = quote_ident(name)
     if not spark.catalog.tableExists(name):
@@ -97,17 +99,15 @@ def point_partitions(
         written = set()
     existing = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     values = sorted({str(v) for v in touched})
-    dropped = [v for v in values if v in existing]
-    added = [v for v in values if v in written]
-    if dropped:
-        specs = ", ".join(f"PARTITION ({_partition_spec(column, v)})" for v in dropped)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    if added:
-        specs = " ".join(
-            f"PARTITION ({_partition_spec(column, v)}) LOCATION {quote_literal(f'{root}/{column}={v}')}"
-            for v in added
-        )
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    for value in sorted(set(values) & written):
+        spec = f"PARTITION ({_partition_spec(column, value)})"
+        folder = quote_literal(f"{root}/{column}={value}")
+        if value in existing:
+            spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION {folder}")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION {folder}")
+    for value in sorted((set(values) & existing) - written):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_partition_spec(column, value)})")
     spark.catalog.refreshTable(name)
 
 

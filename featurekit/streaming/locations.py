@@ -1,4 +1,4 @@
-"""Location deliveries as a stream: curated appends and per-epoch upserts."""
+"""Location deliveries as a stream: curated appends and a maintained feature table."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from featurekit.plans.curation import CURATED_COLUMNS, clean_epoch_rows, curate_locations
 from featurekit.plans.features import LOCATION_DESCRIPTION, LOCATION_KEY
-from featurekit.sources.feature_tables import create_feature_table, merge_features
+from featurekit.sources.feature_tables import create_feature_table, replace_keys
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import LOCATIONS_SCHEMA
 from featurekit.streaming.common import read_stream, run_available
@@ -36,15 +36,15 @@ def ingest_location_stream(
 
 
 class EpochUpserter:
-    """Applies delivery epochs to a location feature table, each exactly once.
-
-    Arriving rows are staged per micro-batch and epoch. An epoch is applied
-    when a later epoch has arrived, or when the source is drained; epochs are
-    applied in ascending order with the quarantine and upsert rules of the
-    batch refresh. Applied epochs are recorded in a ledger after their upsert
-    is published; re-applying an epoch after a stop in between is harmless,
-    because an upsert of the same rows changes nothing. Rows that arrive for
-    an epoch after it was applied are quarantined with reason 'late_epoch'.
+    """Keeps a location feature table current from deliveries in any order.
+
+    Arriving rows are staged per micro-batch. Once the available input is
+    drained, the locations that it touched are derived again from all rows
+    staged for them: a location has the row of the newest epoch that holds
+    exactly one distinct row for it, and no row if there is none. The result is
+    that of the batch refresh over the same rows, however files and micro-batches
+    split the epochs. The last batch included is recorded after the table is
+    published, so work that was stopped is done again.
     """
 
     def __init__(self, spark: SparkSession, feature_name: str, folder: str):
@@ -54,64 +54,45 @@ class EpochUpserter:
 
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").partitionBy("epoch_id").parquet(f"{self.folder}/pending/batch={batch_id}")
-        self.apply_ready(final=False)
+        batch.write.mode("overwrite").parquet(f"{self.folder}/pending/batch={batch_id}")
 
     def _staged(self) -> DataFrame:
         curated = curate_locations(self.spark.createDataFrame([], LOCATIONS_SCHEMA)).schema
         schema = StructType([*curated.fields, StructField("batch", LongType())])
         return self.spark.read.schema(schema).parquet(f"{self.folder}/pending")
 
-    def _ledger(self) -> dict[int, int]:
-        """Applied epochs with the last micro-batch they included."""
+    def _last_applied(self) -> int:
+        """The newest micro-batch that the table includes, or -1."""
         try:
-            ledger = self.spark.read.schema("epoch_id bigint, last_batch bigint, at bigint").parquet(
-                f"{self.folder}/ledger"
-            )
-            return {r[0]: r[1] for r in ledger.select("epoch_id", "last_batch").collect()}
-        except AnalysisException:  # no epoch applied yet
-            return {}
+            ledger = self.spark.read.schema("rows bigint, batch bigint").parquet(f"{self.folder}/ledger")
+            return ledger.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
+        except AnalysisException:  # nothing applied yet
+            return -1
 
-    def apply_ready(self, final: bool) -> None:
+    def apply(self) -> None:
+        """Bring the table and the quarantine up to all staged rows."""
         try:
             staged = self._staged()
-            batches = {r[0]: r[1] for r in staged.groupBy("epoch_id").agg(F.max("batch")).collect()}
         except AnalysisException:  # nothing staged yet
             return
-        applied = self._ledger()
-        self._quarantine_late(staged, applied)
-        epochs = sorted(batches)
-        last = max(epochs, default=None)
-        pending = staged.select(*CURATED_COLUMNS)
-        for epoch in epochs:
-            if epoch in applied or (not final and epoch == last):
-                continue
-            good, bad = clean_epoch_rows(pending.where(F.col("epoch_id") == epoch))
-            good = good.persist()
-            bad.write.mode("overwrite").parquet(f"{self.folder}/quarantine/epoch_id={epoch}")
-            if self.spark.catalog.tableExists(self.feature_name):
-                merge_features(good, self.feature_name)
-            else:
-                create_feature_table(
-                    good, self.feature_name, LOCATION_KEY, f"{self.folder}/features", LOCATION_DESCRIPTION
-                )
-            good.unpersist()
-            self.spark.createDataFrame([(epoch, batches[epoch])], "epoch_id bigint, last_batch bigint").write.mode(
-                "overwrite"
-            ).parquet(f"{self.folder}/ledger/at={epoch}")
-
-    def _quarantine_late(self, staged: DataFrame, applied: dict[int, int]) -> None:
-        if not applied:
+        fresh = staged.where(F.col("batch") > self._last_applied())
+        newest, rows = fresh.agg(F.max("batch"), F.count("*")).first()
+        if newest is None:
             return
-        marks = self.spark.createDataFrame(list(applied.items()), "epoch_id bigint, last_batch bigint")
-        late = (
-            staged.join(F.broadcast(marks), "epoch_id")
-            .where(F.col("batch") > F.col("last_batch"))
-            .select(*CURATED_COLUMNS)
-            .withColumn("reason", F.lit("late_epoch"))
-        )
-        # Rewritten whole each time from the staged rows, so replays are harmless.
-        late.write.mode("overwrite").parquet(f"{self.folder}/quarantine_late")
+        touched = fresh.where("location_id is not null").select("location_id").distinct()
+        known = staged.join(touched, "location_id", "left_semi").select(*CURATED_COLUMNS)
+        good, _ = clean_epoch_rows(known)
+        current = good.groupBy("location_id").agg(F.max_by(F.struct(*CURATED_COLUMNS), "epoch_id").alias("row")).select("row.*")
+        if self.spark.catalog.tableExists(self.feature_name):
+            replace_keys(touched, current, self.feature_name)
+        else:
+            create_feature_table(
+                current, self.feature_name, LOCATION_KEY, f"{self.folder}/features", LOCATION_DESCRIPTION
+            )
+        _, bad = clean_epoch_rows(staged.select(*CURATED_COLUMNS))
+        bad.write.mode("overwrite").parquet(f"{self.folder}/quarantine")
+        ledger = self.spark.createDataFrame([(rows,)], "rows bigint")
+        ledger.write.mode("overwrite").parquet(f"{self.folder}/ledger/batch={newest}")
 
 
 def upsert_location_stream(
@@ -123,11 +104,11 @@ def upsert_location_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep ``feature_name`` current from the location stream, one upsert per epoch."""
+    """Keep ``feature_name`` current from the location stream, one new version per run."""
     upserter = EpochUpserter(spark, feature_name, folder)
     stream = curate_locations(read_stream(spark, source_dir, LOCATIONS_SCHEMA, file_glob, max_files_per_trigger))
     run_available(stream.writeStream.foreachBatch(upserter.stage), checkpoint)
-    upserter.apply_ready(final=True)
+    upserter.apply()
     return spark.table(feature_name)
 
 

@@ -82,7 +82,7 @@ class DailyTotalsMaintainer:
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        state = read_or_empty(spark, self.state_name, LINE_STATE_SCHEMA).select(*_STATE_COLUMNS)
+        state = read_or_empty(spark, self.state_name, _STATE_TABLE)
         incoming = _line_versions(batch).persist()
         keys = incoming.select(*LINE_KEY)
         previous = state.select(*LINE_KEY, "sales_date").join(keys, LINE_KEY, "left_semi")
@@ -95,7 +95,7 @@ class DailyTotalsMaintainer:
                 .collect()
             }
         )
-        touched_state = state.where(self._period("sales_date").isin(periods))
+        touched_state = state.where(F.col(PART).isin(periods)).select(*_STATE_COLUMNS)
         winners = latest_by_key(
             touched_state.join(keys, LINE_KEY, "left_semi").unionByName(incoming), LINE_KEY, "loaded_at"
         )

@@ -131,23 +131,37 @@ def test_hourly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
     assert got == {("2025-01-01 10:00:00", 1), ("2025-01-03 10:00:00", 1)}
 
 
-def test_rows_for_an_applied_epoch_are_quarantined_as_late(spark, tmp_path):
-    paths = _split(spark, "locations", "epoch_id", 3, str(tmp_path))
+def test_location_upsert_stream_takes_mixed_epochs_in_any_order(spark, tmp_path):
+    paths = _split(spark, "locations", "location_number", 3, str(tmp_path))[::-1]
     inbox, folder, ck = str(tmp_path / "in"), str(tmp_path / "work"), str(tmp_path / "ck")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS fk_late_test LOCATION '{tmp_path}/wh'")
-    _arrive(paths, inbox, 3)
-    before = SL.upsert_location_stream(spark, inbox, "fk_late_test.locs", folder, ck).collect()
-    # Re-deliver the first file's rows under a new name: every one of them is late now.
-    first = spark.read.parquet(paths[0])
-    first.coalesce(1).write.parquet(str(tmp_path / "again"))
-    _arrive([str(tmp_path / "again")], str(tmp_path / "in2"), 1)
-    for name in os.listdir(str(tmp_path / "in2")):
-        os.link(os.path.join(str(tmp_path / "in2"), name), os.path.join(inbox, "late-" + name))
-    after = SL.upsert_location_stream(spark, inbox, "fk_late_test.locs", folder, ck)
-    assert sorted(map(tuple, after.collect()), key=repr) == sorted(map(tuple, before), key=repr)
-    late = spark.read.parquet(os.path.join(folder, "quarantine_late"))
-    assert late.count() == first.count()
-    assert {r[0] for r in late.select("reason").distinct().collect()} == {"late_epoch"}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS fk_mixed_test LOCATION '{tmp_path}/wh'")
+    assert spark.read.parquet(paths[0]).select("epoch_id").distinct().count() > 1
+    for arrived in (1, 3, 3):
+        _arrive(paths, inbox, arrived)
+        out = SL.upsert_location_stream(spark, inbox, "fk_mixed_test.locs", folder, ck, max_files_per_trigger=1)
+    assert_matches_sql(out, data_dir("odd"), FT.REFRESH_LOCATION_FEATURES_SQL)
+    reasons = spark.read.parquet(os.path.join(folder, "quarantine")).select("reason").distinct().collect()
+    assert {r[0] for r in reasons} == {"null_key", "repeated_key"}
+
+
+def test_a_later_repeat_takes_a_location_back(spark, tmp_path):
+    """A second, different row for the newest epoch makes the one before it count again."""
+    raw = spark.read.parquet(os.path.join(data_dir("odd"), "locations.parquet"))
+    one = raw.where("location_id is not null and epoch_id = 1").dropDuplicates(["location_id"]).limit(1).cache()
+    again = one.withColumn("epoch_id", F.lit(2).cast("long"))
+    other = again.withColumn("record_id", F.lit("r-other"))
+    paths = []
+    for i, rows in enumerate((one.union(again), other)):
+        paths.append(str(tmp_path / f"staging-{i}"))
+        rows.coalesce(1).write.parquet(paths[-1])
+    inbox, folder, ck = str(tmp_path / "in"), str(tmp_path / "work"), str(tmp_path / "ck")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS fk_back_test LOCATION '{tmp_path}/wh'")
+    epochs = []
+    for arrived in (1, 2):
+        _arrive(paths, inbox, arrived)
+        out = SL.upsert_location_stream(spark, inbox, "fk_back_test.locs", folder, ck)
+        epochs.append([r["epoch_id"] for r in out.collect()])
+    assert epochs == [[2], [1]]
 
 
 def test_daily_totals_stream_with_daily_partitions(spark, tmp_path):
