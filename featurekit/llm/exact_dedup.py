@@ -14,7 +14,10 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def fold_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and everything else as it is; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    text = F.coalesce(text, F.lit(""))
+    # In pure ASCII the quick built-in does the same.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
 
 
 def label_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:

@@ -11,7 +11,7 @@ from featurekit.llm.tables import without
 from featurekit.llm.words import WORD_PATTERN
 
 #: Rows that one task orders, on average.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 4_000
 
 
 def count_words(text: Column) -> Column:
