@@ -11,6 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
@@ -64,6 +65,9 @@ class PieceLattice:
             self.spelling[i] = piece.encode()
         for value, i in self.bytes.items():
             self.spelling[i] = bytes([value])
+        self._letters = np.frombuffer(b"".join(self.spelling), dtype=np.uint8)
+        self._lengths = np.array([len(s) for s in self.spelling])
+        self._begins = np.cumsum(self._lengths) - self._lengths
         self._best: dict[str, tuple[bytes, float, float]] = {}
         self._older: dict[str, tuple[bytes, float, float]] = {}
         self._lists: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
@@ -196,6 +200,21 @@ class PieceLattice:
             others.append((score - loss, int(places[low]), int(places[high + 1]), new))
         return ids, score, others
 
+    def decode_all(self, ids: pa.Array) -> pa.Array:
+        """The texts of many lists of ids at once; a null list gives a null text."""
+        numbers, sizes = ids.flatten().to_numpy(), pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        lengths = self._lengths[numbers]
+        ends = np.cumsum(lengths)
+        taken = np.repeat(self._begins[numbers] - (ends - lengths), lengths) + np.arange(lengths.sum())
+        bounds = np.r_[0, ends][np.r_[0, np.cumsum(sizes)]]
+        # The blank before each text was added by encoding.
+        spelled = np.delete(self._letters[taken], bounds[:-1][sizes > 0])
+        bounds = bounds - np.r_[0, np.cumsum(sizes > 0)]
+        texts = pa.Array.from_buffers(
+            pa.large_binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(spelled)]
+        )
+        return pc.if_else(ids.is_valid(), texts, None).cast(pa.string())
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
         return b"".join([self.spelling[i] for i in ids])[1:].decode("utf-8", "replace")
@@ -245,8 +264,7 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = [None if ids is None else lattice.decode(ids) for ids in part.column("ids").to_pylist()]
-                yield part.append_column("text", pa.array(texts, pa.string()))
+                yield part.append_column("text", lattice.decode_all(part.column("ids")))
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(spell, f"{fields}, text string")
