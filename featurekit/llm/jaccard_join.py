@@ -6,7 +6,8 @@ as many bits as the sets differ in shingles. For a Jaccard index of at least t,
 sets of sizes a and b differ in at most (a + b)(1 - t)/(1 + t) shingles. Cut into
 more parts than that, two such sketches must agree in some part: joining on the
 parts finds every pair. Narrow sketches then discard most pairs that agree by
-chance, and the sets themselves decide about the rest.
+chance. They fill up for long texts, whose pairs also pass sketches as wide as
+the sets need. The sets themselves decide about the rest.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -31,6 +33,7 @@ _BAND = 1.6
 GROUP_ROWS = 8_192
 #: Documents whose ids are sent to all tasks; beyond it they are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Width of the sketches that travel with every group; those of larger sets are partly full.
 _SKETCH_BITS = 2_048
 
 
@@ -99,9 +102,10 @@ class Families:
         return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
-def parity_sketch(hashes: np.ndarray) -> bytes:
-    """A bit per slot, set if an odd number of shingles falls there; about two slots for each."""
-    bits = min(_SKETCH_BITS, max(64, 1 << (2 * len(hashes) - 1).bit_length()))
+def parity_sketch(hashes: np.ndarray, widest: int | None = _SKETCH_BITS) -> bytes:
+    """A bit per slot, set if an odd number of shingles falls there; at least two slots for each, up to ``widest``."""
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    bits = bits if widest is None else min(widest, bits)
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
@@ -180,6 +184,16 @@ def _set_name(hashes: np.ndarray) -> int:
     return int(mix(mix(hashes).sum(keepdims=True) ^ np.uint64(len(hashes))).view(np.int64)[0])
 
 
+def _hash_lists(sets: list[np.ndarray]) -> list[pa.Array]:
+    offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+    values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
+    return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))]
+
+
+def _wide_sketches(sets: list[np.ndarray]) -> list[pa.Array]:
+    return [pa.array([len(s) for s in sets], pa.int64()), pa.array([parity_sketch(s, None) for s in sets], pa.binary())]
+
+
 class JaccardJoin:
     """Finds the groups of texts linked by a Jaccard index of at least ``similarity``."""
 
@@ -208,8 +222,7 @@ class JaccardJoin:
         members = materialize(self._in_blocks(materialize(shared, "keys")).join(nodes.drop("doc_id"), "node"), "members")
 
         pairs = materialize(self._pairs(members), "pairs")
-        sets = self._sets(texts, pairs, nodes)
-        links = self._similar(pairs, sets)
+        links = self._links(texts, pairs, nodes)
         found = connected_components(links)
 
         # A pair that spans a group may have failed where another one holds. Test all others across such cuts.
@@ -222,8 +235,7 @@ class JaccardJoin:
         rest = self._pairs(open_groups).join(pairs, ["a", "b"], "left_anti")
         rest = materialize(rest, "pairs")
         if not rest.isEmpty():
-            more = self._similar(rest, self._sets(texts, rest, nodes))
-            found = connected_components(links.union(more))
+            found = connected_components(links.union(self._links(texts, rest, nodes)))
 
         placed = described.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lowest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
@@ -294,26 +306,44 @@ class JaccardJoin:
         grouped = members.repartition("key").sortWithinPartitions("key")
         return grouped.mapInArrow(compare, "a long, b long").distinct()
 
-    def _sets(self, texts: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """``node, hashes`` of every node in ``pairs``, from the text of one of its documents."""
+    def _links(self, texts: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The pairs whose sets are similar enough."""
+        long = nodes.where(F.col("size") > _SKETCH_BITS // 2)
+        sketches = self._read(texts, pairs, long, "size long, sketch binary", _wide_sketches)
+        left = sketches.select(F.col("node").alias("a"), F.col("size").alias("m"), F.col("sketch").alias("x"))
+        right = sketches.select(F.col("node").alias("b"), F.col("size").alias("n"), F.col("sketch").alias("y"))
+        both = pairs.join(left, "a", "left").join(right, "b", "left").select("a", "b", "m", "n", "x", "y")
+        near = materialize(both.mapInArrow(self._sieve, "a long, b long"), "near-pairs")
+        return self._similar(near, self._read(texts, near, nodes, "hashes array<long>", _hash_lists))
+
+    def _sieve(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop pairs of large sets whose wide sketches differ too much."""
+        spread = float(self.families.spread)
+        for batch in batches:
+            keep = np.ones(batch.num_rows, dtype=bool)
+            for i in np.flatnonzero(pc.and_(batch.column("x").is_valid(), batch.column("y").is_valid()).to_numpy(False)):
+                one, other = _stack([batch.column("x")[i].as_py(), batch.column("y")[i].as_py()])
+                most = spread * (batch.column("m")[i].as_py() + batch.column("n")[i].as_py())
+                keep[i] = np.bitwise_count(one ^ other).sum(dtype=np.int64) <= most + 1e-6
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    def _read(self, texts: DataFrame, pairs: DataFrame, nodes: DataFrame, fields: str, describe) -> DataFrame:
+        """``node`` and what ``describe`` makes of its set, for every one of ``nodes`` in ``pairs``, from one document's text."""
         asked = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
         ids = materialize(asked.join(nodes, "node").select("doc_id").distinct(), "asked")
         few = ids.count() <= BROADCAST_ROWS
         chosen = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+        names = ["node", *(f.split()[0] for f in fields.split(", "))]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 sets = [s for s in shingle_sets(batch.column("text"), self.shingle) if len(s)]
-                offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-                values = np.concatenate(sets).view(np.int64) if sets else np.zeros(0, np.int64)
-                hashes = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-                yield pa.RecordBatch.from_arrays([pa.array([_set_name(s) for s in sets], pa.int64()), hashes], names=["node", "hashes"])
+                yield pa.RecordBatch.from_arrays([pa.array([_set_name(s) for s in sets], pa.int64()), *describe(sets)], names=names)
 
-        found = chosen.mapInArrow(read, "node long, hashes array<long>")
-        return materialize(found, "sets").dropDuplicates(["node"])
+        return materialize(chosen.mapInArrow(read, f"node long, {fields}"), "sets").dropDuplicates(["node"])
 
     def _similar(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs whose sets are similar enough, by the sets themselves."""
+        """The pairs that are similar enough by the sets themselves."""
         left = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x"))
         right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("y"))
         common = F.size(F.array_intersect("x", "y")).cast("long")
