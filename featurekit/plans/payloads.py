@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from featurekit.operators.payloads import contract_frame, validate_payloads
-from featurekit.operators.scoring import linear_churn_model, score
 from featurekit.functions.dates import utc_date
+from featurekit.operators.dedup import latest_by_key
+from featurekit.operators.payloads import contract_frame, validate_payloads
 from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations
+from featurekit.plans.models import churn_labels
+from featurekit.plans.sales import customer_features, raw_order_sales
 from featurekit.sources.storage import new_folder
 from featurekit.sources.tables import FEATURE_PAYLOADS_SCHEMA, read_named
 
@@ -46,11 +50,14 @@ def error_summary(checked: DataFrame) -> DataFrame:
 
 
 def payload_positions(raw: DataFrame, features: StructType = PAYLOAD_FEATURES) -> DataFrame:
-    """Valid payloads as one row per array position, with typed features.
+    """Valid payloads as one row per array position (from 0), with typed features.
 
-    Arrays of unequal length are aligned by position and padded with nulls.
+    Arrays of unequal length are aligned by position and padded with nulls. A
+    request sent again counts once, as it was received last.
     """
     valid = validate_payloads(raw, "payload", features).where("is_valid")
+    valid = valid.select("request_id", "received_at", "model_name", "payload")
+    valid = latest_by_key(valid, ["request_id"], F.struct("received_at", "model_name", "payload"))
     v = F.try_parse_json("payload")
     arrays = F.arrays_zip(
         *[F.try_variant_get(v, f"$.{f.name}", f"array<{f.dataType.simpleString()}>").alias(f.name) for f in features]
@@ -61,21 +68,41 @@ def payload_positions(raw: DataFrame, features: StructType = PAYLOAD_FEATURES) -
         "request_id",
         "received_at",
         "model_name",
-        (F.col("position") + 1).alias("position"),
+        "position",
         *[F.col("item")[f.name].alias(f.name) for f in features],
     )
 
 
-def score_positions(positions: DataFrame) -> DataFrame:
-    """Score each payload position with the churn model.
+def _model_inputs(n_orders: str, average: Column) -> list[Column]:
+    return [F.log1p(F.col(n_orders)).alias("log_orders"), average.alias("average_ticket")]
+
+
+def train_payload_model(features: DataFrame, labels: DataFrame) -> LogisticRegressionModel:
+    """Churn from what payloads carry: the number of orders and the average ticket.
+
+    Maximum likelihood without a penalty, over all labelled customers with a known total.
+    """
+    known = features.join(labels.select("customer_id", "churned").where("churned is not null"), "customer_id")
+    known = known.where("net_total is not null and not isnan(net_total)")
+    rows = known.select(*_model_inputs("n_orders", F.col("net_total") / F.col("n_orders")), F.col("churned").cast("double").alias("label"))
+    # Each step of the fit reads the rows again, and a lost executor must not recompute them from raw lines.
+    path = new_folder(features.sparkSession, "payload-model-rows")
+    rows.write.parquet(path)
+    rows = features.sparkSession.read.schema(rows.schema).parquet(path)
+    vectors = VectorAssembler(inputCols=["log_orders", "average_ticket"], outputCol="features").transform(rows)
+    return LogisticRegression(maxIter=200, tol=1e-12).fit(vectors)
+
+
+def score_positions(positions: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """Add the model's ``probability`` of churn and its ``prediction`` (1 from 0.5).
 
-    A payload position carries the request's order count; the request itself
-    is the latest contact, so days since the last order is 0.
+    Both are null where the order count or the average ticket is, or the count is negative.
     """
-    inputs = positions.withColumn("n_orders", F.col("order_count")).withColumn(
-        "days_since_last", F.lit(0)
+    terms = zip(model.coefficients.tolist(), _model_inputs("order_count", F.col("avg_ticket")), strict=True)
+    z = sum((F.lit(weight) * value for weight, value in terms), F.lit(model.intercept))
+    return positions.withColumn("probability", F.when(F.col("order_count") >= 0, 1 / (1 + F.exp(-z)))).withColumn(
+        "prediction", (F.col("probability") >= 0.5).cast("int")
     )
-    return score(inputs, linear_churn_model()).drop("n_orders", "days_since_last")
 
 
 # --------------------------------------------------------------------- jobs
@@ -98,7 +125,9 @@ def payload_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_payload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return score_positions(payload_positions(raw_payloads(spark, base_dir)))
+    """Churn scores for every position of every valid request."""
+    model = train_payload_model(customer_features(raw_order_sales(spark, base_dir)), churn_labels(spark, base_dir))
+    return score_positions(payload_positions(raw_payloads(spark, base_dir)), model)
 
 
 # ------------------------------------------------------------- DuckDB oracles

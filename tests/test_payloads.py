@@ -83,11 +83,30 @@ def test_scores_by_model_totals(spark):
     assert mix.where("churn_share < 0 OR churn_share > 1").count() == 0
 
 
+def _newton(rows):
+    """Logistic regression by Newton steps: the plain form of what the job fits."""
+    import numpy as np
+
+    x = np.array([[1.0, np.log1p(n), total / n] for n, total, _ in rows])
+    y = np.array([float(label) for *_, label in rows])
+    w = np.zeros(3)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x, x.T @ (y - p))
+    return w
+
+
 def test_payload_positions_match_a_python_recount(spark):
     import json
     import math
 
-    base = data_dir("sf0.001")
+    from featurekit.plans.models import churn_labels
+    from featurekit.plans.sales import customer_features, raw_order_sales
+
+    base = data_dir("sf0.01")
+    known = customer_features(raw_order_sales(spark, base)).join(churn_labels(spark, base), "customer_id")
+    known = known.where("churned is not null and net_total is not null").select("n_orders", "net_total", "churned")
+    w = _newton([tuple(r) for r in known.collect()])
     checked = {r["request_id"]: r["is_valid"] for r in P.validate_payloads_job(spark, base).collect()}
     raw = spark.read.parquet(f"{base}/feature_payloads.parquet").dropDuplicates(["request_id"]).collect()
     expected = {}
@@ -97,13 +116,27 @@ def test_payload_positions_match_a_python_recount(spark):
         obj = json.loads(r["payload"])
         arrays = [obj[f] for f in ("location_id", "order_count", "avg_ticket", "channel")]
         for i in range(max(len(a) for a in arrays)):
-            count = arrays[1][i] if i < len(arrays[1]) else None
-            z = None if count is None else -1.0 - 0.3 * math.log(1 + count)
-            expected[(r["request_id"], i + 1)] = None if z is None else 1 / (1 + math.exp(-z))
-    got = {
-        (r["request_id"], r["position"]): r["probability"]
-        for r in P.score_payload_rows(spark, base).dropDuplicates(["request_id", "position"]).collect()
-    }
+            count, ticket = (a[i] if i < len(a) else None for a in arrays[1:3])
+            p = None
+            if count is not None and ticket is not None and count >= 0:
+                p = 1 / (1 + math.exp(-(w[0] + w[1] * math.log1p(count) + w[2] * ticket)))
+            expected[(r["request_id"], i)] = p
+    rows = P.score_payload_rows(spark, base).collect()
+    got = {(r["request_id"], r["position"]): r["probability"] for r in rows}
+    assert len(rows) == len(got)
     assert got.keys() == expected.keys()
     for k, p in expected.items():
-        assert (got[k] is None and p is None) or got[k] == pytest.approx(p)
+        assert (got[k] is None and p is None) or got[k] == pytest.approx(p, abs=1e-5)
+
+
+def test_payload_scores_reach_both_classes(spark):
+    """Made-up requests: a customer with many orders and one with few, who churn differently."""
+    features = spark.createDataFrame(
+        [(i, 1 + i % 9, 20.0 * (1 + i % 9) + i % 7) for i in range(200)], "customer_id long, n_orders long, net_total double"
+    )
+    labels = spark.createDataFrame([(i, int(i % 9 < 4) if i % 10 else int(i % 9 >= 4)) for i in range(200)], "customer_id long, churned int")
+    model = P.train_payload_model(features, labels)
+    rows = [(1, 20.0), (9, 20.0), (-1, 20.0), (None, 20.0), (3, None)]
+    scored = P.score_positions(spark.createDataFrame(rows, "order_count long, avg_ticket double"), model).collect()
+    assert [r["prediction"] for r in scored] == [1, 0, None, None, None]
+
