@@ -20,7 +20,7 @@ from featurekit.operators.dedup import latest_by_key
 from featurekit.plans.sales import LINE_KEY, is_counted
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
-from featurekit.sources.versioned import point_table, publish_partitions, read_or_empty, write_version
+from featurekit.sources.versioned import publish_partitions, read_or_empty, write_version
 from featurekit.streaming.common import read_stream, run_available
 
 LINE_STATE_SCHEMA = (
@@ -166,9 +166,31 @@ def maintain_daily_totals(
     return read_or_empty(spark, maintainer.totals_name, DAILY_SCHEMA).select(*DAILY_SCHEMA_COLUMNS)
 
 
-HOURLY_SCHEMA = (
-    "window_start timestamp, window_end timestamp, location_id bigint, n_lines bigint, units bigint, "
-    "net_total double"
+_HOURLY_COLUMNS = ["window_start", "window_end", "location_id", "n_lines", "units", "net_total"]
+_HOURLY_TABLE = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("location_id", LongType()),
+        StructField("n_lines", LongType()),
+        StructField("units", LongType()),
+        StructField("net_total", DoubleType()),
+        StructField("sales_period", DateType()),
+    ]
+)
+_HOUR_LINES_TABLE = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("order_id", LongType()),
+        StructField("line_number", IntegerType()),
+        StructField("loaded_at", TimestampType()),
+        StructField("location_id", LongType()),
+        StructField("quantity", IntegerType()),
+        StructField("net_amount", DoubleType()),
+        StructField("counted", BooleanType()),
+        StructField("sales_period", DateType()),
+    ]
 )
 
 
@@ -185,38 +207,46 @@ def hourly_sales_stream(
     """Hourly sales per location by order time, dropping lines that arrive
     after the event-time watermark has passed their hour.
 
-    Exact re-deliveries are dropped within the watermark. The aggregation's
-    state lives in the checkpoint and is evicted once the watermark passes;
-    each micro-batch's updated windows are upserted into ``result_name``.
+    The stream keeps the latest version of every line whose hour is still open;
+    its state lives in the checkpoint and is evicted once the watermark passes.
+    Completed and returned lines count, as in the daily totals. Each micro-batch
+    rewrites only the days that its lines fall in, in ``result_name`` and in the
+    table of lines beside it. Totals are published first, so a batch that is
+    replayed after a stop gives the same tables.
     """
     stream = read_stream(spark, source_dir, ORDER_SALES_SCHEMA, file_glob, max_files_per_trigger)
-    hourly = (
+    version = F.struct("loaded_at", "location_id", "quantity", "net_amount", is_counted().alias("counted"))
+    lines = (
         stream.withWatermark("order_ts", watermark)
-        .dropDuplicatesWithinWatermark(["order_id", "line_number", "loaded_at"])
-        .groupBy(F.window("order_ts", "1 hour"), "location_id")
-        .agg(
+        .groupBy(F.window("order_ts", "1 hour"), *LINE_KEY)
+        .agg(F.max_by(version, "loaded_at").alias("version"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *LINE_KEY, "version.*")
+        .withColumn(PART, utc_date("window_start"))
+    )
+    lines_name = f"{result_name}_lines"
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        columns = _HOUR_LINES_TABLE.fieldNames()
+        incoming = spark.read.schema(_HOUR_LINES_TABLE).parquet(write_version(batch.select(*columns), f"{folder}/incoming"))
+        days = sorted(r[0] for r in incoming.select(PART).distinct().collect())
+        if not days:
+            return
+        keys = ["window_start", *LINE_KEY]
+        known = read_or_empty(spark, lines_name, _HOUR_LINES_TABLE).where(F.col(PART).isin(days)).select(*columns)
+        merged = write_version(known.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming), f"{folder}/staged")
+        current = spark.read.schema(_HOUR_LINES_TABLE).parquet(merged)
+        totals = current.where("counted").groupBy("window_start", "window_end", "location_id", PART).agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.sum("quantity").cast("bigint").alias("units"),
             F.sum("net_amount").alias("net_total"),
         )
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "location_id",
-            "n_lines",
-            "units",
-            "net_total",
+        publish_partitions(
+            totals.select(*_HOURLY_TABLE.fieldNames()), result_name, f"{folder}/hourly", PART, days, _HOURLY_TABLE
         )
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = read_or_empty(spark, result_name, HOURLY_SCHEMA)
-        keys = ["window_start", "location_id"]
-        merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch).select(*current.columns)
-        point_table(spark, result_name, write_version(merged, f"{folder}/hourly"), merged.schema)
+        publish_partitions(current, lines_name, f"{folder}/lines", PART, days, _HOUR_LINES_TABLE)
 
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return read_or_empty(spark, result_name, HOURLY_SCHEMA)
+    run_available(lines.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    return read_or_empty(spark, result_name, _HOURLY_TABLE).select(*_HOURLY_COLUMNS)
 
 
 # --------------------------------------------------------------------- jobs

@@ -103,7 +103,8 @@ def test_store_totals_stream_survives_restart(spark, tmp_path):
 
 
 def test_hourly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
-    # Made-up order lines: the third arrives after the watermark passed its hour.
+    # Made-up order lines: the third arrives after the watermark passed its hour. The second is
+    # corrected by the fourth, and the fifth is cancelled.
     rows = [
         (1, 1, None, 7, "SKU-1", "2025-01-01 10:05:00", "2025-01-01", "2025-01-01 10:06:00", 1, 5.0, None, 5.0,
          "EUR", "STORE", "COMPLETED", [], None),
@@ -111,24 +112,30 @@ def test_hourly_stream_drops_lines_behind_the_watermark(spark, tmp_path):
          "EUR", "STORE", "COMPLETED", [], None),
         (3, 1, None, 7, "SKU-1", "2025-01-01 10:30:00", "2025-01-01", "2025-01-04 09:00:00", 1, 5.0, None, 5.0,
          "EUR", "STORE", "COMPLETED", [], None),
+        (2, 1, None, 7, "SKU-1", "2025-01-03 10:05:00", "2025-01-03", "2025-01-04 10:06:00", 3, 5.0, None, 15.0,
+         "EUR", "STORE", "COMPLETED", [], None),
+        (5, 1, None, 7, "SKU-1", "2025-01-03 10:07:00", "2025-01-03", "2025-01-03 10:08:00", 4, 5.0, None, 20.0,
+         "EUR", "STORE", "CANCELLED", [], None),
     ]
     from featurekit.sources.tables import ORDER_SALES_SCHEMA
 
     df = spark.createDataFrame(rows, ORDER_SALES_SCHEMA.replace("timestamp", "string"))
     df = df.withColumn("order_ts", F.to_timestamp("order_ts")).withColumn("loaded_at", F.to_timestamp("loaded_at"))
     inbox = str(tmp_path / "in")
-    for i in range(3):
-        df.where(F.col("order_id") == i + 1).coalesce(1).write.parquet(str(tmp_path / f"s{i}"))
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], ORDER_SALES_SCHEMA.replace("timestamp", "string")).select(
+            *[F.to_timestamp(c).alias(c) if c in ("order_ts", "loaded_at") else c for c in df.columns]
+        ).coalesce(1).write.parquet(str(tmp_path / f"s{i}"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS fk_hourly_test LOCATION '{tmp_path}/wh'")
-    staged = [str(tmp_path / f"s{i}") for i in range(3)]
-    for upto in (1, 2, 3):
+    staged = [str(tmp_path / f"s{i}") for i in range(5)]
+    for upto in (1, 2, 3, 5):
         _arrive(staged, inbox, upto)
         out = SS.hourly_sales_stream(
             spark, inbox, "fk_hourly_test.hourly", str(tmp_path / "work"), str(tmp_path / "ck"),
             watermark="1 hour", max_files_per_trigger=1,
         )
-    got = {(str(r["window_start"]), r["n_lines"]) for r in out.collect()}
-    assert got == {("2025-01-01 10:00:00", 1), ("2025-01-03 10:00:00", 1)}
+    got = {(str(r["window_start"]), r["n_lines"], r["units"]) for r in out.collect()}
+    assert got == {("2025-01-01 10:00:00", 1, 1), ("2025-01-03 10:00:00", 1, 3)}
 
 
 def test_location_upsert_stream_takes_mixed_epochs_in_any_order(spark, tmp_path):
@@ -173,7 +180,7 @@ def test_daily_totals_stream_with_daily_partitions(spark, tmp_path):
     assert_matches_sql(out, data_dir("odd"), S.DAILY_LOCATION_SALES_SQL)
 
 
-def test_hourly_stream_in_one_batch_counts_every_distinct_delivery(spark):
+def test_hourly_stream_in_one_batch_counts_current_lines(spark):
     from tests.oracle import duck
 
     base = data_dir("odd")
@@ -182,9 +189,10 @@ def test_hourly_stream_in_one_batch_counts_every_distinct_delivery(spark):
         for r in SS.stream_order_sales_hourly_watermarked(spark, base).collect()
     }
     rows = duck(base).sql(
-        "SELECT timezone('UTC', date_trunc('hour', order_ts)) AS h, location_id, count(*), sum(quantity) "
-        "FROM (SELECT DISTINCT order_id, line_number, loaded_at, order_ts, location_id, quantity FROM order_sales) "
-        "GROUP BY ALL"
+        "SELECT timezone('UTC', date_trunc('hour', order_ts)) AS h, location_id, count(*), sum(quantity) FROM ("
+        "SELECT order_ts, location_id, quantity, order_status FROM order_sales QUALIFY row_number() OVER "
+        "(PARTITION BY order_id, line_number, date_trunc('hour', order_ts) ORDER BY loaded_at DESC) = 1) "
+        "WHERE upper(trim(order_status)) IN ('COMPLETED', 'RETURNED') GROUP BY ALL"
     ).fetchall()
     expected = {(h, loc): (n, units) for h, loc, n, units in rows}
     assert got == expected
