@@ -91,7 +91,8 @@ def _distinct_key(df: DataFrame, column: str) -> Column:
     """A text form of a present value that is equal exactly when the values are.
 
     Floating-point values get +0.0 added so that -0.0 and 0.0 are one value, as
-    in Spark's own grouping; nested values are written as JSON.
+    in Spark's own grouping; nested values are written as JSON. Timestamps count
+    as instants, so two of them in a repeated autumn hour stay apart.
     """
     t = df.schema[column].dataType
     value = present(df, column)
@@ -99,6 +100,8 @@ def _distinct_key(df: DataFrame, column: str) -> Column:
         return (value + F.lit(0.0)).cast("string")
     if isinstance(t, (ArrayType, StructType, MapType)):
         return F.to_json(value)
+    if isinstance(t, TimestampType):
+        return F.unix_micros(value).cast("string")
     return value.cast("string")
 
 
@@ -204,7 +207,7 @@ def exact_quantiles(
     sketch_row = wide.agg(
         *[F.percentile_approx(f"v{i}", percentages, 10 * buckets).alias(f"s{i}") for i in range(len(columns))]
     ).first()
-    splits = [[-math.inf, *sorted(set(sketch_row[f"s{i}"] or [])), math.inf] for i in range(len(columns))]
+    splits = [[-math.inf, *sorted({x for x in sketch_row[f"s{i}"] or [] if math.isfinite(x)}), math.inf] for i in range(len(columns))]
     bucketed = Bucketizer(
         splitsArray=splits,
         inputCols=[f"v{i}" for i in range(len(columns))],
@@ -266,7 +269,7 @@ def exact_quantiles(
             pos = p * (n - 1)
             lo, hi = math.floor(pos), math.ceil(pos)
             x_lo, x_hi = order_stats[(c, lo)], order_stats[(c, hi)]
-            qs.append(x_lo + (pos - lo) * (x_hi - x_lo))
+            qs.append(x_lo if x_lo == x_hi else x_lo + (pos - lo) * (x_hi - x_lo))
         rows.append((c, n, *qs))
     return spark.createDataFrame(rows, schema)
 

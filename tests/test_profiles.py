@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from featurekit.operators.profiling import exact_quantiles, histogram, numeric_stats, top_values
+from featurekit.operators.profiling import distinct_counts, exact_quantiles, histogram, numeric_stats, top_values
 from featurekit.plans import profiles as PR
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql, duck
@@ -105,3 +105,20 @@ def test_exact_quantiles_with_a_hot_value(spark):
     df = spark.createDataFrame([(v,) for v in values], "a double")
     got = exact_quantiles(df, ["a"], [0.05, 0.25, 0.5, 0.75, 0.95], buckets=10).first()
     assert [got[f"q{i}"] for i in range(5)] == pytest.approx(list(np.quantile(values, [0.05, 0.25, 0.5, 0.75, 0.95])))
+
+
+def test_infinite_values_keep_their_place_in_quantiles(spark):
+    df = spark.createDataFrame([(x,) for x in (float("-inf"), 1.0, 2.0, 3.0, float("inf"))] * 3, "x double")
+    row = exact_quantiles(df, ["x"], [0.0, 0.5, 1.0]).first()
+    assert tuple(row)[2:] == (float("-inf"), 2.0, float("inf"))
+
+
+def test_distinct_timestamps_do_not_depend_on_the_session_time_zone(spark):
+    # 05:30 and 06:30 UTC are both 01:30 in New York on the day that summer time ends.
+    df = spark.createDataFrame([(1762061400 + 3600 * i,) for i in range(3)], "s long").selectExpr("timestamp_seconds(s) AS t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert distinct_counts(df, ["t"]).first()["n_distinct"] == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
