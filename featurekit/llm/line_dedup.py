@@ -22,11 +22,11 @@ from pyspark.sql.types import StructType
 from featurekit.llm.tables import materialize, whole_groups
 from featurekit.llm.words import mix, slices, word_hashes, words_of
 
-#: At most so many words are frequent enough to be ordered by their counts.
+#: So many of the most frequent words are ordered by their counts.
 FREQUENT_WORDS = 65_536
 #: Line names that are sent to all tasks; beyond it they are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
-_SKETCH_WORDS = 4
+_SKETCH_WORDS = 2
 
 
 class Lines(NamedTuple):
@@ -46,7 +46,12 @@ def lines_of(texts: pa.Array) -> Lines:
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     number = np.searchsorted(breaks, words.starts) - np.searchsorted(breaks, words.offsets)[text]
     line = np.cumsum(np.r_[True, (text[1:] != text[:-1]) | (number[1:] != number[:-1])][: len(text)])
-    order = np.lexsort((hashes, line))
+    # Sorting by the line and the first bits of the hash is several times faster, and nearly always enough.
+    bits = max(1, int(line.max(initial=0)).bit_length())
+    keys = (line.astype(np.uint64) << np.uint64(64 - bits)) | (hashes >> np.uint64(bits))
+    order = np.argsort(keys)
+    if ((keys[order][1:] == keys[order][:-1]) & (hashes[order][1:] != hashes[order][:-1])).any():
+        order = np.lexsort((hashes, line))
     hashes, line, text, number = hashes[order], line[order], text[order], number[order]
     fresh = np.r_[True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])][: len(text)]
     hashes, line, text, number = hashes[fresh], line[fresh], text[fresh], number[fresh]
@@ -90,18 +95,20 @@ class LineDedup:
 
         rows = known.select("text").mapInArrow(self._prefixes(self._frequent(known)), "word long, name long, place int")
         shared = rows.repartition("word").sortWithinPartitions("word", "name").mapInArrow(_with_others, rows.schema)
-        shared = materialize(shared, "prefixes").join(first, "name").select("word", "name", "place", "size", "sketch", "at.*")
+        shared = shared.join(first, "name").select("word", "name", "place", "size", "sketch", "at.*")
         shared = materialize(shared, "candidates")
         grouped = shared.repartition("word").sortWithinPartitions("word", "doc_id", "line", "tag")
 
         # The closest earlier line settles most lines. The others are compared with all that can be similar.
-        closest = materialize(grouped.mapInArrow(self._pairs(True), "later long, earlier long").distinct(), "pairs")
+        pair = "later long, earlier long, apart double"
+        closest = grouped.mapInArrow(self._pairs(True), pair).groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("best"))
+        closest = materialize(closest.select("later", "best.earlier"), "pairs")
         near = self._similar(known, closest, first)
         unsettled = closest.select("later").distinct().join(near, "later", "left_anti")
         open_rows = shared.join(unsettled, F.col("name") == F.col("later"), "left").withColumn("open", F.col("later").isNotNull())
         open_words = open_rows.groupBy("word").agg(F.bool_or("open").alias("any")).where("any").select("word")
         again = open_rows.join(open_words, "word").repartition("word").sortWithinPartitions("word", "doc_id", "line", "tag")
-        rest = again.mapInArrow(self._pairs(False), "later long, earlier long").distinct()
+        rest = again.mapInArrow(self._pairs(False), pair).select("later", "earlier").distinct()
         rest = materialize(rest.join(closest, ["later", "earlier"], "left_anti"), "pairs")
         near = near.union(self._similar(known, rest, first)).distinct().withColumn("near", F.lit(True))
 
@@ -122,25 +129,22 @@ class LineDedup:
                 columns += [pa.array(lines.name), pa.array(np.diff(lines.heads).astype(np.int32)), pa.array(sketches, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "tag", "line", "name", "size", "sketch"])
 
-    def _frequent(self, texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Words that make up at least 1 / FREQUENT_WORDS of all lines' words, and how many lines hold them."""
+    def _frequent(self, texts: DataFrame) -> np.ndarray:
+        """The FREQUENT_WORDS most frequent words, from rare to frequent."""
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                words, lines = np.unique(lines_of(batch.column("text")).words, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(lines)], names=["word", "lines"])
-
-        counts = texts.select("text").mapInArrow(tally, "word long, lines long").groupBy("word").agg(F.sum("lines").alias("lines"))
-        counts = materialize(counts, "words")
-        total = counts.agg(F.sum("lines")).first()[0] or 0
-        table = counts.where(F.col("lines") * FREQUENT_WORDS >= total).toArrow()
-        words, lines = table.column("word").to_numpy().view(np.uint64), table.column("lines").to_numpy()
-        order = np.argsort(words)
-        return words[order], lines[order]
-
-    def _prefixes(self, frequent: tuple[np.ndarray, np.ndarray]):
+                words, uses = np.unique(word_hashes(words_of(batch.column("text"))), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(uses)], names=["word", "uses"])
+
+        counts = texts.select("text").mapInArrow(tally, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+        table = counts.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).toArrow()
+        return table.column("word").to_numpy().view(np.uint64)[::-1]
+
+    def _prefixes(self, frequent: np.ndarray):
         """Rows for the words at the start of each distinct line, rare ones first; the others follow by hash."""
-        known, counts = frequent
+        rank = np.argsort(frequent)
+        known = frequent[rank]
         share = self.similarity
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +153,9 @@ class LineDedup:
                 sizes = np.diff(lines.heads)
                 line = np.repeat(np.arange(len(sizes)), sizes)
                 at = np.minimum(np.searchsorted(known, lines.words), max(0, len(known) - 1))
-                rarity = np.where(known[at] == lines.words, counts[at], 0) if len(known) else np.zeros(len(line), np.int64)
-                words = lines.words[np.lexsort((lines.words, rarity, line))]
+                rarity = np.where(known[at] == lines.words, rank[at] + 1, 0) if len(known) else np.zeros(len(line), np.int64)
+                # Words of a line come in the order of their hashes, which a stable sort keeps among the rare ones.
+                words = lines.words[np.argsort(line * (FREQUENT_WORDS + 1) + rarity, kind="stable")]
                 place = np.arange(len(line)) - lines.heads[:-1][line]
                 # A similar set has at least ceil(t * size) of the words, so one of the first size - that + 1.
                 needed = -(-sizes * share.numerator // share.denominator)
@@ -175,21 +180,32 @@ class LineDedup:
                 asked = np.arange(len(word)) > begin
                 if not closest:
                     asked &= table.column("open").to_numpy(zero_copy_only=False)
-                later, earlier = [], []
-                for i in np.flatnonzero(asked).tolist():
-                    others = slice(begin[i], i)
-                    both = size[others] + size[i]
-                    common = np.minimum(size[others] - place[others], size[i] - place[i])
-                    apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-                    fits = (common >= both * share / (1 + share) - 1e-6) & (apart <= both * (1 - share) / (1 + share) + 1e-6)
-                    fits &= np.minimum(size[others], size[i]) >= share * np.maximum(size[others], size[i]) - 1e-6
-                    found = np.flatnonzero(fits)
-                    if len(found) and closest:
-                        found = found[[np.argmin(apart[found] / both[found])]]
-                    later += [name[i]] * len(found)
-                    earlier += name[begin[i] + found].tolist()
-                columns = [pa.array(later, pa.int64()), pa.array(earlier, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["later", "earlier"])
+                rows, step, found = np.flatnonzero(asked), 0, []
+                best, link = np.full(len(word), np.inf), np.zeros(len(word), dtype=np.int64)
+                # Compare every line with the one before it in its group, then with the one before that, and so on.
+                while len(rows):
+                    step += 1
+                    rows = rows[rows - step >= begin[rows]]
+                    others = rows - step
+                    both = size[others] + size[rows]
+                    common = np.minimum(size[others] - place[others], size[rows] - place[rows])
+                    fits = common >= both * share / (1 + share) - 1e-6
+                    fits &= np.minimum(size[others], size[rows]) >= share * np.maximum(size[others], size[rows]) - 1e-6
+                    x, y = rows[fits], others[fits]
+                    apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64) / both[fits]
+                    fits = apart <= (1 - share) / (1 + share) + 1e-6
+                    x, y, apart = x[fits], y[fits], apart[fits]
+                    if closest:
+                        closer = apart <= best[x]
+                        best[x[closer]], link[x[closer]] = apart[closer], y[closer]
+                    else:
+                        found.append((x, y, apart))
+                if closest:
+                    x = np.flatnonzero(best < np.inf)
+                    found = [(x, link[x], best[x])]
+                for x, y, apart in found:
+                    columns = [pa.array(name[x]), pa.array(name[y]), pa.array(apart)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["later", "earlier", "apart"])
 
         return compare
 
@@ -244,10 +260,9 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         total, removed, kept = [], [], []
         for text, gone in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
-            lines = [] if text is None else text.split("\n")
             drop = set(gone or ())
-            total.append(len(lines))
+            total.append(0 if text is None else text.count("\n") + 1)
             removed.append(len(drop))
-            kept.append(None if text is None else "\n".join([x for i, x in enumerate(lines) if i not in drop]))
+            kept.append("\n".join([x for i, x in enumerate(text.split("\n")) if i not in drop]) if drop else text)
         columns = [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_lines", "n_removed", "text"])
