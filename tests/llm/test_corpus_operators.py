@@ -160,6 +160,24 @@ def test_top_k_matches_brute_force(spark):
     assert topk_search.top_k(df.where("false"), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_tree_search_prunes_clusters_and_keeps_ties():
+    draw = np.random.default_rng(5)
+    centres = draw.normal(0, 300, (20, 8))
+    vectors = np.floor(centres[draw.integers(0, 20, 3000)] + draw.normal(0, 10, (3000, 8)))
+    vectors[:500] = vectors[0]
+    ids = draw.permutation(3000)
+    asked = ids % 100 == 0
+    trees = [topk_search.CoverTree.build(ids[i : i + 1000], vectors[i : i + 1000]) for i in range(0, 3000, 1000)]
+    assert all(len(tree.nodes) > 5 for tree in trees)
+    search = topk_search.DualSearch(topk_search.CoverTree.build(ids[asked], vectors[asked]), 10)
+    for tree in trees:
+        search.search(tree)
+    for query, vector, found in zip(search.queries.ids, search.queries.vectors, search.found, strict=True):
+        others = ids != query
+        best = np.lexsort((ids[others], -(vectors[others] @ vector)))[:10]
+        assert ids[others][best].tolist() == found.tolist()
+
+
 def model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         return file.read()
