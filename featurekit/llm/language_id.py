@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,11 +19,14 @@ _DISCOUNT = 0.75
 _SPACE = 0x20
 
 
-def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(1 << 16)])
+def _letter_codes() -> np.ndarray:
+    """For each code point its low 16 bits if it is a letter, else a blank. No letter is coded as a blank."""
+    points = np.arange(sys.maxunicode + 1)
+    codes = np.where(points & 0xFFFF == _SPACE, 0xFFFF, points & 0xFFFF)
+    return np.where([chr(c).isalpha() for c in points.tolist()], codes, _SPACE).astype(np.uint16)
 
 
-_IS_LETTER = _letters()
+_LETTER_CODES = _letter_codes()
 
 
 def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,15 +36,14 @@ def gram_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     without a letter has no codes.
     """
     plain = [(text or "").lower() for text in texts.to_pylist()]
-    pad = " " * (ORDER - 1)
-    chars = np.frombuffer((pad + pad.join(plain) + pad).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    chars = (chars & np.uint32(0xFFFF)).astype(np.uint64)
-    text = np.repeat(np.arange(len(plain)), [len(p) + ORDER - 1 for p in plain])
-    chars = chars[: len(text)]
-    is_letter = _IS_LETTER[chars]
+    # The blank after a text's last word is the text's own.
+    chars = np.frombuffer("".join(p + " " for p in plain).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    text = np.repeat(np.arange(len(plain)), [len(p) + 1 for p in plain])
+    chars = _LETTER_CODES[chars]
+    is_letter = chars != _SPACE
     # Keep letters and the first blank after each word.
     keep = is_letter | np.r_[False, is_letter[:-1]]
-    chars, text, is_letter = np.where(is_letter, chars, _SPACE)[keep], text[keep], is_letter[keep]
+    chars, text = chars[keep], text[keep]
     code = chars.astype(np.uint64)
     for back in range(1, ORDER):
         earlier = np.r_[np.full(back, _SPACE, dtype=np.uint64), chars[:-back].astype(np.uint64)][: len(chars)]

@@ -221,6 +221,14 @@ def test_languages_are_told_apart(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language_id.score(odd_docs, untrained).collect()} == {"und"}
 
 
+def test_letters_are_told_by_their_whole_code_point():
+    texts = ["\U0001f914\U0001f923", "\U00020000\U00020001", "\U0001f914", "\U00020020", None, "a \U0001f914 b"]
+    codes, first = language_id.gram_codes(pa.array(texts))
+    # Each word has its letters and the blank behind it.
+    assert np.diff(first).tolist() == [0, 3, 0, 2, 0, 4]
+    assert codes[first[3]] & np.uint64(0xFFFF) != 0x20
+
+
 def test_kneser_ney_shares_sum_to_one():
     codes, _ = language_id.gram_codes(pa.array([prose(1, 400)]))
     kinds, counts = np.unique(codes, return_counts=True)
