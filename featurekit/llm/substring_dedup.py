@@ -5,12 +5,14 @@ one word, then pairs. Which neighbours form a pair depends on their names alone,
 so equal passages get equal names in their interior, wherever they stand. Names
 are hashes, which agree across all tasks without an exchange. Each window of
 words is filed under a name from its interior, and only windows that share that
-name are compared.
+name are compared: first by a few bytes of their hashes, which leaves the repeats
+and some that look alike by chance, then those by their whole hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -24,8 +26,9 @@ from featurekit.llm.tables import whole_groups
 from featurekit.llm.words import mix, run_hashes, slices, word_hashes, words_of
 
 _NONE = np.uint64((1 << 64) - 1)
-#: Bytes kept of a window's hash. It is only compared under an equal 62-bit name.
-_HASH_BYTES = 5
+#: Bytes of a window's hash that find the windows to verify, and those that verify them.
+_FEW_BYTES, _ALL_BYTES = 3, 8
+_SPANS = "doc_id long, tag int, start int, count int"
 
 
 def name_parts(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -100,21 +103,28 @@ class SubstringDedup:
         affect each other.
         """
         texts = docs.select("doc_id", F.hash("text").alias("tag"), "text")
-        spans = "doc_id long, tag int, start int, count int"
-        windows = texts.where("doc_id is not null").mapInArrow(self._windows, f"key long, {spans}, hashes binary")
-        marks = windows.repartition("key").sortWithinPartitions("key").mapInArrow(self._repeated, spans)
-        marks = marks.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
+        alike = self._marks(texts.where("doc_id is not null"), _FEW_BYTES)
+        marks = self._marks(texts.join(alike, ["doc_id", "tag"], "left").select("doc_id", "tag", "text", "spans"), _ALL_BYTES)
         schema = StructType([texts.schema["doc_id"]]).add("n_words", "long").add("n_removed", "long")
         schema.add(StructField("text", StringType()))
         return texts.join(marks, ["doc_id", "tag"], "left").select("doc_id", "text", "spans").mapInArrow(self._cut, schema)
 
-    def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _marks(self, texts: DataFrame, size: int) -> DataFrame:
+        """The ``spans`` of windows in each text that others share by ``size`` bytes of their hashes."""
+        windows = texts.mapInArrow(partial(self._windows, size=size), f"key long, {_SPANS}, hashes binary")
+        grouped = windows.repartition("key").sortWithinPartitions("key")
+        marks = grouped.mapInArrow(partial(self._repeated, size=size), f"{_SPANS}, sure boolean")
+        return marks.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "count", "sure")).alias("spans"))
+
+    def _windows(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
         """Windows by the name they are filed under; neighbours with one name share a row.
 
         A window that an earlier document of the slice also holds is repeated for
-        certain. It goes out marked, without hashes, under a key of its own.
+        certain. It goes out marked, without hashes, under a key of its own. Of
+        texts with ``spans``, only the windows in these count.
         """
-        for batch in slices(batches):
+        verify = size == _ALL_BYTES
+        for batch in slices(b.filter(b.column("spans").is_valid()) if verify else b for b in batches):
             words = words_of(batch.column("text"))
             lengths = np.diff(words.first)
             hashes = word_hashes(words)
@@ -123,20 +133,23 @@ class SubstringDedup:
             key, window = file_windows(hashes, words.first, self.length), run_hashes(hashes, self.length)
             row = np.repeat(np.arange(len(lengths)), lengths)
             start = np.arange(len(hashes)) - words.first[row]
-            valid = np.flatnonzero(start <= (lengths - self.length)[row])
+            fits, sure = start <= (lengths - self.length)[row], np.zeros(len(row), dtype=bool)
+            if verify:
+                asked, sure = _covered(batch.column("spans"), words.first)
+                fits &= asked
+            valid = np.flatnonzero(fits)
             key, window, row, start = key[valid], window[valid], row[valid], start[valid]
             if not len(valid):
                 continue
             doc = batch.column("doc_id").to_numpy()
-            known = _later(window, doc[row])
+            known = sure[valid] | _later(window, doc[row])
             key = np.where(known, mix(window), key)
-            heads = np.flatnonzero(
-                np.r_[True, (known[1:] != known[:-1]) | (row[1:] != row[:-1]) | (~known[1:] & (key[1:] != key[:-1]))]
-            )
+            apart = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
+            heads = np.flatnonzero(np.r_[True, apart | (known[1:] != known[:-1]) | (~known[1:] & (key[1:] != key[:-1]))])
             ends = np.r_[heads[1:], len(key)]
-            kept = window.view(np.uint8).reshape(-1, 8)[~known, :_HASH_BYTES]
+            kept = window.view(np.uint8).reshape(-1, 8)[~known, :size]
             before = np.r_[0, np.cumsum(~known)]
-            offsets = np.r_[before[heads], before[-1]].astype(np.int32) * _HASH_BYTES
+            offsets = np.r_[before[heads], before[-1]].astype(np.int32) * size
             packed = pa.Array.from_buffers(
                 pa.binary(), len(heads), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(kept))]
             )
@@ -152,22 +165,28 @@ class SubstringDedup:
                 names=["key", "doc_id", "tag", "start", "count", "hashes"],
             )
 
-    def _repeated(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spans of windows that a document with a smaller id also holds."""
+    def _repeated(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+        """Spans of windows that a document with a smaller id also holds.
+
+        As long as windows are still to be verified, their first holders' come with them.
+        """
         for table in whole_groups(batches, "key"):
             table = table.combine_chunks()
-            sizes = pc.binary_length(table.column("hashes")).to_numpy() // _HASH_BYTES
+            sizes = pc.binary_length(table.column("hashes")).to_numpy() // size
             marked = table.filter(pa.array(sizes == 0)).select(["doc_id", "tag", "start", "count"])
-            yield from marked.to_batches()
+            yield from marked.append_column("sure", pa.array(np.ones(len(marked), dtype=bool))).to_batches()
             table, sizes = table.filter(pa.array(sizes > 0)).combine_chunks(), sizes[sizes > 0]
             if not len(sizes):
                 continue
             row = np.repeat(np.arange(len(sizes)), sizes)
             wide = np.zeros((len(row), 8), dtype=np.uint8)
             joined = b"".join(table.column("hashes").to_pylist())
-            wide[:, :_HASH_BYTES] = np.frombuffer(joined, dtype=np.uint8).reshape(-1, _HASH_BYTES)
+            wide[:, :size] = np.frombuffer(joined, dtype=np.uint8).reshape(-1, size)
             key = table.column("key").to_numpy().view(np.uint64)
-            later = _later(mix(wide.view(np.uint64).ravel()) ^ key[row], table.column("doc_id").to_numpy()[row])
+            values, docs = mix(wide.view(np.uint64).ravel()) ^ key[row], table.column("doc_id").to_numpy()[row]
+            later = _later(values, docs)
+            if size < _ALL_BYTES:
+                later |= _later(values, ~docs)  # in reverse order of ids
             # Neighbouring repeated windows of a row form a span.
             heads = np.flatnonzero(later & np.r_[True, ~later[:-1] | (row[1:] != row[:-1])])
             tails = np.flatnonzero(later & np.r_[~later[1:] | (row[1:] != row[:-1]), True])
@@ -175,7 +194,8 @@ class SubstringDedup:
             start = table.column("start").to_numpy()[row[heads]] + heads - begin
             source = table.select(["doc_id", "tag"]).take(pa.array(row[heads]))
             spans = source.append_column("start", pa.array(start.astype(np.int32)))
-            yield from spans.append_column("count", pa.array((tails - heads + 1).astype(np.int32))).to_batches()
+            spans = spans.append_column("count", pa.array((tails - heads + 1).astype(np.int32)))
+            yield from spans.append_column("sure", pa.array(np.full(len(heads), size == _ALL_BYTES))).to_batches()
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -196,6 +216,19 @@ class SubstringDedup:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_removed", "text"])
 
 
+def _covered(spans: pa.ListArray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of several texts begin a window of their spans, and of their sure ones."""
+    text = np.repeat(np.arange(len(spans)), pc.list_value_length(spans).to_numpy())
+    start, count, sure = (pc.struct_field(spans.flatten(), i).to_numpy(zero_copy_only=False) for i in range(3))
+    begin, found = first[text] + start, []
+    for chosen in (np.ones(len(sure), dtype=bool), sure):
+        steps = np.zeros(first[-1] + 1, dtype=np.int64)
+        np.add.at(steps, begin[chosen], 1)
+        np.add.at(steps, (begin + count)[chosen], -1)
+        found.append(np.cumsum(steps[:-1]) > 0)
+    return found[0], found[1]
+
+
 def _later(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether a smaller document has the same value."""
     order = np.lexsort((docs, values))

@@ -110,6 +110,14 @@ def test_repeated_passages_match_brute_force(odd_docs, no_docs):
     assert SubstringDedup().clean(no_docs).count() == 0
 
 
+def test_passages_that_share_a_name_and_most_of_a_hash_stay(spark):
+    """The first two texts are made up so that five bytes of their hashes agree; the third one does repeat the second."""
+    shared = " ".join(f"w{i}" for i in range(5, 16))
+    texts = [(1, f"w573 {shared} w82"), (2, f"w414 {shared} w1160"), (3, f"more w414 {shared} w1160")]
+    cleaned = SubstringDedup().clean(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert rows(cleaned, "doc_id", "n_removed", "text") == Counter([(1, 0, texts[0][1]), (2, 0, texts[1][1]), (3, 13, "more")])
+
+
 def test_near_duplicate_lines_match_brute_force(odd_docs, no_docs):
     earlier, expected = [], Counter()
     documents = sorted({(i, t) for i, t, *_ in odd_documents() if i not in (None, 21)}, key=lambda d: d[0])
