@@ -106,14 +106,14 @@ class LanguageModel:
         return found, counts
 
 
-def train(docs: DataFrame, max_grams: int = 1_000_000, calibration_rows: int = 2_000) -> LanguageModel:
+def train(docs: DataFrame, max_grams: int = 1_000_000) -> LanguageModel:
     """Learn a model for each ``lang`` of ``docs(doc_id, text, lang)``; rows without one are left out.
 
     All rows are counted. An n-gram stays if it makes up at least a share of
     1 / ``max_grams`` of its language's text, so no language has more than
-    ``max_grams`` of them and the model can be sent to every task. About
-    ``calibration_rows`` rows then set each language's rejection limit, at three
-    standard deviations above the mean cross-entropy of its own texts.
+    ``max_grams`` of them and the model can be sent to every task. All rows then
+    set each language's rejection limit, at three standard deviations above the
+    mean cross-entropy of its own texts. A language with a single text has none.
     """
     docs = docs.where("lang is not null and text is not null")
 
@@ -140,9 +140,7 @@ def train(docs: DataFrame, max_grams: int = 1_000_000, calibration_rows: int = 2
         models[name] = KneserNey(codes[chosen], counts[chosen])
     model = LanguageModel(models)
 
-    share = max(1, docs.count() // calibration_rows)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("doc_id", "text", "lang")
-    own = score(sample, model, keep=("lang",)).where("lang = lang_pred").groupBy("lang")
+    own = score(docs, model, keep=("lang",)).where("lang = lang_pred").groupBy("lang")
     for row in own.agg(F.avg("entropy").alias("mean"), F.stddev("entropy").alias("spread")).collect():
         if row["spread"] is not None:
             model.limits[model.languages.index(row["lang"])] = row["mean"] + 3 * row["spread"]

@@ -229,6 +229,13 @@ def test_languages_are_told_apart(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language_id.score(odd_docs, untrained).collect()} == {"und"}
 
 
+def test_rare_languages_have_limits(spark):
+    """Two made-up languages: two texts are written backwards."""
+    texts = [(i, prose(i, 8)[:: -1 if i < 2 else 1], "bb" if i < 2 else "aa") for i in range(6000)]
+    learned = language_id.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert learned.languages == ["aa", "bb"] and np.isfinite(learned.limits).all()
+
+
 def test_letters_are_told_by_their_whole_code_point():
     texts = ["\U0001f914\U0001f923", "\U00020000\U00020001", "\U0001f914", "\U00020020", None, "a \U0001f914 b"]
     codes, first = language_id.gram_codes(pa.array(texts))
