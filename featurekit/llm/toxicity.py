@@ -21,6 +21,9 @@ _TABLE_BITS, _DIMENSIONS, _FILTERS, _WIDTHS = 20, 8, 8, (1, 2, 3)
 #: Texts with average odds that each feature is counted to have beside its own.
 _SHRINK = 4.0
 
+#: Steps of a logit in which levels are counted to set the cuts.
+_STEPS = 100
+
 #: Frequent words that tell apart the languages which thresholds are set for.
 FUNCTION_WORDS = {
     "de": "der die und das nicht ist ein mit von auf sich dem",
@@ -146,48 +149,69 @@ class ToxicityModel:
 def train(labelled: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
     """Fit the classifier on ``labelled(doc_id, text, toxic)``.
 
-    About ``max_rows`` rows are used at most, drawn by a hash of their ids. Four
-    fifths of them train the network. On all of them, each language group with at
-    least ten toxic texts gets its own cut, halfway between the classes; the
-    others share one.
+    Four fifths of the rows train the network, but about four fifths of
+    ``max_rows`` at most, drawn by a hash of their ids. All other rows set the
+    cuts: each language group with at least ten toxic texts among them gets its
+    own, halfway between the classes; the others share one.
     """
     labelled = labelled.where("toxic is not null and text is not null")
-    share = max(1.0, labelled.count() / max_rows)
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 / share))
+    labelled = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
+    total = labelled.count()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(800_000 / max(1.0, total / max_rows))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            numbers, first, group = features(batch.column("text"))
+            numbers, first, _ = features(batch.column("text"))
             packed = [numbers[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(group), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "lang_group", "words"])
+            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "words"])
 
-    fields = f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, toxic int, lang_group long, words binary"
-    table = drawn.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(read, fields).toArrow()
+    fields = f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, toxic int, words binary"
+    table = labelled.where(drawn).mapInArrow(read, fields).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     model = ToxicityModel()
-    if table.num_rows == 0:
+    if total == 0:
         return model
     rows = [
         (np.frombuffer(words, dtype=np.int32).reshape(-1, len(_PREFIXES)), toxic)
         for words, toxic in zip(table.column("words").to_pylist(), table.column("toxic").to_pylist(), strict=True)
     ]
-    held = np.random.default_rng(11).permutation(len(rows)) % 5 == 0
-    model.fit([row for row, out in zip(rows, held.tolist(), strict=True) if not out])
-    levels = np.array([model.logits(numbers, np.array([0, len(numbers)]))[0] for numbers, _ in rows])
-    toxic, group = np.array([label for _, label in rows]) == 1, table.column("lang_group").to_numpy()
-    common = _cut(levels[held], toxic[held]) if toxic[held].sum() >= 5 else _cut(levels, toxic)
+    model.fit(rows)
+
+    counts = _count_levels(labelled.select("text", "toxic", (~drawn).alias("held")), model)
+    held, toxic = counts["held"], counts["toxic"]
+    common = _cut(counts, held if toxic[held].sum() >= 5 else np.ones(len(held), dtype=bool))
     for number in range(len(model.cuts)):
-        own = group == number
-        model.cuts[number] = _cut(levels[own & held], toxic[own & held]) if toxic[own & held].sum() >= 10 else common
+        own = held & (counts["lang_group"] == number)
+        model.cuts[number] = _cut(counts, own) if toxic[own].sum() >= 10 else common
     return model
 
 
-def _cut(levels: np.ndarray, toxic: np.ndarray) -> float:
+def _count_levels(texts: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
+    """How many toxic and other texts there are at each level, by language group and ``held``."""
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            numbers, first, group = features(batch.column("text"))
+            level = np.floor(np.clip(sent.value.logits(numbers, first), -30, 30) * _STEPS).astype(np.int64)
+            columns = [pa.array(group), batch.column("held"), pa.array(level), batch.column("toxic")]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang_group", "held", "level", "toxic"])
+
+    levels = texts.mapInArrow(read, "lang_group long, held boolean, level long, toxic int")
+    counts = levels.groupBy("lang_group", "held", "level").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n"))
+    table = counts.toArrow()
+    return {name: table.column(name).to_numpy() for name in table.column_names}
+
+
+def _cut(counts: dict[str, np.ndarray], chosen: np.ndarray) -> float:
     """The level that separates the classes with the fewest errors, midway between its neighbours."""
-    order = np.argsort(levels)
-    level, label = np.r_[levels[order][:1] - 1, levels[order], levels[order][-1:] + 1], toxic[order]
-    errors = np.r_[0, np.cumsum(label)] + (~label).sum() - np.r_[0, np.cumsum(~label)]
+    levels, at = np.unique(counts["level"][chosen], return_inverse=True)
+    toxic = np.bincount(at, weights=counts["toxic"][chosen])
+    other = np.bincount(at, weights=counts["n"][chosen]) - toxic
+    middle = (levels + 0.5) / _STEPS
+    level = np.r_[middle[:1] - 1, middle, middle[-1:] + 1]
+    errors = np.r_[0, np.cumsum(toxic)] + other.sum() - np.r_[0, np.cumsum(other)]
     best = np.flatnonzero(errors == errors.min())
     widest = best[np.argmax(level[best + 1] - level[best])]
     return float((level[widest] + level[widest + 1]) / 2)

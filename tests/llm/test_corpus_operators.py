@@ -269,3 +269,15 @@ def test_toxic_words_are_learned(spark, odd_docs, no_docs):
     untrained = toxicity.train(no_docs.withColumn("toxic", F.lit(1)))
     odd = toxicity.score(odd_docs, untrained).toPandas()
     assert len(odd) == len(odd_documents()) and odd["toxicity"].between(0, 1).all()
+
+
+def test_cuts_are_set_on_all_labels(spark):
+    """The toxic texts are made up: they hold an invented word. Few of the Spanish ones are toxic."""
+    texts = []
+    for i in range(4000):
+        spanish, toxic = i % 2 == 1, i % 10 == 0 or i % 100 == 1
+        opening = "los que del las" if spanish else "the of and to"
+        texts.append((i, f"{opening} {prose(i, 8)} {'grumblat' if toxic else 'meadow'}", int(toxic)))
+    learned = toxicity.train(spark.createDataFrame(texts, "doc_id long, text string, toxic int"), max_rows=1000)
+    cuts = dict(zip(toxicity.FUNCTION_WORDS, learned.cuts.tolist(), strict=True))
+    assert cuts["de"] == cuts["fr"] != cuts["es"]
