@@ -332,7 +332,9 @@ class JaccardJoin:
         asked = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
         ids = materialize(asked.join(nodes, "node").select("doc_id").distinct(), "asked")
         few = ids.count() <= BROADCAST_ROWS
-        chosen = texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+        ids = ids.withColumnRenamed("doc_id", "asked_id")
+        # A set may be held by rows with null ids alone.
+        chosen = texts.join(F.broadcast(ids) if few else ids, F.col("doc_id").eqNullSafe(F.col("asked_id")), "left_semi")
         names = ["node", *(f.split()[0] for f in fields.split(", "))]
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -31,6 +31,7 @@ def odd_documents() -> list[tuple]:
         (14, prose(3, 30) + "\n" + passage), (15, passage + "\r\n" + prose(4, 30)), (16, "x " * 40), (17, "x " * 50),
         (18, prose(5, 20_000)), (19, "été ÉTÉ naïve \U0001f600 ▁ \0"), (20, "été ÉTÉ naïve \U0001f600 ▁ \0"),
         (21, prose(6, 12)), (21, prose(6, 12)), (21, prose(7, 12)), (None, base), (None, "alone here"),
+        (None, edited(base, [30])),
     ]
     return [(i, t, None if k % 5 == 0 else "aa" if k % 2 else "bb", None if k % 7 == 0 else f"s{k % 3}", k, 99, "r", "h") for k, (i, t) in enumerate(texts)]
 
