@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurekit.llm import exact_dedup, language_id, mixing, pieces, sharding, topk_search, toxicity
+from featurekit.llm import byte_bpe, divergence, exact_dedup, language_id, mixing, pieces, sharding, topk_search, toxicity, whitening
 from featurekit.llm.jaccard_join import JaccardJoin
 from featurekit.llm.line_dedup import LineDedup
 from featurekit.llm.substring_dedup import SubstringDedup
@@ -105,3 +105,44 @@ def encode_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier one."""
     return LineDedup().clean(read_named(spark, base_dir, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four strongest whitened coordinates of every vector, one in each row."""
+    vectors = read_named(spark, base_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding")
+    placed = whitening.whiten(vectors, "embedding", model)
+    rows = placed.select("vec_id", "white.deviation", F.posexplode("white.position").alias("at", "whitened"))
+    explained = F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("at") + 1)
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained.cast("double").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def rank_model(folder: str | None = None) -> bytes:
+    """The byte-level BPE vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return byte_bpe.piece_model(byte_bpe.read_ranks(file.read()))
+
+
+def encode_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they spell."""
+    model = rank_model()
+    docs = read_named(spark, base_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), model).alias("ids"))
+    return docs.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
+def compare_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each one's leading terms."""
+    return divergence.audit(read_named(spark, base_dir, "documents"))
