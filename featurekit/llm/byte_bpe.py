@@ -83,8 +83,8 @@ def character_kinds() -> np.ndarray:
     return kinds
 
 
-def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into pre-tokens; ``first[i]`` is the number of text i's first one.
+def pre_tokens(texts: pa.Array, kind_of: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into pre-tokens; the second result has the number of each text's first one, and their count.
 
     A pre-token is a contraction such as ``'s``, or a run of letters, of numbers or of other
     characters, with one space before it if there is one, or a run of blanks without the last
@@ -100,7 +100,7 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     places = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
     edges = np.searchsorted(places, ends)
     # Each text gets a mark of no kind before and behind it, so that no rule looks into its neighbour.
-    kinds = np.insert(character_kinds()[points], edges, 0)
+    kinds = np.insert(kind_of[points], edges, 0)
     marks = edges + np.arange(len(edges))
     points = np.insert(points, edges, 0)
     blank, before = kinds == BLANK, np.r_[np.uint8(0), kinds[:-1]]
@@ -126,9 +126,10 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Codec:
     """Encodes and decodes texts inside a task."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, kind_of: np.ndarray | None = None):
         import sentencepiece
 
+        self.kind_of = kind_of
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.tokens = [as_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.unk_id())]
         self.known = pa.array(self.tokens, pa.large_binary())
@@ -146,7 +147,7 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        tokens, first = pre_tokens(texts)
+        tokens, first = pre_tokens(texts, self.kind_of)
         coded = tokens.dictionary_encode()
         ids, counts = self._split(coded.dictionary)
         codes = coded.indices.to_numpy()
@@ -162,10 +163,11 @@ class Codec:
 
 def encode(text: Column, model: bytes) -> Column:
     """The token ids of a text, packed as little-endian unsigned 32-bit integers; a null text has none."""
+    kind_of = character_kinds()
 
     @F.arrow_udf("binary")
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(model)
+        codec = Codec(model, kind_of)
         for texts in batches:
             parts = slices([pa.record_batch([texts], ["text"])])
             yield pa.array([ids for part in parts for ids in codec.encode(part.column(0))], pa.binary())

@@ -30,8 +30,8 @@ PRIOR = 5
 TOP_TERMS = 50
 #: Counts of one block of terms, and sources that one task compares with as many others.
 BLOCK_COUNTS, TILE_SOURCES = 1 << 18, 256
-#: Rows that a task adds up before it hands them on, and leaves that it compares at once.
-HELD_ROWS, HELD_LEAVES = 1 << 20, 1 << 19
+#: Text that a task counts at once, and leaves that it compares at once.
+SLICE_BYTES, HELD_LEAVES = 4 << 20, 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
@@ -40,44 +40,35 @@ _LOWER[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
 # ---------------------------------------------------------------- counting
 
 
-def _slice_counts(batch: pa.RecordBatch) -> pa.Table:
-    """Occurrences and documents of every term in a few texts, by language and source."""
-    words = words_of(batch.column("text"), letters_only=True)
-    inside = np.zeros(len(words.data) + 1, dtype=np.int8)
-    inside[words.starts] = 1
-    inside[words.ends] -= 1
-    letters = _LOWER[words.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]]
-    offsets = np.r_[0, np.cumsum(words.ends - words.starts)].astype(np.int64)
-    spelled = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-    coded = spelled.dictionary_encode()
-    owners = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-    kinds = max(len(coded.dictionary), 1)
-    found, counts = np.unique(owners * kinds + coded.indices.to_numpy(), return_counts=True)
-    groups = [batch.column(name).take(pa.array(found // kinds)) for name in ("lang", "source")]
-    terms = coded.dictionary.take(pa.array(found % kinds)).cast(pa.string())
-    return pa.table([*groups, terms, counts, np.ones_like(counts)], ["lang", "source", "term", "count", "documents"])
-
-
-def _added_up(parts: list[pa.Table]) -> pa.Table:
-    keys, sums = ["lang", "source", "term"], ["count", "documents"]
-    total = pa.concat_tables(parts).group_by(keys).aggregate([(name, "sum") for name in sums])
-    return total.select([*keys, *(f"{name}_sum" for name in sums)]).rename_columns([*keys, *sums])
-
-
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of a task's documents, added up as far as HELD_ROWS allow."""
-    parts, rows = [], 0
-    for batch in slices(batches):
-        parts.append(_slice_counts(batch))
-        rows += len(parts[-1])
-        if rows > HELD_ROWS:
-            parts = [_added_up(parts)]
-            rows = len(parts[0])
-            if rows > HELD_ROWS // 2:
-                yield from parts.pop().to_batches()
-                rows = 0
-    if parts:
-        yield from _added_up(parts).to_batches()
+    """Occurrences and documents of every term, by language and source, added up over each slice of texts."""
+    for batch in slices(batches, size=SLICE_BYTES):
+        words = words_of(batch["text"], letters_only=True)
+        inside = np.zeros(len(words.data) + 1, dtype=np.int8)
+        inside[words.starts] = 1
+        inside[words.ends] -= 1
+        letters = _LOWER[words.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]]
+        offsets = np.r_[0, np.cumsum(words.ends - words.starts)].astype(np.int64)
+        spelled = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+        coded = spelled.dictionary_encode()
+        kinds = max(len(coded.dictionary), 1)
+        owners = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+        found, counts = np.unique(owners * kinds + coded.indices.to_numpy(), return_counts=True)
+        # From once for each document to once for each group.
+        numbers: dict[tuple[str, str], int] = {}
+        keys = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
+        group = np.array([numbers.setdefault(key, len(numbers)) for key in keys])
+        found, same = np.unique(group[found // kinds] * kinds + found % kinds, return_inverse=True)
+        lang, source = (pa.array(names, pa.string()).take(pa.array(found // kinds)) for names in zip(*numbers, strict=True))
+        yield pa.record_batch(
+            {
+                "lang": lang,
+                "source": source,
+                "term": coded.dictionary.take(pa.array(found % kinds)).cast(pa.string()),
+                "count": np.bincount(same, counts, len(found)).astype(np.int64),
+                "documents": np.bincount(same, minlength=len(found)),
+            }
+        )
 
 
 def term_counts(docs: DataFrame) -> DataFrame:

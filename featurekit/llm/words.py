@@ -70,13 +70,13 @@ class Words(NamedTuple):
     offsets: np.ndarray  # first byte of each text; one more entry closes the last text
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each slice hold about SLICE_BYTES bytes."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of each slice hold about ``size`` bytes."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        slot = np.cumsum(lengths, dtype=np.int64) // SLICE_BYTES
+        slot = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(slot)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(start, end - start)

@@ -81,7 +81,7 @@ def ranks() -> dict[bytes, int]:
 
 def test_byte_bpe_equals_tiktoken():
     plain = tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks(), special_tokens={})
-    codec = byte_bpe.Codec(byte_bpe.piece_model(ranks()))
+    codec = byte_bpe.Codec(byte_bpe.piece_model(ranks()), byte_bpe.character_kinds())
     draw = random.Random(3)
     bits = ["'", "s", "t", "re", "ve", "m", "ll", "d", " ", " ", "\n", "\t", "a", "É", "1", "٣", "!", "\0", " ", "漢", "\U0001f600", "́", "S"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(14))) for _ in range(5000)]
