@@ -145,7 +145,7 @@ class Codec:
         ids[np.repeat(new, counts)] = [i for p in parts for i in p]
         return ids, counts
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         tokens, first = pre_tokens(texts, self.kind_of)
         coded = tokens.dictionary_encode()
@@ -154,8 +154,8 @@ class Codec:
         begins, lengths = (np.cumsum(counts) - counts)[codes], counts[codes]
         ends = np.r_[0, np.cumsum(lengths)]
         every = ids[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])].astype("<u4")
-        cuts = ends[first].tolist()
-        return [every[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        offsets = (ends[first] * every.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(every)])
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
@@ -169,8 +169,8 @@ def encode(text: Column, model: bytes) -> Column:
     def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(model, kind_of)
         for texts in batches:
-            parts = slices([pa.record_batch([texts], ["text"])])
-            yield pa.array([ids for part in parts for ids in codec.encode(part.column(0))], pa.binary())
+            parts = [codec.encode(part["text"]) for part in slices([pa.record_batch([texts], ["text"])])]
+            yield pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     return packed_ids(text)
 

@@ -86,7 +86,7 @@ def test_byte_bpe_equals_tiktoken():
     bits = ["'", "s", "t", "re", "ve", "m", "ll", "d", " ", " ", "\n", "\t", "a", "É", "1", "٣", "!", "\0", " ", "漢", "\U0001f600", "́", "S"]
     texts = ["".join(draw.choices(bits, k=draw.randrange(14))) for _ in range(5000)]
     texts += ["a" * 3000, "ab" * 5000, " " * 999, "'" * 777, "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)]
-    for text, packed in zip(texts, codec.encode(pa.array(texts)), strict=True):
+    for text, packed in zip(texts, codec.encode(pa.array(texts)).to_pylist(), strict=True):
         assert np.frombuffer(packed, dtype="<u4").tolist() == plain.encode_ordinary(text), repr(text[:80])
         assert codec.decode(packed) == text.encode()
 
