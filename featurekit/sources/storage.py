@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +42,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def new_name(label: str) -> str:
     """A fresh catalog identifier, so that concurrent runs never collide."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, so that later steps don't compute it again."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
