@@ -28,6 +28,8 @@ from pyspark.sql.types import (
 
 QUANTILE_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95]
 QUANTILE_NAMES = ["q05", "q25", "q50", "q75", "q95"]
+# Value ranges that a column is cut into at once, and how many values a range may hold to be sorted.
+RANGES, RANGE_VALUES = 200, 1_000_000
 
 
 def is_missing(df: DataFrame, column: str) -> Column:
@@ -174,104 +176,84 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 # ----------------------------------------------------------- numeric stats
 
 
+def order_statistics(df: DataFrame, wanted: dict[str, set[int]], ranges: int = RANGES) -> dict[tuple[str, int], float]:
+    """The values at the given positions, from 0, of each column's sorted non-null doubles.
+
+    No task ever holds a whole column. A sketch of fixed size cuts a column into value ranges, exact
+    counts locate the ranges that hold a wanted position, and ranges with up to RANGE_VALUES values are
+    sorted. Larger ones are cut again like columns of their own. A frequent value gets a range to
+    itself and is found without sorting. Spark's driver sees range borders, counts and the results.
+    """
+    wanted = {c: ks for c, ks in wanted.items() if ks}
+    if not wanted:
+        return {}
+    columns = list(wanted)
+    values = df.select(*[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    shares = [i / ranges for i in range(ranges + 1)]
+    sketch = values.agg(*[F.percentile_approx(v, shares, 10 * ranges) for v in values.columns]).first()
+    # A border and the next larger double enclose one value.
+    borders = [sorted({b for x in cuts or () for b in (x, math.nextafter(x, math.inf)) if math.isfinite(b)}) for cuts in sketch]
+    splits = [[-math.inf, *cuts, math.inf] if cuts else [-math.inf, 0.0, math.inf] for cuts in borders]
+    ranged = Bucketizer(splitsArray=splits, inputCols=values.columns, outputCols=[f"r{i}" for i in range(len(columns))]).transform(values)
+    pairs = [F.struct(F.lit(i).alias("i"), F.col(f"r{i}").cast("int").alias("r"), F.col(f"v{i}").alias("x")) for i in range(len(columns))]
+    long = ranged.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull())
+    found: dict[tuple[str, int], float] = {}
+    again: dict[tuple[int, int], dict[int, int]] = {}  # ranges that hold wanted positions: position there -> position in the column
+    crowded = set()
+    below, column = 0, None
+    for i, r, n, least, most in long.groupBy("i", "r").agg(F.count("x"), F.min("x"), F.max("x")).orderBy("i", "r").collect():
+        below = below if i == column else 0
+        inside = {k - below: k for k in wanted[columns[i]] if below <= k < below + n}
+        if least == most:
+            found |= {(columns[i], k): least for k in inside.values()}
+        elif inside:
+            again[i, r] = inside
+            crowded |= {(i, r)} if n > RANGE_VALUES else set()
+        below, column = below + n, i
+    if crowded:
+        names = {f"{i}_{r}": (i, r) for i, r in crowded}
+        parts = ranged.select(*[F.when(F.col(f"r{i}") == r, F.col(f"v{i}")).alias(name) for name, (i, r) in names.items()])
+        for (name, k), x in order_statistics(parts, {name: set(again[at]) for name, at in names.items()}, ranges).items():
+            found[columns[names[name][0]], again[names[name]][k]] = x
+    small = [at for at in again if at not in crowded]
+    if small:
+        positions = df.sparkSession.createDataFrame([(*at, k) for at in small for k in again[at]], "i int, r int, k long")
+        chosen = long.join(F.broadcast(positions), ["i", "r"], "left_semi")
+        upto = F.sum("n").over(Window.partitionBy("i", "r").orderBy("x"))
+        ranked = chosen.groupBy("i", "r", "x").agg(F.count("x").alias("n")).withColumn("upto", upto)
+        hits = ranked.join(F.broadcast(positions), ["i", "r"]).where("k < upto and k >= upto - n")
+        found |= {(columns[h["i"]], again[h["i"], h["r"]][h["k"]]): h["x"] for h in hits.collect()}
+    return found
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     probs: Sequence[float] = QUANTILE_PROBS,
-    buckets: int | None = None,
+    buckets: int = RANGES,
     counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Exact quantiles of each column's present values, interpolated linearly
     between order statistics at position p(n-1), counted from 0.
 
-    No task ever holds a whole column. A fixed-size quantile sketch splits each
-    column into about ``buckets`` value ranges; exact counts per range locate
-    the ranges holding the needed order statistics; only those few ranges are
-    then ranked, after equal values are collapsed with their counts (so a hot
-    value costs one row). ``counts`` (present values per column) saves a pass
-    when the caller already has them. The driver sees only per-column counts, sketch
-    boundaries and the chosen order statistics. Returns (column, n, q0, q1, ...).
+    ``buckets`` is the number of value ranges tried at once (see ``order_statistics``). ``counts``
+    (present values per column) saves a pass when the caller already has them. Returns
+    (column, n, q0, q1, ...).
     """
-    spark = df.sparkSession
     columns = list(columns)
     schema = "column string, n bigint, " + ", ".join(f"q{i} double" for i in range(len(probs)))
-    wide = df.select(*[present(df, c).cast("double").alias(f"v{i}") for i, c in enumerate(columns)])
+    numbers = df.select(*[present(df, c).cast("double").alias(c) for c in columns])
     if counts is None:
-        n_row = wide.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(columns))]).first()
-        counts = {c: n_row[f"n{i}"] for i, c in enumerate(columns)}
-    largest = max(counts.values(), default=0)
-    if buckets is None:
-        # Ranges of about a million values each, within the sketch's limits.
-        buckets = int(min(100_000, max(100, largest // 1_000_000)))
-    percentages = [i / buckets for i in range(1, buckets)]
-    sketch_row = wide.agg(
-        *[F.percentile_approx(f"v{i}", percentages, 10 * buckets).alias(f"s{i}") for i in range(len(columns))]
-    ).first()
-    splits = [[-math.inf, *sorted({x for x in sketch_row[f"s{i}"] or [] if math.isfinite(x)}), math.inf] for i in range(len(columns))]
-    bucketed = Bucketizer(
-        splitsArray=splits,
-        inputCols=[f"v{i}" for i in range(len(columns))],
-        outputCols=[f"b{i}" for i in range(len(columns))],
-    ).transform(wide)
-    long_b = bucketed.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column"), F.col(f"b{i}").cast("int").alias("bucket"), F.col(f"v{i}").alias("x"))
-                    for i, c in enumerate(columns)
-                ]
-            )
-        )
-    ).where(F.col("x").isNotNull())
-    needed = sorted(
-        {
-            (c, k)
-            for c in columns
-            if counts[c]
-            for p in probs
-            for k in (math.floor(p * (counts[c] - 1)), math.ceil(p * (counts[c] - 1)))
-        }
-    )
-    order_stats: dict[tuple[str, int], float] = {}
-    if needed:
-        bucket_counts = long_b.groupBy("column", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
-        w = Window.partitionBy("column").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-        starts = bucket_counts.withColumn("start", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
-        targets = spark.createDataFrame(needed, "column string, k long")
-        located = (
-            targets.join(starts, "column")
-            .where((F.col("k") >= F.col("start")) & (F.col("k") < F.col("start") + F.col("cnt")))
-            .select("column", "bucket", "k", (F.col("k") - F.col("start")).alias("local"))
-        )
-        chosen = located.select("column", "bucket").distinct()
-        # Equal values are counted together first, so a value held by a third
-        # of all rows is one row here; the running count then gives each
-        # distinct value the rank interval it covers.
-        rw = Window.partitionBy("column", "bucket").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = (
-            long_b.join(F.broadcast(chosen), ["column", "bucket"])
-            .groupBy("column", "bucket", "x")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .withColumn("upto", F.sum("cnt").over(rw))
-            .join(F.broadcast(located), ["column", "bucket"])
-            .where((F.col("local") >= F.col("upto") - F.col("cnt")) & (F.col("local") < F.col("upto")))
-            .select("column", "k", "x")
-        )
-        order_stats = {(r["column"], r["k"]): r["x"] for r in ranked.collect()}
-    rows = []
-    for c in columns:
-        n = counts[c]
-        qs = []
-        for p in probs:
-            if not n:
-                qs.append(None)
-                continue
-            pos = p * (n - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            x_lo, x_hi = order_stats[(c, lo)], order_stats[(c, hi)]
-            qs.append(x_lo if x_lo == x_hi else x_lo + (pos - lo) * (x_hi - x_lo))
-        rows.append((c, n, *qs))
-    return spark.createDataFrame(rows, schema)
+        counts = numbers.agg(*[F.count(c).alias(c) for c in columns]).first().asDict()
+    places = {c: [p * (counts[c] - 1) for p in probs] if counts[c] else [] for c in columns}
+    found = order_statistics(numbers, {c: {f(x) for x in at for f in (math.floor, math.ceil)} for c, at in places.items()}, buckets)
+
+    def between(column: str, at: float) -> float:
+        low, high = found[column, math.floor(at)], found[column, math.ceil(at)]
+        return low if low == high else low + (at - math.floor(at)) * (high - low)
+
+    rows = [(c, counts[c], *([between(c, at) for at in places[c]] or [None] * len(probs))) for c in columns]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def numeric_stats(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
@@ -319,7 +301,8 @@ def numeric_stats(df: DataFrame, columns: Sequence[str] | None = None, exact: bo
     skew = F.when(ok_m2 & (n >= 3), F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
     kurt = F.when(ok_m2 & (n >= 4), ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
     if exact:
-        counts = {c: wide.first()[f"{c}__n"] for c in columns}
+        moments = wide.first()
+        counts = {c: moments[f"{c}__n"] for c in columns}
         q = exact_quantiles(df, columns, QUANTILE_PROBS, counts=counts).select(
             "column", *[F.col(f"q{i}").alias(name) for i, name in enumerate(QUANTILE_NAMES)]
         )

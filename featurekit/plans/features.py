@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurekit.operators.drift import drift
 from featurekit.plans.curation import clean_epoch_rows, curate_locations
 from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations, raw_locations
-from featurekit.plans.sales import customer_features, raw_order_sales
-from featurekit.sources.feature_tables import create_feature_table, merge_features
+from featurekit.plans.sales import CUSTOMER_ORDER_FEATURES_SQL, LOCATION_SALES_FEATURES_SQL, customer_features, location_features, raw_order_sales
+from featurekit.plans.stores import STORE_ITEM_COUNT_FEATURES_SQL, raw_store_item_counts, store_features
+from featurekit.sources.feature_tables import create_feature_table, merge_features, publish, set_property, stage_merge
 from featurekit.sources.io import overwrite_table, quote_ident
-from featurekit.sources.storage import new_folder, new_name
+from featurekit.sources.storage import new_folder, new_name, write_once
 
 LOCATION_KEY = "location_id"
 LOCATION_DESCRIPTION = "Curated location attributes, one row per location_id"
@@ -81,16 +83,11 @@ def refresh_locations(
         overwrite_table(curated_run, curated_name, database_location)
         good, bad = clean_epoch_rows(spark.table(curated_name))
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
-        # The clean rows feed the key check and the write; keep them once.
-        good = good.persist()
-        try:
-            if spark.catalog.tableExists(feature_name):
-                merge_features(good, feature_name)
-            else:
-                create_feature_table(good, feature_name, LOCATION_KEY, feature_path, LOCATION_DESCRIPTION)
-        finally:
-            good.unpersist()
-        spark.sql(f"ALTER TABLE {quote_ident(feature_name)} SET TBLPROPERTIES ('{EPOCH_PROPERTY}' = '{epoch}')")
+        if spark.catalog.tableExists(feature_name):
+            merge_features(good, feature_name)
+        else:
+            create_feature_table(good, feature_name, LOCATION_KEY, feature_path, LOCATION_DESCRIPTION)
+        set_property(spark, feature_name, EPOCH_PROPERTY, str(epoch))
     return spark.table(feature_name)
 
 
@@ -154,6 +151,46 @@ def refresh_customers(features: DataFrame, name: str, path: str, database_locati
     return create_feature_table(features, name, CUSTOMER_KEY, path, CUSTOMER_DESCRIPTION, database_location)
 
 
+def extend_locations(sales: DataFrame, stores: DataFrame, feature_name: str, quarantine_path: str) -> DataFrame:
+    """Merge sales and item-count features into the location feature table as new columns.
+
+    Store features go to every location with the store's number. Those of a store that no location
+    carries are written to the quarantine instead.
+    """
+    spark = sales.sparkSession
+    merge_features(sales, feature_name)
+    places = spark.table(feature_name).select("location_id", F.col("location_number").alias("StoreID"))
+    stores = write_once(stores.withColumn("StoreID", F.col("StoreID").cast("bigint")), "store-features")
+    stores.join(places, "StoreID", "left_anti").write.mode("overwrite").parquet(quarantine_path)
+    return merge_features(places.join(stores, "StoreID").drop("StoreID"), feature_name)
+
+
+def extend_location_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The refreshed location feature table with sales and item-count features."""
+    name, path, db_path = new_feature_table(spark, "wide_locations")
+    database = name.split(".")[0]
+    quarantine = new_folder(spark, f"quarantine/{database}")
+    refresh_locations(spark, raw_locations(spark, base_dir), f"{database}.curated_run", name, path, f"{quarantine}/locations", db_path)
+    sales, stores = location_features(raw_order_sales(spark, base_dir)), store_features(raw_store_item_counts(spark, base_dir))
+    return extend_locations(sales, stores, name, f"{quarantine}/stores")
+
+
+def customer_feature_drift(spark: SparkSession, base_dir: str, first_until: str = "2025-12-01 00:00:00+00:00") -> DataFrame:
+    """How a refresh changes the customer features, computed before readers see it.
+
+    The first refresh knows the lines loaded before ``first_until``, the second one all lines.
+    """
+    raw = raw_order_sales(spark, base_dir)
+    name, path, db_path = new_feature_table(spark, "customer_drift")
+    known = raw.where(F.col("loaded_at") < F.lit(first_until).cast("timestamp"))
+    published = refresh_customers(customer_features(known), name, path, db_path)
+    staged = stage_merge(customer_features(raw), name)
+    columns = [c for c in published.columns if c != CUSTOMER_KEY]
+    report = write_once(drift(published, staged.rows(spark), columns), "customer-drift")
+    publish(spark, staged)
+    return report
+
+
 # ------------------------------------------------------------- DuckDB oracles
 
 
@@ -190,3 +227,38 @@ UNION ALL SELECT 'inserted', count(*) FILTER (WHERE tk IS NULL AND sk IS NOT NUL
 
 REFRESH_LOCATION_FEATURES_SQL = f"""{CLEAN_LOCATION_ROWS_SQL}
 SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY epoch_id DESC) = 1"""
+
+
+EXTEND_LOCATION_FEATURES_SQL = f"""
+WITH places AS ({REFRESH_LOCATION_FEATURES_SQL}),
+sales AS ({LOCATION_SALES_FEATURES_SQL}),
+stores AS ({STORE_ITEM_COUNT_FEATURES_SQL})
+SELECT places.* REPLACE (coalesce(places.location_id, sales.location_id) AS location_id),
+       sales.* EXCLUDE (location_id), stores.* EXCLUDE (StoreID)
+FROM places FULL JOIN sales ON places.location_id = sales.location_id
+LEFT JOIN stores ON stores.StoreID = places.location_number"""
+
+_EARLY_FEATURES_SQL = CUSTOMER_ORDER_FEATURES_SQL.replace(
+    "FROM order_sales", "FROM (SELECT * FROM order_sales WHERE loaded_at < '2025-12-01 00:00:00+00')"
+)
+_DRIFT_COLUMNS = ["n_orders", "n_lines", "net_total", "first_order_ts", "last_order_ts", "n_locations", "return_lines"]
+
+
+def _statistics_sql(table: str, value: str) -> str:
+    def one(column: str) -> str:
+        number = f"epoch_us({column}) / 1000000.0" if column.endswith("_ts") else column
+        return f"SELECT '{column}' AS \"column\", CAST({number} AS DOUBLE) AS x FROM {table}"
+
+    values = " UNION ALL ".join(one(c) for c in _DRIFT_COLUMNS)
+    return f"""
+  SELECT "column", unnest(['count', 'mean', 'q25', 'q50', 'q75']) AS statistic,
+         unnest([count(x), avg(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5), quantile_cont(x, 0.75)]) AS {value}
+  FROM ({values}) GROUP BY "column\""""
+
+
+CUSTOMER_FEATURE_DRIFT_SQL = f"""
+WITH old AS ({_EARLY_FEATURES_SQL}),
+fresh AS ({CUSTOMER_ORDER_FEATURES_SQL}),
+merged AS (SELECT * FROM fresh UNION ALL SELECT * FROM old ANTI JOIN fresh USING (customer_id))
+SELECT "column", statistic, before, after, after - before AS change
+FROM ({_statistics_sql("old", "before")}) JOIN ({_statistics_sql("merged", "after")}) USING ("column", statistic)"""

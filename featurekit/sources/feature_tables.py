@@ -1,27 +1,36 @@
 """Primary-keyed feature tables kept current by upserts.
 
-A feature table is an external Parquet table whose primary key and description
-live in the catalog (``TBLPROPERTIES`` and ``COMMENT``). Parquet has no
-``MERGE``, so every change is published as a new version: the merged rows are
-written to a fresh folder below the table's base folder, then the table is
-repointed to it in one catalog statement. A failed or stopped write never
-touches the published version, and readers see either the old or the new rows.
-Only one writer may change a table at a time.
+A feature table is a catalog view over Parquet folders below the table's base folder. Its primary key,
+description and list of folders live in the catalog. Rows are laid out in buckets by a hash of their
+key. Parquet has no ``MERGE``, so a change writes the buckets that it touches to a new folder, and the
+new view takes these buckets from there and all others from where they lie: the work is in proportion
+to what changed.
+
+A change is staged first. Its rows can be read and checked while everyone else still sees the published
+table. Publishing replaces the view in one catalog statement, so readers see the old or the new rows,
+never a mix, and a change that failed, stopped or was rejected never becomes visible. Only one writer
+may change a table at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurekit.sources.io import ensure_database, quote_ident, quote_literal
-from featurekit.sources.versioned import point_table
+from featurekit.sources.storage import write_once
 
 KEYS_PROPERTY = "featurekit.primary_keys"
 BASE_PROPERTY = "featurekit.base_path"
+BUCKETS_PROPERTY = "featurekit.buckets"
+FOLDERS_PROPERTY = "featurekit.folders"
+_BUCKET = "featurekit_bucket"
+#: A new table gets a bucket for so many rows, within these limits: a merge rewrites whole buckets.
+BUCKET_ROWS, FEWEST_BUCKETS, MOST_BUCKETS = 1_000_000, 16, 4_096
 
 
 class KeyViolationError(ValueError):
@@ -65,8 +74,103 @@ def table_keys(spark: SparkSession, name: str) -> list[str]:
     return value.split(",")
 
 
-def _new_version(base: str) -> str:
-    return f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
+def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
+    """Record a value with feature table ``name``; later versions keep it."""
+    spark.sql(f"ALTER VIEW {quote_ident(name)} SET TBLPROPERTIES ({quote_literal(key)} = {quote_literal(value)})")
+
+
+@dataclass(frozen=True)
+class Folder:
+    """Some buckets of a feature table, in the folder of the change that wrote them."""
+
+    path: str
+    width: int  # how many of the table's columns it holds; later ones were added by later changes
+    buckets: frozenset[int]
+
+
+@dataclass(frozen=True)
+class FeatureVersion:
+    """One state of a feature table, published or staged."""
+
+    name: str
+    keys: tuple[str, ...]
+    base: str
+    description: str
+    buckets: int
+    columns: tuple[tuple[str, str], ...]  # names and types
+    folders: tuple[Folder, ...]
+    properties: tuple[tuple[str, str], ...] = ()  # set by ``set_property``
+
+    def select(self, buckets: frozenset[int] | None = None) -> str:
+        """SQL for the rows, or for those in the given buckets."""
+        parts = []
+        for folder in self.folders:
+            wanted = folder.buckets if buckets is None else folder.buckets & buckets
+            if not wanted:
+                continue
+            known = [quote_ident(name) for name, _ in self.columns[: folder.width]]
+            added = [f"CAST(NULL AS {kind}) AS {quote_ident(name)}" for name, kind in self.columns[folder.width :]]
+            path = folder.path.replace("`", "``")
+            numbers = ", ".join(map(str, sorted(wanted)))
+            parts.append(f"SELECT {', '.join(known + added)} FROM parquet.`{path}` WHERE {_BUCKET} IN ({numbers})")
+        if not parts:
+            parts = [f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {quote_ident(name)}' for name, kind in self.columns)} WHERE false"]
+        return " UNION ALL ".join(parts)
+
+    def bucket(self) -> Column:
+        """A row's bucket; it equals the number of the partition that ``repartition`` by key gives the row."""
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
+
+    def touched_by(self, rows: DataFrame) -> frozenset[int]:
+        return frozenset(r[0] for r in rows.select(self.bucket()).distinct().collect())
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        return spark.sql(self.select())
+
+    def rewritten(self, rows: DataFrame, touched: frozenset[int]) -> FeatureVersion:
+        """Write ``rows``, the whole new contents of the ``touched`` buckets, to a new folder."""
+        path = f"{self.base.rstrip('/')}/v-{uuid.uuid4().hex}"
+        dealt = rows.repartition(self.buckets, *self.keys).withColumn(_BUCKET, self.bucket())
+        dealt.write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+        kept = [replace(f, buckets=f.buckets - touched) for f in self.folders if f.buckets - touched]
+        # A bucket may have lost all its rows.
+        stored = rows.sparkSession.read.schema(dealt.schema).parquet(path).select(_BUCKET).distinct()
+        written = frozenset(r[0] for r in stored.collect())
+        new = [Folder(path, len(rows.columns), written)] if written else []
+        return replace(self, columns=tuple(rows.dtypes), folders=(*kept, *new))
+
+
+def _read_version(spark: SparkSession, name: str) -> FeatureVersion:
+    """The published state of feature table ``name``."""
+    keys = tuple(table_keys(spark, name))
+    props = _properties(spark, name)
+    folders = []
+    for line in props[FOLDERS_PROPERTY].split():
+        folder, width, mask = line.split(":")
+        members = frozenset(b for b in range(int(props[BUCKETS_PROPERTY])) if int(mask, 16) >> b & 1)
+        folders.append(Folder(f"{props[BASE_PROPERTY].rstrip('/')}/{folder}", int(width), members))
+    own = (KEYS_PROPERTY, BASE_PROPERTY, BUCKETS_PROPERTY, FOLDERS_PROPERTY)
+    others = tuple((k, v) for k, v in props.items() if k.startswith("featurekit.") and k not in own)
+    columns = tuple(spark.table(name).dtypes)
+    description = table_description(spark, name) or ""
+    return FeatureVersion(name, keys, props[BASE_PROPERTY], description, int(props[BUCKETS_PROPERTY]), columns, tuple(folders), others)
+
+
+def publish(spark: SparkSession, version: FeatureVersion) -> DataFrame:
+    """Make a staged version the one that readers of its table see."""
+    folders = " ".join(f"{f.path.rsplit('/', 1)[1]}:{f.width}:{sum(1 << b for b in f.buckets):x}" for f in version.folders)
+    properties = dict(version.properties) | {
+        KEYS_PROPERTY: ",".join(version.keys),
+        BASE_PROPERTY: version.base,
+        BUCKETS_PROPERTY: str(version.buckets),
+        FOLDERS_PROPERTY: folders,
+    }
+    listed = ", ".join(f"{quote_literal(k)} = {quote_literal(v)}" for k, v in properties.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_ident(version.name)} COMMENT {quote_literal(version.description)} "
+        f"TBLPROPERTIES ({listed}) AS {version.select()}"
+    )
+    return spark.table(version.name)
 
 
 def create_feature_table(
@@ -76,10 +180,11 @@ def create_feature_table(
     path: str,
     description: str = "",
     database_location: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Create a keyed, described feature table at ``path`` loaded with ``df``.
 
-    Null or repeated keys fail before anything is written. Creating an existing
+    Null or repeated keys fail before anything is written there. Creating an existing
     table again with the same keys changes nothing; other keys are an error.
     """
     spark = df.sparkSession
@@ -92,19 +197,15 @@ def create_feature_table(
         if existing != keys:
             raise ValueError(f"{name} exists with primary key {existing}, not {keys}")
         return spark.table(name)
-    check_keys(df, keys)
+    rows = write_once(df, "feature-rows")
+    check_keys(rows, keys)
     parts = name.split(".")
     if len(parts) >= 2:
         ensure_database(spark, parts[-2], database_location)
-    version = _new_version(path)
-    df.write.mode("errorifexists").parquet(version)
-    spark.sql(
-        f"CREATE TABLE {quote_ident(name)} USING parquet LOCATION {quote_literal(version)} "
-        f"COMMENT {quote_literal(description)} "
-        f"TBLPROPERTIES ({quote_literal(KEYS_PROPERTY)} = {quote_literal(','.join(keys))}, "
-        f"{quote_literal(BASE_PROPERTY)} = {quote_literal(path)})"
-    )
-    return spark.table(name)
+    if buckets is None:
+        buckets = min(max(rows.count() // BUCKET_ROWS, FEWEST_BUCKETS), MOST_BUCKETS)
+    empty = FeatureVersion(name, tuple(keys), path, description, buckets, tuple(df.dtypes), ())
+    return publish(spark, empty.rewritten(rows, frozenset(range(buckets))))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -152,29 +253,33 @@ def upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> D
     return joined.select(*cols)
 
 
-def merge_features(df: DataFrame, name: str) -> DataFrame:
+def stage_merge(df: DataFrame, name: str) -> FeatureVersion:
+    """Upsert ``df`` into feature table ``name`` without publishing the result.
+
+    ``df`` is computed once and must pass the key check. Only buckets that hold one of its keys are
+    read and rewritten. New columns are added to the table. ``publish`` makes the result visible.
+    """
+    spark = df.sparkSession
+    version = _read_version(spark, name)
+    source = write_once(df, "feature-rows")
+    check_keys(source, version.keys)
+    # Types are compared before keys are hashed, since equal numbers of two types hash apart.
+    upsert(spark.table(name), source, version.keys)
+    touched = version.touched_by(source)
+    return version.rewritten(upsert(spark.sql(version.select(touched)), source, version.keys), touched)
+
+
+def merge_features(df: DataFrame, name: str, check: Callable[[DataFrame, DataFrame], None] | None = None) -> DataFrame:
     """Upsert ``df`` into feature table ``name`` and publish the new version.
 
-    The source must pass the key check. The merged rows are written to a new
-    folder; new columns are added to the table; the table is then repointed
-    to the new folder. A failure at any step before the repoint leaves the
-    published table as it was.
+    ``check`` may compare the published rows with the merged ones before anyone sees these, and stop
+    the change by raising an error. A failure at any step leaves the published table as it was.
     """
     spark = df.sparkSession
-    keys = table_keys(spark, name)
-    props = _properties(spark, name)
-    check_keys(df, keys)
-    target = spark.table(name)
-    merged = upsert(target, df, keys)
-    version = _new_version(props[BASE_PROPERTY])
-    merged.write.mode("errorifexists").parquet(version)
-    t_types = dict(target.dtypes)
-    added = [(c, t) for c, t in df.dtypes if c not in t_types]
-    if added:
-        cols = ", ".join(f"{quote_ident(c)} {t}" for c, t in added)
-        spark.sql(f"ALTER TABLE {quote_ident(name)} ADD COLUMNS ({cols})")
-    point_table(spark, name, version)
-    return spark.table(name)
+    version = stage_merge(df, name)
+    if check:
+        check(spark.table(name), version.rows(spark))
+    return publish(spark, version)
 
 
 def replace_keys(touched: DataFrame, rows: DataFrame, name: str) -> DataFrame:
@@ -184,13 +289,11 @@ def replace_keys(touched: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     version is published like that of ``merge_features``.
     """
     spark = rows.sparkSession
-    keys = table_keys(spark, name)
-    target = spark.table(name)
-    merged = target.join(touched.select(*keys), keys, "left_anti").select(*target.columns).unionByName(rows)
-    version = _new_version(_properties(spark, name)[BASE_PROPERTY])
-    merged.write.mode("errorifexists").parquet(version)
-    point_table(spark, name, version)
-    return spark.table(name)
+    version = _read_version(spark, name)
+    buckets = version.touched_by(touched)
+    target = spark.sql(version.select(buckets))
+    kept = target.join(touched.select(*version.keys), list(version.keys), "left_anti").select(*target.columns)
+    return publish(spark, version.rewritten(kept.unionByName(rows), buckets))
 
 
 def table_description(spark: SparkSession, name: str) -> str | None:

@@ -3,6 +3,7 @@ import os
 
 import pytest
 
+from featurekit.operators import profiling
 from featurekit.operators.profiling import distinct_counts, exact_quantiles, histogram, numeric_stats, top_values
 from featurekit.plans import profiles as PR
 from tests.conftest import data_dir
@@ -122,3 +123,18 @@ def test_distinct_timestamps_do_not_depend_on_the_session_time_zone(spark):
         assert distinct_counts(df, ["t"]).first()["n_distinct"] == 3
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_crowded_ranges_are_cut_again(spark, monkeypatch):
+    """With room for 20 values in a range, 5,000 values and a frequent one need several rounds."""
+    monkeypatch.setattr(profiling, "RANGE_VALUES", 20)
+    values = [float(i * i) for i in range(5000)] + [777.0] * 3000 + [float("inf"), float("-inf")]
+    df = spark.createDataFrame([(v, None) for v in values], "a double, b double")
+    probs = [0.0, 0.1, 0.37, 0.5, 0.999, 1.0]
+    found = {r["column"]: list(r)[2:] for r in exact_quantiles(df, ["a", "b"], probs, buckets=5).collect()}
+    ordered = sorted(values)
+    for p, got in zip(probs, found["a"], strict=True):
+        at = p * (len(ordered) - 1)
+        low, high = ordered[int(at)], ordered[min(int(at) + 1, len(ordered) - 1)]
+        assert got == low or low <= got <= high
+    assert found["a"][0] == float("-inf") and found["a"][-1] == float("inf") and found["b"] == [None] * len(probs)
