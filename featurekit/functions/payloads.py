@@ -23,7 +23,8 @@ from pyspark.sql.types import (
 # Integral variant types. The variant parser gives a JSON integer that fits in
 # 64 bits one of these, and a larger one DECIMAL(p,0) with p above 18; a
 # literal with a fraction part (even '1.0') is a DECIMAL with p at most 18
-# or a DOUBLE (exponents), so it is never mistaken for an integer.
+# or a DOUBLE (exponents). Only beyond 18 digits does a fraction of zeros get
+# lost, so the text of such numbers is looked at again.
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _LONG_DIGITS = 18
 
@@ -39,9 +40,21 @@ def item_type_of(data_type: DataType) -> str:
     return "string"
 
 
-def _is_integer(schema: Column) -> Column:
+def _is_long(schema: Column) -> Column:
     digits = F.regexp_extract(schema, r"^DECIMAL\((\d+),0\)$", 1)
-    return schema.isin(*_INTEGRAL) | ((digits != "") & (digits.cast("int") > _LONG_DIGITS))
+    return (digits != "") & (digits.cast("int") > _LONG_DIGITS)
+
+
+def _is_integer(schema: Column) -> Column:
+    return schema.isin(*_INTEGRAL) | _is_long(schema)
+
+
+def _hides_fraction(payload: Column, name: str, items: Column) -> Column:
+    """Whether a number of more than 18 digits was written with a fraction, which its parsed value has lost."""
+    texts = F.from_json(payload, f"`{name}` array<string>")[name]
+    hidden = F.zip_with(items, texts, lambda item, text: _is_long(F.schema_of_variant(item)) & ~text.rlike(r"^-?\d+$"))
+    long = F.exists(items, lambda item: _is_long(F.schema_of_variant(item)))
+    return F.when(long, F.exists(hidden, lambda h: h)).otherwise(F.lit(False))
 
 
 def _is_number(schema: Column) -> Column:
@@ -92,6 +105,7 @@ def payload_errors(payload: Column, contract: list[tuple[str, str]]) -> Column:
             F.when(value.isNull(), F.lit(f"missing:{name}"))
             .when(~is_array, F.lit(f"not_array:{name}"))
             .when(F.exists(items, _bad_item(item_type)), F.lit(f"bad_item:{name}"))
+            .when(_hides_fraction(payload, name, items) if item_type == "integer" else F.lit(False), F.lit(f"bad_item:{name}"))
         )
     found = F.filter(F.array(*per_feature), lambda e: e.isNotNull())
     return F.when(is_object, found).otherwise(F.array(F.lit("malformed")))

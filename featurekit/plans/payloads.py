@@ -11,7 +11,8 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from featurekit.functions.dates import utc_date
 from featurekit.operators.dedup import latest_by_key
 from featurekit.operators.payloads import contract_frame, validate_payloads
-from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations
+from featurekit.plans.curation import curate_locations
+from featurekit.plans.locations import CURATED_LOCATIONS_SQL
 from featurekit.plans.models import churn_labels
 from featurekit.plans.sales import customer_features, raw_order_sales
 from featurekit.sources.storage import new_folder
@@ -117,8 +118,8 @@ def payload_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Derive the payload contract of the curated location rows and write it as JSON."""
-    contract = contract_frame(spark, curated_locations(spark, base_dir).schema)
+    """Derive the payload contract of the curated location rows, as stored, and write it as JSON."""
+    contract = contract_frame(spark, curate_locations(read_named(spark, base_dir, "locations")).schema)
     path = new_folder(spark, "payload-contract")
     contract.coalesce(1).write.mode("errorifexists").json(path)
     return spark.read.schema(CONTRACT_SCHEMA).json(path)

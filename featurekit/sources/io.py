@@ -65,6 +65,14 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(ddl)
 
 
+def _takes_files(spark: SparkSession, name: str, df: DataFrame, format: str) -> bool:
+    """Whether table ``name`` can be pointed at files of ``df``: same columns and format, no partitions."""
+    if not spark.catalog.tableExists(name) or spark.table(name).dtypes != df.dtypes:
+        return False
+    rows = [(r["col_name"], r["data_type"]) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quote_ident(name)}").collect()]
+    return ("Provider", format.lower()) in rows and not any(c == "# Partition Information" for c, _ in rows)
+
+
 def overwrite_table(
     df: DataFrame,
     name: str,
@@ -75,7 +83,8 @@ def overwrite_table(
 
     The table's database is created at ``database_location`` when absent. The
     rows are written to a new folder, and the table is pointed there once they
-    are complete: a failed write leaves the old contents in place.
+    are complete: a failed write leaves the old contents in place. A table with
+    other columns, another format or partitions is created anew.
     """
     spark = df.sparkSession
     parts = name.split(".")
@@ -83,7 +92,7 @@ def overwrite_table(
         ensure_database(spark, parts[-2], database_location)
     path = new_folder(spark, f"tables/{parts[-1]}")
     df.write.format(format).save(path)
-    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+    if _takes_files(spark, name, df, format):
         spark.sql(f"ALTER TABLE {quote_ident(name)} SET LOCATION {quote_literal(path)}")
         spark.catalog.refreshTable(name)
     else:

@@ -1,6 +1,10 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featurekit.functions.payloads import payload_errors
 from featurekit.operators.payloads import validate_payloads
 from featurekit.plans import payloads as P
 from tests.conftest import data_dir
@@ -140,3 +144,20 @@ def test_payload_scores_reach_both_classes(spark):
     scored = P.score_positions(spark.createDataFrame(rows, "order_count long, avg_ticket double"), model).collect()
     assert [r["prediction"] for r in scored] == [1, 0, None, None, None]
 
+
+
+def test_a_fraction_never_passes_as_integer(spark):
+    """Made-up payloads with numbers at and beyond 64 bits."""
+    integers = ["1234567890123456789", "-99999999999999999999", "12", "null", '123456789012345678901234567890']
+    others = ["1234567890123456789.0", "12345678901234567890.00", "-1234567890123456789.5", "1.0", "1e20", '"12"', "1234567890123456789e0"]
+    rows = spark.createDataFrame([(t, f'{{"a": [1234567890123456789, {t}]}}') for t in integers + others], "t string, p string")
+    found = dict(rows.select("t", payload_errors(F.col("p"), [("a", "integer")])).collect())
+    assert found == {t: [] for t in integers} | {t: ["bad_item:a"] for t in others}
+
+
+def test_contract_follows_the_stored_table(spark, tmp_path):
+    stored = spark.read.parquet(os.path.join(data_dir("odd"), "locations.parquet"))
+    changed = stored.withColumn("epoch_id", F.col("epoch_id").cast("string")).withColumn("location_number", F.lit(1.5))
+    changed.write.parquet(str(tmp_path / "locations.parquet"))
+    kinds = {r["feature"]: r["item_type"] for r in P.payload_contract_check(spark, str(tmp_path)).collect()}
+    assert (kinds["epoch_id"], kinds["location_number"], kinds["location_id"]) == ("string", "number", "integer")

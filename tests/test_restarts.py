@@ -104,6 +104,16 @@ def test_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
     assert spark.table("fk_over.numbers").columns == ["id", "b"]
 
 
+def test_overwrite_in_another_format_is_readable(spark, tmp_path):
+    for rows, kind in ((5, "parquet"), (4, "json"), (3, "orc"), (2, "parquet")):
+        overwrite_table(spark.range(rows), "fk_kinds.numbers", str(tmp_path / "wh"), kind)
+        assert spark.table("fk_kinds.numbers").count() == rows
+    parts = spark.range(6).selectExpr("id", "id % 2 as half")
+    parts.write.partitionBy("half").saveAsTable("fk_kinds.halves", path=str(tmp_path / "halves"))
+    overwrite_table(spark.table("fk_kinds.halves").where("id > 1"), "fk_kinds.halves")
+    assert spark.table("fk_kinds.halves").count() == 4
+
+
 def test_text_around_a_payload_object_is_malformed(spark):
     texts = ['{"a":[1]}', ' {"a":[1]} ', '{"a":[1]} trailing', '{"a":[1]}{"a":[2]}', '{"a":[1]},{"a":[2]}', '{"a":[1]}],[{"a":[2]}', '[{"a":[1]}]', "", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
