@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurekit.llm.tables import without
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,7 +52,6 @@ def drop_copies(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md
     Equality is that of ``label_copies``. Among rows with the same text and id,
     the one whose other columns compare largest stays. All columns are returned.
     """
-    docs = without(docs, "_text", "_hash", "_row")
     others = [c for c in docs.columns if c != "doc_id"]
     row = F.struct(F.col("doc_id"), *(F.col(f"`{c}`") for c in others))
     return (

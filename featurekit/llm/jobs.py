@@ -80,10 +80,14 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_named(spark, base_dir, "documents").select("doc_id", "text")
     labels = read_named(spark, base_dir, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = toxicity.train(docs.join(labels.where(~held_out), "doc_id"))
-    found = toxicity.score(docs, model)
-    toxic = (F.col("toxicity") >= toxicity.THRESHOLD).cast("int")
-    return found.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), toxic.alias("predicted"))
+    labels = labels.where(~held_out)
+    model = toxicity.fit_network(docs, labels)
+    # Texts are read where they lie; only their levels meet the labels.
+    found = materialize(docs.select("doc_id", toxicity.levels(docs, model).alias("found")), "toxicity-levels")
+    toxicity.set_cuts(model, found.join(labels, "doc_id").select("doc_id", "toxic", "found.*"))
+    score = toxicity.toxicity_of(F.col("found"), model)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return found.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", predicted)
 
 
 def piece_model(folder: str | None = None) -> bytes:

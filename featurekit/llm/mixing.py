@@ -109,8 +109,10 @@ def mix_documents(docs: DataFrame, weights: Sequence[float], share: float = 1.5,
     by virtual finish time, so any leading part of it holds the sources at their
     target weights.
     """
-    queued = queue_documents(docs, weights, share, max_passes)
+    # A row travels as one column, so that no name of its own can clash.
+    rows = docs.select("doc_id", "source", count_words(F.col("text")).alias("words"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    queued = queue_documents(rows, weights, share, max_passes, size=F.col("words"))
     a_pass = F.explode(F.sequence(F.lit(0), F.col("passes") - 1)).alias("_pass")
     taken = queued.where("passes > 0").select("*", a_pass)
     lag = F.col("_pass") * F.col("source_size") / F.nullif("target", F.lit(0.0))
-    return taken.orderBy(F.col("finish") + lag, "doc_id").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return taken.orderBy(F.col("finish") + lag, "doc_id").select("row.*")

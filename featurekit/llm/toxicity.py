@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurekit.llm.words import slices, word_hashes, words_of
@@ -36,8 +37,8 @@ FUNCTION_WORDS = {
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed feature numbers of each word (a row a word), each text's first word, and its language group.
 
-    The group is the language with most function words in the text; ties, and
-    texts without any, go to the first one.
+    The group is the language with most function words in the text, and the first one of equals. Texts
+    without any are a group behind all languages.
     """
     words = words_of(texts, letters_only=True)
     columns = [word_hashes(words, fold_case=True, prefix=p) ^ np.uint64(i) for i, p in enumerate(_PREFIXES)]
@@ -47,7 +48,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         known = word_hashes(words_of(pa.array([listed]), letters_only=True), fold_case=True)
         seen = np.r_[0, np.cumsum(np.isin(columns[0], known))]
         hits[:, column] = seen[words.first[1:]] - seen[words.first[:-1]]
-    return numbers, words.first, hits.argmax(axis=1)
+    return numbers, words.first, np.where(hits.any(axis=1), hits.argmax(axis=1), len(FUNCTION_WORDS))
 
 
 class ToxicityModel:
@@ -56,14 +57,17 @@ class ToxicityModel:
     def __init__(self, seed: int = 7):
         draw = np.random.default_rng(seed)
         self.table = np.zeros((1 << _TABLE_BITS, _DIMENSIONS), dtype=np.float32)
-        self.table[:, 1:] = draw.normal(0, 0.05, (1 << _TABLE_BITS, _DIMENSIONS - 1))
+        for column in range(1, _DIMENSIONS):
+            self.table[:, column] = draw.standard_normal(1 << _TABLE_BITS, dtype=np.float32) * np.float32(0.05)
         self.filters = [draw.normal(0, 0.1, (w, _DIMENSIONS, _FILTERS)).astype(np.float32) for w in _WIDTHS]
         for weights in self.filters:
             weights[:, 0, : _FILTERS // 2] += np.float32(1.0 / len(weights))
         self.bias = np.full((len(_WIDTHS), _FILTERS), -0.1, dtype=np.float32)
         self.output = np.full(len(_WIDTHS) * _FILTERS, 0.1, dtype=np.float32)
         self.offset = np.float32(-2.0)
-        self.cuts = np.zeros(len(FUNCTION_WORDS))
+        self.cuts = np.zeros(len(FUNCTION_WORDS))  # of the languages told apart
+        self.common_cut = 0.0  # of all other texts
+        self.drawn_below = 0  # ids with a smaller hash trained the network
 
     def pool(self, numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The highest value of each filter in each text (0 at least) and the word where it stands."""
@@ -95,12 +99,6 @@ class ToxicityModel:
         highest, _ = self.pool(numbers, first)
         return highest.reshape(len(first) - 1, -1) @ self.output + self.offset
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """Scores from 0 to 1. Each language's own cut is mapped to THRESHOLD."""
-        numbers, first, group = features(texts)
-        level = self.logits(numbers, first) - self.cuts[group] + np.log(THRESHOLD / (1 - THRESHOLD))
-        return 1 / (1 + np.exp(-np.clip(level, -30, 30)))
-
     def fit(self, rows: list[tuple[np.ndarray, int]], epochs: int = 1, batch: int = 32, seed: int = 7) -> None:
         """Train on ``(feature numbers, label)`` of each text."""
         self._weigh_features(rows)
@@ -146,62 +144,99 @@ class ToxicityModel:
         self.table[:, 0] = (odds - np.log(share / (1 - share))) / 3
 
 
-def train(labelled: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
-    """Fit the classifier on ``labelled(doc_id, text, toxic)``.
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("string"))
+
+
+def _drawn_below(total: int, max_rows: int) -> int:
+    """Ids whose hash is smaller make up four fifths of ``total`` rows, or of ``max_rows`` if there are more."""
+    return int(min(1.0, max_rows / max(total, 1)) * 0.8 * 2**64) - 2**63
 
-    Four fifths of the rows train the network, but about four fifths of
-    ``max_rows`` at most, drawn by a hash of their ids. All other rows set the
-    cuts: each language group with at least ten toxic texts among them gets its
-    own, halfway between the classes; the others share one.
+
+def fit_network(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+    """Train the network on texts of ``docs(doc_id, text)`` whose label ``labels(doc_id, toxic)`` holds.
+
+    Four fifths of the labels are used, but about four fifths of ``max_rows`` at most, drawn by a hash
+    of their ids. That many ids are sent to the texts, which stay where they are.
     """
-    labelled = labelled.where("toxic is not null and text is not null")
-    labelled = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text")
-    total = labelled.count()
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(800_000 / max(1.0, total / max_rows))
+    labels = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    model = ToxicityModel()
+    model.drawn_below = _drawn_below(labels.count(), max_rows)
+    drawn = F.broadcast(labels.where(_id_hash() < model.drawn_below))
+    _learn(model, docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id"))
+    return model
+
+
+def _learn(model: ToxicityModel, texts: DataFrame) -> None:
+    """Train the network on all of ``texts(text, toxic)``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             numbers, first, _ = features(batch.column("text"))
             packed = [numbers[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            columns = [batch.column("doc_id"), batch.column("toxic"), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "toxic", "words"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(packed, pa.binary())], names=["toxic", "words"])
+
+    sample = texts.select("text", "toxic").mapInArrow(read, "toxic int, words binary").toArrow()
+    rows = []
+    for part in sample.to_batches():
+        words = part.column("words")
+        _, ends, data = words.buffers()
+        ends = np.frombuffer(ends, dtype=np.int32)[words.offset : words.offset + len(words) + 1]
+        # Views of the table, so that the driver holds the sample once.
+        numbers = np.frombuffer(data, dtype=np.int32) if data else np.zeros(0, dtype=np.int32)
+        for start, end, toxic in zip(ends[:-1] // 4, ends[1:] // 4, part.column("toxic").to_pylist(), strict=True):
+            rows.append((numbers[start:end].reshape(-1, len(_PREFIXES)), toxic))
+    # Sorted by content, the rows come in one order whatever the order of tasks.
+    rows.sort(key=lambda row: (len(row[0]), zlib.crc32(row[0]), row[1]))
+    if rows:
+        model.fit(rows)
+
+
+def levels(docs: DataFrame, model: ToxicityModel) -> Column:
+    """The network's output for the text of each row of ``docs``: ``level``, and the text's ``lang_group``."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    fields = f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, toxic int, words binary"
-    table = labelled.where(drawn).mapInArrow(read, fields).toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    model = ToxicityModel()
-    if total == 0:
-        return model
-    rows = [
-        (np.frombuffer(words, dtype=np.int32).reshape(-1, len(_PREFIXES)), toxic)
-        for words, toxic in zip(table.column("words").to_pylist(), table.column("toxic").to_pylist(), strict=True)
-    ]
-    model.fit(rows)
-
-    counts = _count_levels(labelled.select("text", "toxic", (~drawn).alias("held")), model)
-    held, toxic = counts["held"], counts["toxic"]
-    common = _cut(counts, held if toxic[held].sum() >= 5 else np.ones(len(held), dtype=bool))
-    for number in range(len(model.cuts)):
-        own = held & (counts["lang_group"] == number)
-        model.cuts[number] = _cut(counts, own) if toxic[own].sum() >= 10 else common
-    return model
+    @F.arrow_udf("lang_group int, level double")
+    def measure(texts: pa.Array) -> pa.Array:
+        groups, found = [np.zeros(0, dtype=np.int32)], [np.zeros(0)]
+        for part in slices([pa.record_batch([texts], ["text"])]):
+            numbers, first, group = features(part["text"])
+            groups.append(group.astype(np.int32))
+            found.append(np.clip(sent.value.logits(numbers, first), -30, 30).astype(np.float64))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in (groups, found)], ["lang_group", "level"])
 
+    return measure("text")
 
-def _count_levels(texts: DataFrame, model: ToxicityModel) -> dict[str, np.ndarray]:
-    """How many toxic and other texts there are at each level, by language group and ``held``."""
-    sent = texts.sparkSession.sparkContext.broadcast(model)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            numbers, first, group = features(batch.column("text"))
-            level = np.floor(np.clip(sent.value.logits(numbers, first), -30, 30) * _STEPS).astype(np.int64)
-            columns = [pa.array(group), batch.column("held"), pa.array(level), batch.column("toxic")]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang_group", "held", "level", "toxic"])
+def set_cuts(model: ToxicityModel, labelled: DataFrame) -> None:
+    """Set the cuts on all of ``labelled(doc_id, lang_group, level, toxic)`` that didn't train the network.
 
-    levels = texts.mapInArrow(read, "lang_group long, held boolean, level long, toxic int")
-    counts = levels.groupBy("lang_group", "held", "level").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n"))
+    Each language group with at least ten toxic texts among them gets its own, midway between the
+    classes; all other texts share one.
+    """
+    held = (_id_hash() >= model.drawn_below).alias("held")
+    step = F.floor(F.col("level") * _STEPS).alias("level")
+    counts = labelled.where("toxic is not null").groupBy("lang_group", held, step).agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n")
+    )
     table = counts.toArrow()
-    return {name: table.column(name).to_numpy() for name in table.column_names}
+    found = {name: table.column(name).to_numpy() for name in table.column_names}
+    held, toxic = found["held"], found["toxic"]
+    if len(held):
+        model.common_cut = _cut(found, held if toxic[held].sum() >= 5 else np.ones(len(held), dtype=bool))
+    for number in range(len(model.cuts)):
+        own = held & (found["lang_group"] == number)
+        model.cuts[number] = _cut(found, own) if toxic[own].sum() >= 10 else model.common_cut
+
+
+def train(labelled: DataFrame, max_rows: int = 12_000) -> ToxicityModel:
+    """Fit the classifier on ``labelled(doc_id, text, toxic)`` and set its cuts, like ``fit_network`` and ``set_cuts``."""
+    known = labelled.where("toxic is not null and text is not null")
+    model = ToxicityModel()
+    model.drawn_below = _drawn_below(known.count(), max_rows)
+    _learn(model, known.where(_id_hash() < model.drawn_below).select("text", F.col("toxic").cast("int").alias("toxic")))
+    set_cuts(model, known.select("doc_id", "toxic", levels(known, model).alias("found")).select("doc_id", "toxic", "found.*"))
+    return model
 
 
 def _cut(counts: dict[str, np.ndarray], chosen: np.ndarray) -> float:
@@ -217,17 +252,16 @@ def _cut(counts: dict[str, np.ndarray], chosen: np.ndarray) -> float:
     return float((level[widest] + level[widest + 1]) / 2)
 
 
+def toxicity_of(level: Column, model: ToxicityModel) -> Column:
+    """The score, from 0 to 1, of what ``levels`` gives. Each language's own cut is mapped to THRESHOLD."""
+    cuts = F.array(*map(F.lit, [*model.cuts.tolist(), float(model.common_cut)]))
+    above = level["level"] - F.get(cuts, level["lang_group"])
+    return 1 / (1 + F.exp(-above - F.lit(float(np.log(THRESHOLD / (1 - THRESHOLD))))))
+
+
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) added, replacing a column of that name.
 
     Texts without words, null ones included, get the score of an empty text.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("toxicity")
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            yield batch.append_column("toxicity", pa.array(sent.value.scores(batch.column("text"))))
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(predict, f"{fields}, toxicity double")
+    return docs.withColumn("toxicity", toxicity_of(levels(docs, model), model))

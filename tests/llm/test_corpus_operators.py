@@ -65,7 +65,7 @@ def test_texts_that_share_a_hash_stay_apart(odd_docs):
     same = exact_dedup.label_copies(odd_docs, content_hash=lambda text: F.lit("collision"))
     assert rows(same, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == Counter(expected_copies())
     kept = exact_dedup.drop_copies(odd_docs, content_hash=lambda text: F.lit("collision"))
-    assert kept.columns == [c for c in odd_docs.columns if c != "_row"]
+    assert kept.columns == odd_docs.columns
     assert kept.count() == len({(t or "").translate(FOLD) for _, t, *_ in odd_documents()})
 
 
