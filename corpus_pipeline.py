@@ -19,8 +19,10 @@ from featurekit.sources.tables import read_named
 def reject_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the labelled ones, finds toxic."""
     labels = read_named(spark, base_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    model = toxicity.fit_network(docs, labels)
+    found = docs.select("doc_id", toxicity.levels(docs, model).alias("found")).join(labels, "doc_id")
+    toxicity.set_cuts(model, found.select("doc_id", "toxic", "found.*"))
+    return docs.where(toxicity.toxicity_of(toxicity.levels(docs, model), model) < toxicity.THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -29,10 +31,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    labelled = JaccardJoin().label(docs)
-    first = labelled.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first.distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents are told apart by their ids and texts, so that some may share an id or have none.
+    """
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("").cast("string"))))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    groups = JaccardJoin().label(docs.select(name.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("component_id").distinct()
+    return docs.join(first, name == first["component_id"], "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
