@@ -52,6 +52,15 @@ def ymd_date(c: Column | str) -> Column:
     return F.when(text.rlike(YMD_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
+MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+
+
+def mdy_date(c: Column | str) -> Column:
+    """Date of a ``m/d/yyyy`` text, month first (blanks around it ignored); null otherwise."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(MDY_PATTERN), F.try_to_date(text, "M/d/yyyy"))
+
+
 def utc_date(c: Column | str) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(

@@ -10,8 +10,8 @@ from featurekit.plans.curation import clean_epoch_rows, curate_locations
 from featurekit.plans.locations import CURATED_LOCATIONS_SQL, curated_locations, raw_locations
 from featurekit.plans.sales import CUSTOMER_ORDER_FEATURES_SQL, LOCATION_SALES_FEATURES_SQL, customer_features, location_features, raw_order_sales
 from featurekit.plans.stores import STORE_ITEM_COUNT_FEATURES_SQL, raw_store_item_counts, store_features
-from featurekit.sources.feature_tables import create_feature_table, merge_features, publish, set_property, stage_merge
-from featurekit.sources.io import overwrite_table, quote_ident
+from featurekit.sources.feature_tables import create_feature_table, merge_features, publish, set_property, stage_merge, table_property
+from featurekit.sources.io import overwrite_table
 from featurekit.sources.storage import new_folder, new_name, write_once
 
 LOCATION_KEY = "location_id"
@@ -93,10 +93,7 @@ def refresh_locations(
 
 def applied_epoch(spark: SparkSession, feature_name: str) -> int | None:
     """The newest delivery epoch that a feature table includes, if any."""
-    if not spark.catalog.tableExists(feature_name):
-        return None
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_ident(feature_name)}").collect()
-    value = {r["key"]: r["value"] for r in rows}.get(EPOCH_PROPERTY)
+    value = table_property(spark, feature_name, EPOCH_PROPERTY)
     return int(value) if value else None
 
 

@@ -79,6 +79,11 @@ def set_property(spark: SparkSession, name: str, key: str, value: str) -> None:
     spark.sql(f"ALTER VIEW {quote_ident(name)} SET TBLPROPERTIES ({quote_literal(key)} = {quote_literal(value)})")
 
 
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A value that ``set_property`` recorded with feature table ``name``, if both exist."""
+    return _properties(spark, name).get(key) if spark.catalog.tableExists(name) else None
+
+
 @dataclass(frozen=True)
 class Folder:
     """Some buckets of a feature table, in the folder of the change that wrote them."""

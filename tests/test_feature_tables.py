@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from featurekit.operators.drift import DriftError, at_most, column_statistics
 from featurekit.plans import features as FT
+from featurekit.plans import store_refresh
+from featurekit.plans.stores import raw_store_item_counts
 from featurekit.sources.feature_tables import create_feature_table, merge_features, publish, replace_keys, stage_merge, table_description
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
@@ -18,6 +20,7 @@ from tests.oracle import assert_matches_sql
 CASES = [
     (FT.customer_feature_drift, FT.CUSTOMER_FEATURE_DRIFT_SQL),
     (FT.extend_location_features, FT.EXTEND_LOCATION_FEATURES_SQL),
+    (store_refresh.refresh_store_item_features, store_refresh.REFRESH_STORE_ITEM_FEATURES_SQL),
 ]
 
 
@@ -109,3 +112,29 @@ def test_statistics_of_columns_without_values(spark):
     rows = spark.createDataFrame([(float("nan"), None), (None, None)], "a double, b timestamp")
     found = {(r["column"], r["statistic"]): r["value"] for r in column_statistics(rows).collect()}
     assert found == {(c, s): 0.0 if s == "count" else None for c in "ab" for s in ("count", "mean", "q25", "q50", "q75")}
+
+
+def test_store_refresh_resumes_after_a_stop(spark, monkeypatch, tmp_path):
+    """A rerun starts behind the last month included, and one more run repeats nothing."""
+    raw = raw_store_item_counts(spark, data_dir("odd"))
+    raw = raw.where(F.coalesce(store_refresh.ymd_date("Date"), store_refresh.mdy_date("Date"), F.lit("2024-01-01").cast("date")) < "2024-05-01")
+    places = ("fk_stores.run", "fk_stores.features", str(tmp_path / "data"), str(tmp_path / "runs"), str(tmp_path / "wh"))
+    merge, merged = store_refresh.merge_features, []
+
+    def dies_on_the_second(rows, name):
+        merged.append(name)
+        if len(merged) == 2:
+            raise KeyboardInterrupt
+        return merge(rows, name)
+
+    monkeypatch.setattr(store_refresh, "merge_features", dies_on_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        store_refresh.refresh_stores(spark, raw, *places)
+    out = store_refresh.refresh_stores(spark, raw, *places)
+    assert len(merged) == 4 and table_description(spark, places[1]) == store_refresh.STORE_DESCRIPTION
+    latest = store_refresh.month_features(store_refresh.curate_reports(raw).where("Date is not null"))
+    expected = latest.groupBy("StoreID").agg(F.max_by(F.struct(*latest.columns), "report_month").alias("row")).select("row.*")
+    assert out.exceptAll(expected.select(*out.columns)).isEmpty() and out.count() == expected.count()
+    store_refresh.refresh_stores(spark, raw, *places)
+    assert len(merged) == 4
+    assert spark.read.parquet(str(tmp_path / "runs" / "quarantine")).where("reason = 'undated'").count() > 0
