@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -45,7 +46,6 @@ from featurekit.sources.storage import new_folder
 from featurekit.sources.tables import CHURN_LABELS_SCHEMA, read_named
 
 SCORES_SCHEMA = "customer_id bigint, n_orders bigint, days_since_last int, probability double, prediction int"
-RUN_PREDICTIONS_SCHEMA = "customer_id bigint, probability double, prediction int, churned int"
 
 # Spend in the 90 days ending on the as-of date is the baseline spend forecast.
 SPEND_WINDOW_START = "2025-10-03"
@@ -93,37 +93,73 @@ def churn_parameters() -> dict[str, str]:
     }
 
 
-def run_scoring(
-    spark: SparkSession,
-    base_dir: str,
+def persist_run(
+    scored: DataFrame,
     run_folder: str,
-    model: PipelineModel | None = None,
-    params: dict[str, str] | None = None,
+    model: PipelineModel,
+    params: dict[str, str],
+    evaluate: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Score, evaluate and persist one run below ``run_folder``.
+    """Persist one scoring run of any model below ``run_folder`` and return its predictions.
 
     Writes ``predictions/`` (CSV with a header), ``metrics/`` (JSON rows sorted
     by name, full precision), ``params/`` (JSON) and ``model/``. Predictions
-    are written once and the metrics are computed from the written files, so
-    the scoring plan runs a single time and a lost executor only recomputes
+    are written once and ``evaluate`` computes the metrics from the written files,
+    so the scoring plan runs a single time and a lost executor only recomputes
     its own tasks.
     """
-    model = model or linear_churn_model()
-    params = params or churn_parameters()
+    spark = scored.sparkSession
     save_model(model, f"{run_folder}/model")
-    scored = scores_with_labels(
-        churn_scores(churn_features(spark, base_dir), model), churn_labels(spark, base_dir)
-    )
     export_csv(scored, f"{run_folder}/predictions")
-    predictions = read_csv(spark, f"{run_folder}/predictions", RUN_PREDICTIONS_SCHEMA)
-    metrics = classification_metrics(predictions, "churned", "prediction").orderBy("metric")
-    metrics.coalesce(1).write.mode("errorifexists").json(f"{run_folder}/metrics")
+    predictions = read_csv(spark, f"{run_folder}/predictions", scored.schema)
+    evaluate(predictions).orderBy("metric").coalesce(1).write.mode("errorifexists").json(f"{run_folder}/metrics")
     spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").select(
         F.from_json("params", "map<string,string>").alias("params")
     ).coalesce(1).write.mode("errorifexists").json(f"{run_folder}/params")
     return predictions
 
 
+def run_scoring(
+    spark: SparkSession,
+    base_dir: str,
+    run_folder: str,
+    model: PipelineModel | None = None,
+    params: dict[str, str] | None = None,
+) -> DataFrame:
+    """Score all customers with a churn model and persist the run (see ``persist_run``)."""
+    model = model or linear_churn_model()
+    scored = scores_with_labels(
+        churn_scores(churn_features(spark, base_dir), model), churn_labels(spark, base_dir)
+    )
+    return persist_run(
+        scored, run_folder, model, params or churn_parameters(), lambda p: classification_metrics(p, "churned", "prediction")
+    )
+
+
+def run_spend_scoring(spark: SparkSession, base_dir: str, model_path: str, run_folder: str) -> DataFrame:
+    """Forecast every customer's spend with a saved regression and persist the run.
+
+    Only held-out customers with a label count in the metrics, since the model has seen the others.
+    """
+    model = PipelineModel.load(model_path)
+    # A total that isn't a number says as little as a missing one.
+    features = churn_features(spark, base_dir).withColumn("net_total", F.nanvl("net_total", F.lit(0.0)))
+    labels = churn_labels(spark, base_dir).select("customer_id", "spend_next_90d")
+    scored = model.transform(features).join(labels, "customer_id", "left").select(
+        "customer_id",
+        F.col("prediction").alias("predicted_spend"),
+        "spend_next_90d",
+        (F.col("customer_id") % HOLDOUT_MODULUS == 0).alias("held_out"),
+    )
+    params = {"model": "spend_regression", "model_path": model_path, "holdout_modulus": str(HOLDOUT_MODULUS), "as_of": CHURN_AS_OF}
+
+    def evaluate(predictions: DataFrame) -> DataFrame:
+        unseen = predictions.where("held_out and spend_next_90d is not null")
+        return regression_metrics(unseen, "spend_next_90d", "predicted_spend")
+
+    return persist_run(scored, run_folder, model, params, evaluate)
+
+
 def spend_forecast(raw: DataFrame) -> DataFrame:
     """Baseline forecast: each customer's counted net sales in the last 90 days."""
     lines = counted_lines(raw, ["customer_id", "order_ts", "net_amount"]).where(F.col("customer_id").isNotNull())
@@ -227,6 +263,13 @@ def scoring_run(spark: SparkSession, base_dir: str, run_id: str | None = None) -
     return run_scoring(spark, base_dir, new_folder(spark, f"runs/{run_id}"))
 
 
+def spend_scoring_run(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Score, evaluate and persist one run of the saved spend regression under a run id."""
+    model_path = new_folder(spark, "spend-model")
+    fit_spend_regressor(spark, base_dir, model_path)
+    return run_spend_scoring(spark, base_dir, model_path, new_folder(spark, f"runs/{run_id or uuid.uuid4().hex}"))
+
+
 def evaluate_classification(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = scores_with_labels(score_churn_linear(spark, base_dir), churn_labels(spark, base_dir))
     return classification_metrics(scored, "churned", "prediction").orderBy("metric")

@@ -1,5 +1,6 @@
 import glob
 import json
+import math
 import os
 
 import pandas as pd
@@ -108,3 +109,23 @@ def test_multiclass_metrics_weighted_by_support(spark):
     assert got["f1"] == pytest.approx(f)
     binary = evaluate(df.where("label < 2 AND prediction < 2"), label="label", prediction="prediction", task="binary")
     assert [r.metric for r in binary.collect()] == ["accuracy", "f1", "precision", "recall"]
+
+
+def test_spend_run_can_be_repeated_from_its_folder(spark, tmp_path):
+    """Everyone is scored, the saved model gives the same forecasts, and metrics cover unseen customers only."""
+    base = data_dir("sf0.01")
+    M.fit_spend_regressor(spark, base, str(tmp_path / "fitted"))
+    run = str(tmp_path / "run")
+    rows = {r["customer_id"]: r for r in M.run_spend_scoring(spark, base, str(tmp_path / "fitted"), run).collect()}
+    features = M.churn_features(spark, base)
+    again = PipelineModel.load(f"{run}/model").transform(features).select("customer_id", "prediction").collect()
+    assert len(rows) == len(again) > 0
+    assert all(rows[i]["predicted_spend"] == pytest.approx(p, rel=1e-12) for i, p in again)
+    assert all(r["held_out"] == (i % 5 == 0) and not math.isnan(r["predicted_spend"]) for i, r in rows.items())
+    pairs = [(r["spend_next_90d"], r["predicted_spend"]) for r in rows.values() if r["held_out"] and r["spend_next_90d"] is not None]
+    mean = sum(y for y, _ in pairs) / len(pairs)
+    r2 = 1 - sum((y - p) ** 2 for y, p in pairs) / sum((y - mean) ** 2 for y, _ in pairs)
+    metrics = {r["metric"]: r["value"] for r in spark.read.json(f"{run}/metrics").collect()}
+    assert sorted(metrics) == ["mae", "mse", "r2", "rmse"] and metrics["r2"] == pytest.approx(r2)
+    assert metrics["mae"] == pytest.approx(sum(abs(y - p) for y, p in pairs) / len(pairs))
+    assert spark.read.json(f"{run}/params").first()["params"]["model"] == "spend_regression"
