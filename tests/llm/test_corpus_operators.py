@@ -45,6 +45,22 @@ def test_jump_hash_moves_the_necessary_fraction():
     assert 0.09 < (before != after).mean() < 0.11
 
 
+def test_jump_hash_equals_one_key_at_a_time():
+    """The published loop, in whole numbers of any size."""
+
+    def shard(key: int, shards: int) -> int:
+        at, following = -1, 0
+        while following < shards:
+            at = following
+            key = (key * 2862933555777941757 + 1) % 2**64
+            following = int((at + 1) * (2**31 / ((key >> 33) + 1)))
+        return at
+
+    keys = np.random.default_rng(4).integers(0, 2**64, 3000, dtype=np.uint64)
+    for shards in (1, 2, 40, 1000):
+        assert sharding.jump_hash(keys, shards).tolist() == [shard(k, shards) for k in keys.tolist()]
+
+
 def expected_copies():
     groups = defaultdict(list)
     for doc_id, text, *_ in odd_documents():
