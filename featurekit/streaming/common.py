@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from featurekit.sources.tables import table_path
+
 
 def read_stream(
     spark: SparkSession,
@@ -28,6 +30,14 @@ def read_stream(
     return reader.parquet(directory)
 
 
+def table_files(base_dir: str, name: str) -> str:
+    """The files of raw table ``name``, be it stored as one file or as a folder of files.
+
+    A stream accepts a plain path only for a folder, and a pattern for both.
+    """
+    return f"{table_path(base_dir, name).removesuffix('.parquet')}[.]parquet"
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the
     source limits allow, then stop. Progress is kept in ``checkpoint``."""

@@ -12,7 +12,7 @@ from featurekit.plans.features import LOCATION_DESCRIPTION, LOCATION_KEY
 from featurekit.sources.feature_tables import create_feature_table, replace_keys
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import LOCATIONS_SCHEMA
-from featurekit.streaming.common import read_stream, run_available
+from featurekit.streaming.common import read_stream, run_available, table_files
 
 
 def ingest_location_stream(
@@ -129,5 +129,5 @@ def stream_location_feature_upsert(spark: SparkSession, base_dir: str) -> DataFr
     database = new_name("stream_features")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
     return upsert_location_stream(
-        spark, base_dir, f"{database}.locations", folder, f"{folder}/checkpoint", file_glob="locations.parquet"
+        spark, table_files(base_dir, "locations"), f"{database}.locations", folder, f"{folder}/checkpoint"
     )

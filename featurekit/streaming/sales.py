@@ -21,7 +21,7 @@ from featurekit.plans.sales import LINE_KEY, is_counted
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import ORDER_SALES_SCHEMA
 from featurekit.sources.versioned import publish_partitions, read_or_empty, write_version
-from featurekit.streaming.common import read_stream, run_available
+from featurekit.streaming.common import read_stream, run_available, table_files
 
 LINE_STATE_SCHEMA = (
     "order_id bigint, line_number int, loaded_at timestamp, location_id bigint, sales_date date, "
@@ -262,13 +262,12 @@ def _database(spark: SparkSession, label: str) -> tuple[str, str]:
 def stream_order_sales_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     database, folder = _database(spark, "stream-daily-sales")
     return maintain_daily_totals(
-        spark, base_dir, database, folder, f"{folder}/checkpoint", file_glob="order_sales.parquet"
+        spark, table_files(base_dir, "order_sales"), database, folder, f"{folder}/checkpoint"
     )
 
 
 def stream_order_sales_hourly_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     database, folder = _database(spark, "stream-hourly-sales")
     return hourly_sales_stream(
-        spark, base_dir, f"{database}.hourly_sales", folder, f"{folder}/checkpoint",
-        file_glob="order_sales.parquet",
+        spark, table_files(base_dir, "order_sales"), f"{database}.hourly_sales", folder, f"{folder}/checkpoint"
     )

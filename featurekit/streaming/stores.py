@@ -8,7 +8,7 @@ from featurekit.plans.stores import item_totals
 from featurekit.sources.storage import new_folder, new_name
 from featurekit.sources.tables import STORE_ITEM_COUNTS_SCHEMA
 from featurekit.sources.versioned import point_table, read_or_empty, write_version
-from featurekit.streaming.common import read_stream, run_available
+from featurekit.streaming.common import read_stream, run_available, table_files
 
 TOTALS_SCHEMA = "Location string, TotalItemCount bigint"
 
@@ -41,6 +41,5 @@ def stream_store_item_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     database = new_name("stream_store_totals")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/warehouse'")
     return store_totals_stream(
-        spark, base_dir, f"{database}.item_totals", folder, f"{folder}/checkpoint",
-        file_glob="store_item_counts.parquet",
+        spark, table_files(base_dir, "store_item_counts"), f"{database}.item_totals", folder, f"{folder}/checkpoint"
     )

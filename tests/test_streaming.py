@@ -196,3 +196,17 @@ def test_hourly_stream_in_one_batch_counts_current_lines(spark):
     ).fetchall()
     expected = {(h, loc): (n, units) for h, loc, n, units in rows}
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        (SL.stream_location_feature_upsert, "locations", FT.REFRESH_LOCATION_FEATURES_SQL),
+        (SS.stream_order_sales_daily_totals, "order_sales", S.DAILY_LOCATION_SALES_SQL),
+        (ST.stream_store_item_totals, "store_item_counts", T.STORE_ITEM_TOTALS_SQL),
+    ],
+)
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, job, table, sql):
+    rows = spark.read.parquet(os.path.join(data_dir("odd"), f"{table}.parquet"))
+    rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_matches_sql(job(spark, str(tmp_path)), data_dir("odd"), sql)
