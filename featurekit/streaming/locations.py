@@ -119,7 +119,7 @@ def stream_locations_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw location table read as a file stream into the curated rows."""
     folder = new_folder(spark, "stream-locations")
     return ingest_location_stream(
-        spark, base_dir, f"{folder}/curated", f"{folder}/checkpoint", file_glob="locations.parquet"
+        spark, table_files(base_dir, "locations"), f"{folder}/curated", f"{folder}/checkpoint"
     )
 
 
