@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurekit.plans.payloads import checked_payloads
 from featurekit.sources.storage import new_folder
 from featurekit.sources.tables import FEATURE_PAYLOADS_SCHEMA
-from featurekit.streaming.common import read_stream, run_available
+from featurekit.streaming.common import read_stream, run_available, table_files
 
 CHECKED_SCHEMA = "request_id string, received_at timestamp, model_name string, errors array<string>, is_valid boolean"
 
@@ -46,6 +46,6 @@ def stream_payload_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid and quarantined payload rows of the payload stream, together."""
     folder = new_folder(spark, "stream-payloads")
     valid, quarantine = validate_payload_stream(
-        spark, base_dir, folder, f"{folder}/checkpoint", file_glob="feature_payloads.parquet"
+        spark, table_files(base_dir, "feature_payloads"), folder, f"{folder}/checkpoint"
     )
     return valid.unionByName(quarantine)

@@ -203,6 +203,7 @@ def test_hourly_stream_in_one_batch_counts_current_lines(spark):
     [
         (SL.stream_locations_ingest, "locations", PB.CURATED_ROWS_SQL),
         (SL.stream_location_feature_upsert, "locations", FT.REFRESH_LOCATION_FEATURES_SQL),
+        (SP.stream_payload_validation, "feature_payloads", P.VALIDATE_PAYLOADS_SQL),
         (SS.stream_order_sales_daily_totals, "order_sales", S.DAILY_LOCATION_SALES_SQL),
         (ST.stream_store_item_totals, "store_item_counts", T.STORE_ITEM_TOTALS_SQL),
     ],
