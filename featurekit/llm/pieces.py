@@ -142,11 +142,13 @@ class PieceLattice:
         return found
 
     def n_best(self, chunk: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """Up to ``n`` segmentations of a chunk, best first.
+        """Up to ``n`` segmentations of a chunk, the one of ``best`` first.
 
         A-star runs backward from the end of the lattice. The forward Viterbi score
         of a place is exactly what the rest of a path can still gain there, so
-        complete paths leave the queue in order of their scores.
+        complete paths leave the queue in order of their scores. Sums of the same
+        pieces in another order can differ in the last digit; such ties never
+        count as better than the best one.
         """
         if (chunk, n) in self._lists:
             return self._lists[chunk, n]
@@ -168,8 +170,11 @@ class PieceLattice:
                 heapq.heappush(queue, (-(best[start] + gained), next(order), start, gained, (ids, *path)))
         if len(self._lists) >= _REMEMBERED // 10:
             self._lists.clear()
-        self._lists[chunk, n] = found
-        return found
+        first = tuple(np.frombuffer(self.best(chunk)[0], np.int32).tolist())
+        top = found[0][0]
+        others = [(min(score, top), ids) for score, ids in found if ids != first]
+        self._lists[chunk, n] = [(top, first), *others[: n - 1]]
+        return self._lists[chunk, n]
 
     def encode(self, text: str, n: int = 1) -> tuple[bytes, float, list[tuple[float, int, int, list[int]]]]:
         """The best segmentation of a text, its score, and the ``n`` - 1 next ones.

@@ -226,6 +226,17 @@ def test_best_segmentations_match_enumeration():
         assert all(lattice.decode(i) == text for _, i in found)
 
 
+def test_tied_segmentations_follow_the_best_one():
+    """Made-up runs of two letters: the same pieces in another order, whose sums differ in the last digit."""
+    lattice = pieces.PieceLattice(model())
+    for text in ("ababbbbabbaaaaababbbaaaababbbaaaabaaabbbbaa", "bbbbbbaaaaaaaabbbaaaaabbbaab"):
+        ids, score, others = lattice.encode(text, 3)
+        best = np.frombuffer(ids, np.int32).tolist()
+        found = [best] + [[*best[:start], *new, *best[stop:]] for _, start, stop, new in others]
+        assert len({tuple(f) for f in found}) == 3 and {lattice.decode(f) for f in found} == {text}
+        assert all(s <= score for s, *_ in others)
+
+
 def test_encoding_is_lossless(odd_docs, no_docs):
     encoded = pieces.encode(odd_docs, model())
     assert rows(pieces.decode(encoded, model()), "doc_id", "text") == Counter((i, t) for i, t, *_ in odd_documents())
