@@ -44,3 +44,11 @@ def test_stages_work_row_by_row_and_keep_all_columns(spark, tmp_path):
 def test_pipeline_runs_on_tiny_tables(spark, tmp_path, rows):
     write(spark, tmp_path, rows, set())
     assert corpus_pipeline.run(spark, str(tmp_path)).count() <= 2 * len(rows)
+
+
+def test_encoding_stage_takes_tied_segmentations(spark):
+    """A made-up run of two letters that falls into the same pieces in different orders."""
+    text = "ababbbbabbaaaaababbbaaaababbbaaaabaaabbbbaa"
+    docs = spark.createDataFrame([(1, text, "en", "s0")], "doc_id long, text string, lang string, source string")
+    (row,) = corpus_pipeline.encode(spark, docs, "").collect()
+    assert len(row["alternatives"]) == 2
