@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurekit.llm.tables import materialize
 from featurekit.llm.words import slices
 
 #: Characters of an n-gram. Four 16-bit characters fill the 64-bit code that names it.
@@ -106,12 +105,12 @@ class LanguageModel:
         return found, counts
 
 
-def train(docs: DataFrame, max_grams: int = 1_000_000) -> LanguageModel:
+def train(docs: DataFrame) -> LanguageModel:
     """Learn a model for each ``lang`` of ``docs(doc_id, text, lang)``; rows without one are left out.
 
-    All rows are counted. An n-gram stays if it makes up at least a share of
-    1 / ``max_grams`` of its language's text, so no language has more than
-    ``max_grams`` of them and the model can be sent to every task. All rows then
+    All rows are counted and every n-gram stays, however rare. Their number follows
+    the letters that a language combines, not its rows, so the model can be sent to
+    every task. All rows then
     set each language's rejection limit, at three standard deviations above the
     mean cross-entropy of its own texts. A language with a single text has none.
     """
@@ -129,9 +128,7 @@ def train(docs: DataFrame, max_grams: int = 1_000_000) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays(columns, names=["lang", "gram", "n"])
 
     grams = docs.select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
-    grams = materialize(grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
-    totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
-    table = grams.join(F.broadcast(totals), "lang").where(F.col("n") * max_grams >= F.col("total")).select("lang", "gram", "n").toArrow()
+    table = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     models = {}
     names = table.column("lang").combine_chunks().dictionary_encode() if table.num_rows else pa.array([], pa.string()).dictionary_encode()
     codes, counts = table.column("gram").to_numpy().view(np.uint64), table.column("n").to_numpy()

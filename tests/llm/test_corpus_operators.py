@@ -256,6 +256,14 @@ def test_languages_are_told_apart(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language_id.score(odd_docs, untrained).collect()} == {"und"}
 
 
+def test_rare_grams_are_learned(spark):
+    """Made up: one word occurs once among more than a million letters."""
+    docs = spark.createDataFrame([(i, "lo mi " * 4000, "aa") for i in range(90)] + [(90, "zyxw", "aa")], "doc_id long, text string, lang string")
+    learned = language_id.train(docs)
+    codes, _ = language_id.gram_codes(pa.array(["zyxw"]))
+    assert np.isin(codes, learned.models[0].levels[-1][0]).all()
+
+
 def test_rare_languages_have_limits(spark):
     """Two made-up languages: two texts are written backwards."""
     texts = [(i, prose(i, 8)[:: -1 if i < 2 else 1], "bb" if i < 2 else "aa") for i in range(6000)]
