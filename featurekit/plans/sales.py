@@ -8,8 +8,9 @@ trimmed and upper-cased). The status filter must follow version selection: a
 line whose latest version was cancelled must not fall back to an older one.
 
 Version selection is one aggregation with ``max_by`` over the columns a job
-needs, so the scan reads only those columns and hot keys are combined on the
-mappers before the shuffle.
+needs, so the scan reads only those columns. Rows are dealt by line first: a line
+has few versions, so combining them before the shuffle would sort whole input
+splits and save next to nothing.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def current_lines(raw: DataFrame, columns: list[str] | None = None, version_coun
     """Per line key, the row with the latest loaded_at, restricted to ``columns``."""
     wanted = set(raw.columns if columns is None else [*LINE_KEY, "loaded_at", *columns])
     cols = [c for c in raw.columns if c in wanted]
-    return latest_by_key(raw.select(*cols), LINE_KEY, "loaded_at", version_count)
+    return latest_by_key(raw.select(*cols).repartition(*LINE_KEY), LINE_KEY, "loaded_at", version_count)
 
 
 def is_counted(status: str = "order_status"):

@@ -58,3 +58,11 @@ def test_approx_net_quantiles_rank_tolerance(spark, scale):
             ranks = [i + 1 for i, x in enumerate(xs) if x == q]
             assert ranks, (loc, q)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1, (loc, p, q)
+
+
+def test_lines_are_dealt_out_before_they_are_aggregated(sf001, spark):
+    """No aggregate runs on a whole input split, where its memory would follow the size of the files."""
+    for job in (S.order_line_dedup,):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        below = plan[plan.rindex("Exchange") :]
+        assert "FileScan" in below and "Aggregate" not in below
