@@ -31,6 +31,8 @@ COUNTED_STATUSES = ["COMPLETED", "RETURNED"]
 _HOUR_MICROS = 3_600_000_000
 # Location mappings (location_id and one value) up to this many rows are broadcast.
 MAPPING_BROADCAST_ROWS = 2_000_000
+# Tasks that share the sketches of all locations. Each takes about a second to prepare.
+SKETCH_PARTITIONS = 32
 
 
 def raw_order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,8 +286,14 @@ def line_corrections(raw: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct loyalty customers per location."""
-    lines = counted_lines(raw, ["location_id", "customer_id"])
+    """HyperLogLog++ estimate of distinct loyalty customers per location.
+
+    A sketch takes about 12 KB, so locations are dealt out evenly before any are made:
+    each task holds those of its own locations only. A busy location sends each customer once.
+    """
+    pairs = counted_lines(raw, ["location_id", "customer_id"]).select("location_id", "customer_id").distinct()
+    # With a given number, small partitions aren't merged again.
+    lines = pairs.repartition(SKETCH_PARTITIONS, "location_id")
     return lines.groupBy("location_id").agg(F.approx_count_distinct("customer_id", rsd).alias("n_customers"))
 
 
