@@ -66,11 +66,16 @@ def table_summary(df: DataFrame) -> DataFrame:
     """Rows, columns, missing cells and duplicate rows (null equals null).
 
     Distinct rows are counted with their multiplicity in one aggregation, so
-    missing cells are summed over distinct rows weighted by their copies.
+    missing cells are summed over distinct rows weighted by their copies. Rows are
+    dealt out before they are counted, so no task keeps the rows of a whole input split.
     """
     groupable = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
     missing = sum((is_missing(df, c).cast("long") for c in df.columns), F.lit(0))
-    rows = df.withColumn("__missing", missing).groupBy(*groupable, "__missing").agg(
+    # As text, equal numbers are dealt alike: -0.0 is 0.0, and NaN is NaN.
+    texts = {c: (F.col(c) + F.lit(0.0)).cast("string") for c in groupable if isinstance(df.schema[c].dataType, (DoubleType, FloatType))}
+    plain = [c for c in groupable if not isinstance(df.schema[c].dataType, (ArrayType, StructType))]
+    counted = df.withColumn("__missing", missing).withColumns(texts)
+    rows = counted.repartition(*plain, "__missing").groupBy(*groupable, "__missing").agg(
         F.count(F.lit(1)).alias("__copies")
     )
     return rows.agg(
