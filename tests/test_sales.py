@@ -62,7 +62,9 @@ def test_approx_net_quantiles_rank_tolerance(spark, scale):
 
 def test_lines_are_dealt_out_before_they_are_aggregated(sf001, spark):
     """No aggregate runs on a whole input split, where its memory would follow the size of the files."""
-    for job in (S.order_line_dedup, S.approx_distinct_customers_by_location):
+    from featurekit.plans import profiles
+
+    for job in (S.order_line_dedup, S.approx_distinct_customers_by_location, profiles.profile_table_summary):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         below = plan[plan.rindex("Exchange") :]
         assert "FileScan" in below and "Aggregate" not in below
