@@ -149,6 +149,10 @@ class PieceLattice:
         complete paths leave the queue in order of their scores. Sums of the same
         pieces in another order can differ in the last digit; such ties never
         count as better than the best one.
+
+        Only the ``n`` best ends of a path can matter at a place, so it is left
+        ``n`` times at most. In a long run of one letter they would otherwise
+        multiply without end.
         """
         if (chunk, n) in self._lists:
             return self._lists[chunk, n]
@@ -157,17 +161,25 @@ class PieceLattice:
         for start in range(len(chunk)):
             for end, score, ids in self._edges(chunk, start):
                 into[end].append((start, score, ids))
-        order = count()
-        queue = [(-best[-1], next(order), len(chunk), 0.0, ())]
+        order, left = count(), [0] * (len(chunk) + 1)
+        # A path is its first piece's ids and the path behind it.
+        queue = [(-best[-1], next(order), len(chunk), 0.0, None)]
         found = []
         while queue and len(found) < n:
             total, _, at, behind, path = heapq.heappop(queue)
             if at == 0:
-                found.append((-total, tuple(i for ids in path for i in ids)))
+                parts: list[int] = []
+                while path:
+                    ids, path = path
+                    parts += ids
+                found.append((-total, tuple(parts)))
+                continue
+            left[at] += 1
+            if left[at] > n:
                 continue
             for start, score, ids in into[at]:
                 gained = behind + score
-                heapq.heappush(queue, (-(best[start] + gained), next(order), start, gained, (ids, *path)))
+                heapq.heappush(queue, (-(best[start] + gained), next(order), start, gained, (ids, path)))
         if len(self._lists) >= _REMEMBERED // 10:
             self._lists.clear()
         first = tuple(np.frombuffer(self.best(chunk)[0], np.int32).tolist())

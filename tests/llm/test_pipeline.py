@@ -6,6 +6,8 @@ from collections import Counter
 
 import corpus_pipeline
 import pytest
+from featurekit.llm import pieces
+from featurekit.llm.jobs import piece_model
 from pyspark.sql import functions as F
 from tests.llm.conftest import edited, prose
 
@@ -52,3 +54,12 @@ def test_encoding_stage_takes_tied_segmentations(spark):
     docs = spark.createDataFrame([(1, text, "en", "s0")], "doc_id long, text string, lang string, source string")
     (row,) = corpus_pipeline.encode(spark, docs, "").collect()
     assert len(row["alternatives"]) == 2
+
+
+def test_encoding_stage_takes_long_runs_of_one_letter(spark):
+    """Made-up runs without a blank, which fall into their pieces in countless orders of the same score."""
+    texts = ["a" * 20_000, "=" * 20_000, "ab" * 10_000]
+    docs = spark.createDataFrame([(i, t, "en", "s0") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    encoded = corpus_pipeline.encode(spark, docs, "")
+    assert [r["text"] for r in pieces.decode(encoded, piece_model()).orderBy("doc_id").collect()] == texts
+    assert all(len(r["alternatives"]) == 2 for r in encoded.collect())
