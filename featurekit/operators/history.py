@@ -23,6 +23,8 @@ from featurekit.operators.dedup import latest_by_key
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 _HOUR_MICROS = 3_600_000_000
 _ROWS = "__rows"
+#: Stored rows that one task aggregates, on average.
+TASK_ROWS = 500_000
 
 
 def valid_versions(df: DataFrame, keys: Sequence[str], loaded: str, period: Column | None = None) -> DataFrame:
@@ -30,11 +32,13 @@ def valid_versions(df: DataFrame, keys: Sequence[str], loaded: str, period: Colu
 
     Both are loading times, or periods if ``period`` gives the period of ``loaded``; then only the last
     version of each period remains, as no period end ever saw the others. ``until`` is null for the
-    current version. Equal rows count once. Rows are left dealt by the first key.
+    current version. Equal rows count once. Rows are dealt by the first key before anything else, as
+    combining the few versions of a key earlier would sort whole input splits.
     """
-    latest = latest_by_key(df.withColumn("since", F.col(loaded) if period is None else period), [*keys, "since"], loaded)
+    dealt = df.withColumn("since", F.col(loaded) if period is None else period).repartition(keys[0])
+    latest = latest_by_key(dealt, [*keys, "since"], loaded)
     order = Window.partitionBy(*keys).orderBy("since")
-    return latest.repartition(keys[0]).withColumn("until", F.lead("since").over(order))
+    return latest.withColumn("until", F.lead("since").over(order))
 
 
 def held_in(versions: DataFrame) -> DataFrame:
@@ -48,10 +52,14 @@ def held_in(versions: DataFrame) -> DataFrame:
     return rows.drop("since", "until")
 
 
-def distinct_by_period(held: DataFrame, entity: str, column: str, alias: str) -> DataFrame:
-    """How many distinct values of ``column`` each entity gains in a period, lastingly or just for it."""
+def distinct_by_period(held: DataFrame, entity: str, column: str, alias: str, tasks: int) -> DataFrame:
+    """How many distinct values of ``column`` each entity gains in a period, lastingly or just for it.
+
+    The rows are dealt to ``tasks`` tasks by entity and value, what they gain by entity and period.
+    """
     lasting = F.col("lasting")
-    values = held.where(F.col(column).isNotNull()).groupBy(entity, column).agg(
+    known = held.where(F.col(column).isNotNull()).select(entity, column, "period", "lasting")
+    values = known.repartition(tasks, entity, column).groupBy(entity, column).agg(
         F.min(F.when(lasting, F.col("period"))).alias("since"),
         F.collect_set(F.when(~lasting, F.col("period"))).alias("brief"),
     )
@@ -62,7 +70,8 @@ def distinct_by_period(held: DataFrame, entity: str, column: str, alias: str) ->
         F.transform(starts, lambda p: F.struct(p.alias("period"), F.lit(True).alias("lasting"))),
         F.transform(alone, lambda p: F.struct(p.alias("period"), F.lit(False).alias("lasting"))),
     )
-    return values.select(entity, F.inline(gains)).groupBy(entity, "period", "lasting").agg(F.count(F.lit(1)).alias(alias))
+    dealt = values.select(entity, F.inline(gains)).repartition(tasks, entity, "period")
+    return dealt.groupBy(entity, "period", "lasting").agg(F.count(F.lit(1)).alias(alias))
 
 
 def feature_history(
@@ -76,14 +85,17 @@ def feature_history(
 
     ``features`` maps a name to how it is merged ('sum', 'min' or 'max') and its value in a row of
     ``held``; ``distinct`` maps a name to the column whose distinct values it counts. ``held`` is read
-    once for the features and once for each distinct count, so it should be a stored table.
+    once for the features and once for each distinct count, so it should be a stored table. Its rows go
+    to as many tasks as their number needs, so that none holds more groups when the table grows.
     """
+    tasks = 1 + held.count() // TASK_ROWS
     features = {**features, _ROWS: ("sum", F.lit(1))}
     merges = {name: how for name, (how, _) in features.items()} | dict.fromkeys(distinct, "sum")
     keys = [entity, "period", "lasting"]
-    parts = held.groupBy(*keys).agg(*[_MERGE[how](value).alias(name) for name, (how, value) in features.items()])
+    values = held.select(*keys, *[value.alias(name) for name, (_, value) in features.items()])
+    parts = values.repartition(tasks, entity, "period").groupBy(*keys).agg(*[_MERGE[how](name).alias(name) for name, (how, _) in features.items()])
     for name, column in distinct.items():
-        parts = parts.unionByName(distinct_by_period(held, entity, column, name), allowMissingColumns=True)
+        parts = parts.unionByName(distinct_by_period(held, entity, column, name, tasks), allowMissingColumns=True)
     sides = {"lasting": F.col("lasting"), "brief": ~F.col("lasting")}
     changes = parts.groupBy(entity, "period").agg(
         *[_MERGE[how](F.when(side, F.col(name))).alias(f"{at}_{name}") for name, how in merges.items() for at, side in sides.items()]

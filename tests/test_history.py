@@ -107,3 +107,15 @@ def test_totals_equal_one_run_per_request(spark, rows, asked):
         group = valid_at(rows, step).get(entity, []) if step is not None else []
         values = [r[4] for r in group if r[4] is not None]
         assert (row["elements"] or 0, row["amount"] or 0, row["present"] or 0) == (len({r[3] for r in group}), sum(values), len(values))
+
+
+def test_history_deals_rows_out_before_it_aggregates_them(spark, tmp_path):
+    """No aggregate runs on a whole input split, where its memory would follow the size of the files."""
+    rows = [(f"e{i % 7}", i, i % 5, i % 3, i) for i in range(100)]
+    spark.createDataFrame(rows, "entity string, key int, loaded int, element int, value int").write.parquet(f"{tmp_path}/rows")
+    versions = valid_versions(spark.read.parquet(f"{tmp_path}/rows"), ["key"], "loaded", F.col("loaded"))
+    held_in(versions).write.parquet(f"{tmp_path}/held")
+    held = spark.read.parquet(f"{tmp_path}/held")
+    for df in (versions, feature_history(held, "entity", [1, 4], {"total": ("sum", F.col("value"))}, {"n": "element"})):
+        *above, _ = df._jdf.queryExecution().executedPlan().toString().split("FileScan")
+        assert above and not any("Aggregate" in part[part.rindex("Exchange") :] for part in above)
