@@ -38,6 +38,8 @@ MARK_PROPERTY = "featurekit.loaded_at_mark"
 # Partition column of both tables: the first day of the order's UTC period
 # (a month by default, a day for very large tables). Keep one grain per table.
 PART = "order_period"
+#: Lines that one task sorts and merges, on average.
+TASK_ROWS = 500_000
 
 
 def classify_lines(current: DataFrame, grain: str = "month") -> DataFrame:
@@ -93,25 +95,30 @@ def load_order_lines(
         batch = batch.where(F.col("loaded_at") > F.timestamp_micros(F.lit(mark)))
     if up_to is not None:
         batch = batch.where(F.col("loaded_at") <= F.lit(up_to).cast("timestamp"))
-    newest = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    newest, n_rows = batch.agg(F.max(F.unix_micros("loaded_at")), F.count("*")).first()
     if newest is None and not replace:
         return _curated(spark, curated_table)
     curated_schema = _table_schema(CURATED_SCHEMA)
     quarantine_schema = _table_schema(QUARANTINE_SCHEMA)
-    incoming = classify_lines(current_lines(batch), grain)
+    merged = not replace and spark.catalog.tableExists(curated_table)
+    if merged:
+        stored = spark.table(curated_table).withColumn("reason", F.lit(None).cast("string")).unionByName(
+            spark.table(quarantine_table)
+        )
+        n_rows += stored.count()
+    # Both sides of the merge are dealt to as many tasks as their lines need, so that none sorts more as the table grows.
+    tasks = 1 + n_rows // TASK_ROWS
+    incoming = classify_lines(current_lines(batch, tasks=tasks), grain)
     staged = incoming
     if replace and spark.catalog.tableExists(curated_table):
         stored = spark.table(curated_table).select(PART).union(spark.table(quarantine_table).select(PART))
         periods = [r[0] for r in stored.union(incoming.select(PART)).distinct().collect()]
-    elif spark.catalog.tableExists(curated_table):
-        stored = spark.table(curated_table).withColumn("reason", F.lit(None).cast("string")).unionByName(
-            spark.table(quarantine_table)
-        )
+    elif merged:
         keys = incoming.select(*LINE_KEY)
         # Rows above the mark supersede every stored version of their line.
-        earlier = stored.select(*LINE_KEY, PART).join(keys, LINE_KEY, "left_semi").select(PART)
+        earlier = stored.select(*LINE_KEY, PART).repartition(tasks, *LINE_KEY).join(keys, LINE_KEY, "left_semi").select(PART)
         periods = [r[0] for r in earlier.union(incoming.select(PART)).distinct().collect()]
-        kept = stored.where(F.col(PART).isin(periods)).join(keys, LINE_KEY, "left_anti")
+        kept = stored.where(F.col(PART).isin(periods)).repartition(tasks, *LINE_KEY).join(keys, LINE_KEY, "left_anti")
         staged = kept.unionByName(incoming.select(*kept.columns))
     else:
         periods = [r[0] for r in incoming.select(PART).distinct().collect()]

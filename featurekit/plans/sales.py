@@ -39,11 +39,13 @@ def raw_order_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_named(spark, base_dir, "order_sales", ORDER_SALES_SCHEMA)
 
 
-def current_lines(raw: DataFrame, columns: list[str] | None = None, version_count: str | None = None) -> DataFrame:
-    """Per line key, the row with the latest loaded_at, restricted to ``columns``."""
+def current_lines(
+    raw: DataFrame, columns: list[str] | None = None, version_count: str | None = None, tasks: int | None = None
+) -> DataFrame:
+    """Per line key, the row with the latest loaded_at, restricted to ``columns`` and dealt to ``tasks`` tasks if given."""
     wanted = set(raw.columns if columns is None else [*LINE_KEY, "loaded_at", *columns])
     cols = [c for c in raw.columns if c in wanted]
-    return latest_by_key(raw.select(*cols).repartition(*LINE_KEY), LINE_KEY, "loaded_at", version_count)
+    return latest_by_key(raw.select(*cols).repartition(*([tasks] if tasks else []), *LINE_KEY), LINE_KEY, "loaded_at", version_count)
 
 
 def is_counted(status: str = "order_status"):

@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from featurekit.plans import order_ingest as O
 from featurekit.plans.sales import raw_order_sales
 from featurekit.sources.storage import new_folder, new_name
+from featurekit.sources.tables import ORDER_SALES_SCHEMA
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -71,3 +73,19 @@ def test_incremental_load_with_daily_partitions(spark):
     O.load_order_lines(spark, source, f"{db}.lines", f"{db}.quarantine", folder, cut, grain="day")
     out = O.load_order_lines(spark, source, f"{db}.lines", f"{db}.quarantine", folder, grain="day")
     assert_matches_sql(out, base, O.INGEST_ORDER_SALES_SQL)
+
+
+def test_merges_spread_over_more_tasks_as_the_table_grows(spark, monkeypatch):
+    """With room for 100 lines in a task, 1,500 stored and 500 new lines take about 20 tasks."""
+    monkeypatch.setattr(O, "TASK_ROWS", 100)
+    known = {
+        "order_id": F.col("id"), "line_number": F.lit(1), "unit_price": F.lit(2.0), "order_status": F.lit("COMPLETED"),
+        "order_ts": F.timestamp_seconds(F.lit(1_700_000_000)), "loaded_at": F.timestamp_seconds(F.col("id") + 1_700_000_000),
+    }
+    fields = StructType.fromDDL(ORDER_SALES_SCHEMA)
+    source = spark.range(2000).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
+    db, folder = new_name("orders_spread"), new_folder(spark, "orders-spread")
+    for some in (source.where("order_id < 1500"), source):
+        out = O.load_order_lines(spark, some, f"{db}.lines", f"{db}.quarantine", folder)
+    assert out.count() == out.select("order_id").distinct().count() == 2000
+    assert len(out.inputFiles()) > 15
