@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from featurekit.sources.storage import new_folder
@@ -46,3 +47,25 @@ def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def pack(values: np.ndarray, heads: np.ndarray) -> pa.Array:
+    """Unsigned numbers as one binary for each group, every number in as few bytes as the largest needs.
+
+    ``heads`` holds where each group begins, and the number of values.
+    """
+    most = int(values.max(initial=0))
+    width = next(w for w in (1, 2, 4, 8) if most < 1 << 8 * w)
+    data, offsets = values.astype(f"<u{width}"), (heads * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(heads) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpack(column: pa.ChunkedArray, counts: np.ndarray) -> np.ndarray:
+    """The numbers that ``pack`` wrote, as 64-bit ones. ``counts`` holds how many each group has."""
+    widths = pc.binary_length(column).to_numpy() // np.maximum(counts, 1)
+    values = np.zeros(int(counts.sum()), dtype=np.uint64)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen = widths == width
+        data = b"".join(column.filter(pa.array(chosen)).to_pylist())
+        values[np.repeat(chosen, counts)] = np.frombuffer(data, dtype=f"<u{width}")
+    return values

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from featurekit.llm.components import connected_components
 from featurekit.llm.jaccard_join import JaccardJoin
 from featurekit.llm.line_dedup import LineDedup
 from featurekit.llm.substring_dedup import SubstringDedup
+from featurekit.llm.tables import pack, unpack
+from featurekit.sources.storage import shared_root
 from tests.llm.conftest import odd_documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -152,6 +155,25 @@ def test_near_duplicate_lines_match_brute_force(odd_docs, no_docs):
     assert LineDedup().clean(no_docs).count() == 0
 
 
+def test_line_dedup_stores_far_less_than_the_texts(spark):
+    """Lines made up from few words share many of them, yet only those that may be similar are stored."""
+    texts = [(i, "\n".join(prose(1000 * i + k, 25) for k in range(60))) for i in range(400)]
+    before = set(Path(shared_root(spark)).glob("featurekit/*"))
+    cleaned = LineDedup().clean(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert cleaned.agg(F.sum("n_lines")).first()[0] == 400 * 60
+    folders = set(Path(shared_root(spark)).glob("featurekit/*")) - before
+    stored = sum(file.stat().st_size for folder in folders for file in folder.glob("*.parquet"))
+    assert stored < 0.25 * sum(len(t) for _, t in texts)
+
+
+def test_packed_numbers_come_back():
+    counts = np.array([2, 0, 3])
+    heads = np.r_[0, np.cumsum(counts)]
+    groups = [pack(np.array(v, dtype=np.uint64), heads) for v in ([1, 2, 3, 4, 255], [0, 1, 2, 3, 1 << 63])]
+    values = unpack(pa.chunked_array(groups), np.r_[counts, counts])
+    assert values.tolist() == [1, 2, 3, 4, 255, 0, 1, 2, 3, 1 << 63]
+
+
 def test_mix_meets_its_targets(spark, no_docs):
     docs = [(i, "w " * (1 + i % 9), f"s{i % 4}" if i % 3 else "s0") for i in range(900)] + [(900, None, None), (901, "w", None)]
     queued = mixing.queue_documents(spark.createDataFrame(docs, "doc_id long, text string, source string"), (3, 1, 2)).toPandas()
