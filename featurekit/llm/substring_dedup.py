@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from featurekit.llm.tables import whole_groups
+from featurekit.llm.tables import pack, unpack, whole_groups
 from featurekit.llm.words import mix, run_hashes, slices, word_hashes, words_of
 
 _NONE = np.uint64((1 << 64) - 1)
 #: Bytes of a window's hash that find the windows to verify, and those that verify them.
 _FEW_BYTES, _ALL_BYTES = 3, 8
+#: Names are dealt into so many groups, whose windows are compared one group after the other.
+NAME_GROUPS = 2048
+_PACKED = ("key", "doc", "tag", "start", "count", "size")
 _SPANS = "doc_id long, tag int, start int, count int"
 
 
@@ -111,14 +114,16 @@ class SubstringDedup:
 
     def _marks(self, texts: DataFrame, size: int) -> DataFrame:
         """The ``spans`` of windows in each text that others share by ``size`` bytes of their hashes."""
-        windows = texts.mapInArrow(partial(self._windows, size=size), f"key long, {_SPANS}, hashes binary")
-        grouped = windows.repartition("key").sortWithinPartitions("key")
+        packed = ", ".join(f"{c} binary" for c in (*_PACKED, "hashes"))
+        windows = texts.mapInArrow(partial(self._windows, size=size), f"part int, n long, base long, {packed}")
+        grouped = windows.repartition("part").sortWithinPartitions("part")
         marks = grouped.mapInArrow(partial(self._repeated, size=size), f"{_SPANS}, sure boolean")
         return marks.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "count", "sure")).alias("spans"))
 
     def _windows(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-        """Windows by the name they are filed under; neighbours with one name share a row.
+        """Windows by the name they are filed under; neighbours with one name share an entry.
 
+        The entries of a slice whose names fall into one group are packed into a row.
         A window that an earlier document of the slice also holds is repeated for
         certain. It goes out marked, without hashes, under a key of its own. Of
         texts with ``spans``, only the windows in these count.
@@ -147,32 +152,34 @@ class SubstringDedup:
             apart = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
             heads = np.flatnonzero(np.r_[True, apart | (known[1:] != known[:-1]) | (~known[1:] & (key[1:] != key[:-1]))])
             ends = np.r_[heads[1:], len(key)]
-            kept = window.view(np.uint8).reshape(-1, 8)[~known, :size]
             before = np.r_[0, np.cumsum(~known)]
-            offsets = np.r_[before[heads], before[-1]].astype(np.int32) * size
-            packed = pa.Array.from_buffers(
-                pa.binary(), len(heads), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(kept))]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key[heads].view(np.int64)),
-                    pa.array(doc[row[heads]]),
-                    batch.column("tag").take(pa.array(row[heads])),
-                    pa.array(start[heads].astype(np.int32)),
-                    pa.array((ends - heads).astype(np.int32)),
-                    packed,
-                ],
-                names=["key", "doc_id", "tag", "start", "count", "hashes"],
-            )
+            begin, sizes = before[heads], before[ends] - before[heads]
+            part = (key[heads] % np.uint64(NAME_GROUPS)).astype(np.uint16)
+            order = np.argsort(part, kind="stable")
+            part, heads, ends, begin, sizes = part[order], heads[order], ends[order], begin[order], sizes[order]
+            groups = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+            bounds, last = np.r_[groups, len(part)], np.r_[0, np.cumsum(sizes)]
+            chosen = np.repeat(begin - last[:-1], sizes) + np.arange(last[-1])
+            kept = np.ascontiguousarray(window[~known][chosen].view(np.uint8).reshape(-1, 8)[:, :size])
+            hashes = [None, pa.py_buffer((last[bounds] * size).astype(np.int32)), pa.py_buffer(kept)]
+            at, base = row[heads], doc.min()
+            tag = batch.column("tag").to_numpy().view(np.uint32)
+            columns = [key[heads], (doc - base).view(np.uint64)[at], tag[at], start[heads], ends - heads, sizes]
+            fixed = [part[groups].astype(np.int32), np.diff(bounds), np.full(len(groups), base)]
+            arrays = [*map(pa.array, fixed), *[pack(c, bounds) for c in columns], pa.Array.from_buffers(pa.binary(), len(groups), hashes)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["part", "n", "base", *_PACKED, "hashes"])
 
     def _repeated(self, batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
         """Spans of windows that a document with a smaller id also holds.
 
         As long as windows are still to be verified, their first holders' come with them.
         """
-        for table in whole_groups(batches, "key"):
-            table = table.combine_chunks()
-            sizes = pc.binary_length(table.column("hashes")).to_numpy() // size
+        for packed in whole_groups(batches, "part"):
+            counts = packed.column("n").to_numpy()
+            names, doc, tag, first, count, sizes = (unpack(packed.column(c), counts) for c in _PACKED)
+            doc, sizes = doc.view(np.int64) + np.repeat(packed.column("base").to_numpy(), counts), sizes.view(np.int64)
+            columns = [names, doc, tag.astype(np.uint32).view(np.int32), first.astype(np.int32), count.astype(np.int32)]
+            table = pa.table(columns, names=["key", "doc_id", "tag", "start", "count"])
             marked = table.filter(pa.array(sizes == 0)).select(["doc_id", "tag", "start", "count"])
             yield from marked.append_column("sure", pa.array(np.ones(len(marked), dtype=bool))).to_batches()
             table, sizes = table.filter(pa.array(sizes > 0)).combine_chunks(), sizes[sizes > 0]
@@ -180,9 +187,9 @@ class SubstringDedup:
                 continue
             row = np.repeat(np.arange(len(sizes)), sizes)
             wide = np.zeros((len(row), 8), dtype=np.uint8)
-            joined = b"".join(table.column("hashes").to_pylist())
+            joined = b"".join(packed.column("hashes").to_pylist())
             wide[:, :size] = np.frombuffer(joined, dtype=np.uint8).reshape(-1, size)
-            key = table.column("key").to_numpy().view(np.uint64)
+            key = table.column("key").to_numpy()
             values, docs = mix(wide.view(np.uint64).ravel()) ^ key[row], table.column("doc_id").to_numpy()[row]
             later = _later(values, docs)
             if size < _ALL_BYTES:

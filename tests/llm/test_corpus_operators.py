@@ -137,6 +137,14 @@ def test_passages_that_share_a_name_and_most_of_a_hash_stay(spark):
     assert rows(cleaned, "doc_id", "n_removed", "text") == Counter([(1, 0, texts[0][1]), (2, 0, texts[1][1]), (3, 13, "more")])
 
 
+def test_windows_are_filed_in_few_bytes():
+    """What is shuffled to find repeats, for each window of 800 texts."""
+    texts = [prose(i, 400) for i in range(800)]
+    columns = [pa.array(range(800), pa.int64()), pa.array(range(800), pa.int32()), pa.array(texts)]
+    filed = SubstringDedup()._windows(iter([pa.RecordBatch.from_arrays(columns, names=["doc_id", "tag", "text"])]), 3)
+    assert sum(rows.nbytes for rows in filed) < 8 * 800 * 388
+
+
 def test_near_duplicate_lines_match_brute_force(odd_docs, no_docs):
     earlier, expected = [], Counter()
     documents = sorted({(i, t) for i, t, *_ in odd_documents() if i not in (None, 21)}, key=lambda d: d[0])
